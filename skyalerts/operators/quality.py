@@ -105,3 +105,27 @@ def heartbeat_gaps(heartbeats: DataFrame, gap_s: float = 3600) -> DataFrame:
     gap = seconds_between(F.col("gap_end"), F.col("gap_start"))
     return pairs.select("gap_start", "gap_end", gap.alias("gap_seconds")).filter(
         F.col("gap_seconds") > gap_s)
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test these checks.
+
+def reference_sql() -> dict[str, str]:
+    from .routing import RAW_MESSAGES_CTE_SQL as RAW
+    return {
+        "duplicate_messages": f"WITH {RAW}" + """
+SELECT topic, count(*) AS copies, min(kafka_timestamp) AS first_offset_time,
+       max(kafka_timestamp) AS last_offset_time, CAST(octet_length(value) AS INTEGER) AS value_bytes
+FROM raw WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2""",
+        "late_records": """
+WITH d AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM alert_messages),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM d)
+SELECT topic, partition, "offset", "timestamp", "timestampType",
+       (epoch_us(prev) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM w WHERE "timestamp" < prev""",
+        "heartbeat_gaps": f"WITH {RAW}" + """,
+t AS (SELECT DISTINCT kafka_timestamp AS ts FROM raw WHERE topic = 'relay.heartbeat'),
+p AS (SELECT lag(ts) OVER (ORDER BY ts) AS gap_start, ts AS gap_end FROM t)
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 3600""",
+    }

@@ -233,3 +233,94 @@ def silver_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy(F.col("records").desc(), "table_name")
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test these reports.
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes)
+
+
+def _sql():
+    from .routing import RAW_MESSAGES_CTE_SQL as RAW
+    from .silver.circulars import CIRCULARS_CTE_SQL as CIRC
+    from .silver.gw_alerts import GW_ALERTS_CTE_SQL as GW
+    from .silver.notices import NOTICES_CTE_SQL as NOT
+    return RAW, CIRC, NOT, GW
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each report that plain SQL can express."""
+    RAW, CIRC, NOT, GW = _sql()
+    return {
+        "topic_volume": _with(RAW) + """
+SELECT topic, count(*) AS total_messages, min(kafka_timestamp) AS first_message,
+       max(kafka_timestamp) AS last_message
+FROM raw GROUP BY topic ORDER BY total_messages DESC, topic""",
+        "heartbeat_span": _with(RAW) + """
+SELECT count(*) AS total_heartbeats, min(kafka_timestamp) AS first_heartbeat,
+       max(kafka_timestamp) AS last_heartbeat
+FROM raw WHERE topic = 'relay.heartbeat'""",
+        "text_type_counts": _with(RAW) + """
+SELECT split_part(topic, '.', 4) AS event_type, count(*) AS total
+FROM raw WHERE starts_with(topic, 'relay.classic.text.')
+GROUP BY 1 ORDER BY total DESC, event_type NULLS FIRST""",
+        "voevent_type_counts": _with(RAW) + """
+SELECT split_part(topic, '.', 4) AS event_type, count(*) AS total
+FROM raw WHERE starts_with(topic, 'relay.classic.voevent.')
+GROUP BY 1 ORDER BY total DESC, event_type NULLS FIRST""",
+        "circular_type_stats": _with(RAW, CIRC) + """
+SELECT event_type, count(*) AS total, avg(word_count) AS avg_words, avg(char_count) AS avg_chars
+FROM circulars GROUP BY event_type ORDER BY total DESC, event_type NULLS FIRST""",
+        "recent_long_circulars": _with(RAW, CIRC) + """
+SELECT circular_id, event_type, subject, word_count,
+       CAST(length(document_text) AS INTEGER) AS doc_text_length
+FROM circulars WHERE word_count > 50
+ORDER BY created_on DESC NULLS LAST, partition, "offset" LIMIT 20""",
+        "circulars_for_event": _with(RAW, CIRC) + """
+SELECT circular_id, subject, submitter_name, created_on, partition, "offset"
+FROM circulars WHERE event_id = 'S240615kq'
+ORDER BY created_on NULLS FIRST, partition, "offset\"""",
+        "retrieval_candidates": _with(RAW, CIRC) + """
+SELECT circular_id, document_text, word_count, char_count, partition, "offset"
+FROM circulars WHERE event_type = 'GRB' AND word_count > 50
+ORDER BY created_on DESC NULLS LAST, partition, "offset" LIMIT 100""",
+        "token_estimates": _with(RAW, CIRC) + """
+SELECT circular_id, subject, word_count, char_count,
+       CAST((char_count + 2) // 4 AS BIGINT) AS estimated_tokens, partition, "offset"
+FROM circulars WHERE char_count IS NOT NULL
+ORDER BY char_count DESC, partition, "offset" LIMIT 10""",
+        "notice_mission_counts": _with(RAW, NOT) + """
+SELECT mission_name, messenger, count(*) AS total FROM notices
+GROUP BY ALL ORDER BY total DESC, mission_name NULLS FIRST, messenger NULLS FIRST""",
+        "notice_tense_counts": _with(RAW, NOT) + """
+SELECT mission_name, messenger, alert_tense, count(*) AS total FROM notices
+GROUP BY ALL ORDER BY total DESC, mission_name NULLS FIRST, messenger NULLS FIRST,
+         alert_tense NULLS FIRST""",
+        "latest_real_notices": _with(RAW, NOT) + """
+SELECT notice_id, mission_name, alert_type, trigger_time, ra, dec, topic, partition, "offset"
+FROM notices WHERE alert_tense = 'real'
+ORDER BY trigger_time DESC NULLS LAST, topic, partition, "offset" LIMIT 20""",
+        "high_energy_neutrinos": _with(RAW, NOT) + """
+SELECT notice_id, mission_name, nu_energy, p_astro, ra, dec, topic, partition, "offset"
+FROM notices WHERE messenger = 'Neutrino' AND nu_energy > 100
+ORDER BY nu_energy DESC, topic, partition, "offset\"""",
+        "sky_box_search": _with(RAW, NOT) + """
+SELECT notice_id, mission_name, ra, dec, ra_dec_error, topic, partition, "offset"
+FROM notices WHERE dec BETWEEN 15 AND 30 AND ra BETWEEN 290 AND 310""",
+        "joint_detections": _with(RAW, NOT) + """
+SELECT notice_id, list_sort(list(DISTINCT mission_name) FILTER (WHERE mission_name IS NOT NULL))
+         AS missions, min(trigger_time) AS first_trigger
+FROM notices WHERE notice_id IS NOT NULL AND notice_id <> ''
+GROUP BY notice_id
+HAVING bool_or(mission_name = 'Swift') AND bool_or(mission_name = 'Fermi')""",
+        "significant_gw_alerts": _with(RAW, GW) + """
+SELECT superevent_id, significant, far, prob_has_ns, prob_has_remnant
+FROM gw_alerts WHERE significant""",
+        "likely_bns_alerts": _with(RAW, GW) + """
+SELECT superevent_id, alert_type, time_created, prob_bns, partition, "offset"
+FROM gw_alerts WHERE prob_bns > 0.9""",
+        "gw_instrument_check": _with(RAW, GW) + """
+SELECT instruments, topic FROM gw_alerts
+WHERE contains(instruments, '[') OR contains(instruments, '"') LIMIT 5""",
+    }

@@ -46,3 +46,31 @@ def raw_messages(messages: DataFrame, include_heartbeat: bool = True,
     """The raw (bronze) table in batch: subscribed topics, each broker record once."""
     kept = messages.filter(subscribed(F.col("topic"), include_heartbeat, layout))
     return raw_envelope(distinct_records(kept))
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test these jobs.
+
+SUBSCRIBED_TOPICS_SQL = """(
+    topic IN ('relay.circulars', 'igwn.gwalert', 'relay.heartbeat')
+    OR starts_with(topic, 'relay.classic.text.') OR starts_with(topic, 'relay.classic.voevent.')
+    OR starts_with(topic, 'relay.classic.binary.') OR starts_with(topic, 'relay.notices.'))"""
+
+# The raw table as a common table expression named ``raw``.
+RAW_MESSAGES_CTE_SQL = f"""raw AS (
+    SELECT DISTINCT ON (topic, partition, "offset")
+           key, value, topic, partition, "offset", "timestamp" AS kafka_timestamp
+    FROM alert_messages
+    WHERE {SUBSCRIBED_TOPICS_SQL}
+)"""
+
+TOPIC_ROUTING_SQL = """
+SELECT topic, partition, "offset",
+       CASE WHEN starts_with(topic, 'relay.classic.text.') THEN 'text'
+            WHEN starts_with(topic, 'relay.classic.voevent.') THEN 'voevent'
+            WHEN starts_with(topic, 'relay.classic.binary.') THEN 'binary'
+            WHEN starts_with(topic, 'relay.notices.') THEN 'notice'
+            WHEN topic = 'relay.circulars' THEN 'circular'
+            WHEN topic = 'igwn.gwalert' THEN 'gw_alert'
+            WHEN topic = 'relay.heartbeat' THEN 'heartbeat' END AS family
+FROM (SELECT DISTINCT topic, partition, "offset" FROM alert_messages)
+"""

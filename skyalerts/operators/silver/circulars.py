@@ -72,3 +72,44 @@ def parse_circulars(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Dat
     lines left out.
     """
     return circular_columns(raw, layout).select(*CIRCULAR_COLUMNS)
+
+
+# Reference SQL (DuckDB): the circulars table as a common table expression
+# named ``circulars``, computed from the ``raw`` expression.
+CIRCULARS_CTE_SQL = r"""circ_src AS (
+    SELECT decode(value) AS circular_json, topic, partition, "offset", kafka_timestamp
+    FROM raw WHERE topic = 'relay.circulars'
+), circ_ok AS (
+    SELECT *, coalesce(CASE WHEN json_valid(circular_json)
+                            THEN json_type(circular_json) = 'OBJECT' END, false) AS ok
+    FROM circ_src
+), circ_fields AS (
+    SELECT *,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(circular_json, '$.circularId') AS INTEGER) END
+            AS circular_id,
+        CASE WHEN ok THEN json_extract_string(circular_json, '$.eventId') END AS event_id,
+        CASE WHEN ok THEN json_extract_string(circular_json, '$.subject') END AS subject,
+        CASE WHEN ok THEN json_extract_string(circular_json, '$.body') END AS body,
+        CASE WHEN ok THEN json_extract_string(circular_json, '$.submitter') END AS submitter,
+        CASE WHEN ok THEN json_extract_string(circular_json, '$.submittedHow') END AS submitted_how,
+        CASE WHEN ok THEN epoch_ms(TRY_CAST(json_extract_string(circular_json, '$.createdOn') AS BIGINT))
+            END AS created_on
+    FROM circ_ok
+), circulars AS (
+    SELECT circular_json, circular_id, event_id,
+        CASE WHEN regexp_full_match(event_id, 'M?S[0-9]{6}[A-Za-z]+') THEN 'GW'
+             ELSE nullif(regexp_extract(event_id, '^[A-Za-z]+', 0), '') END AS event_type,
+        subject, body, submitter,
+        regexp_replace(split_part(submitter, '<', 1), '^\s+|\s+$', '', 'g') AS submitter_name,
+        CASE WHEN contains(submitter, '<')
+             THEN regexp_replace(regexp_extract(submitter, '<([^>]*)', 1), '^\s+|\s+$', '', 'g') END
+            AS submitter_email,
+        submitted_how, created_on,
+        CAST(len(regexp_extract_all(body, '\S+')) AS INTEGER) AS word_count,
+        CAST(length(body) AS INTEGER) AS char_count,
+        CASE WHEN ok THEN concat_ws(chr(10), 'SUBJECT: ' || subject, 'EVENT: ' || event_id,
+            'AUTHOR: ' || regexp_replace(split_part(submitter, '<', 1), '^\s+|\s+$', '', 'g'),
+            '---', body) END AS document_text,
+        topic, partition, "offset", kafka_timestamp
+    FROM circ_fields
+)"""

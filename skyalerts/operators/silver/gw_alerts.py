@@ -72,3 +72,36 @@ def parse_gw_alerts(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Dat
     the strings ``"true"``/``"false"``.
     """
     return gw_columns(raw, layout).select(*GW_COLUMNS)
+
+
+# Reference SQL (DuckDB): the alerts table as a common table expression named
+# ``gw_alerts``, computed from the ``raw`` expression.
+GW_ALERTS_CTE_SQL = r"""gw_src AS (
+    SELECT decode(value) AS j, topic, partition, "offset", kafka_timestamp
+    FROM raw WHERE topic = 'igwn.gwalert'
+), gw_ok AS (
+    SELECT *, coalesce(CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' END, false) AS ok
+    FROM gw_src
+), gw_alerts AS (
+    SELECT
+        CASE WHEN ok THEN json_extract_string(j, '$.superevent_id') END AS superevent_id,
+        CASE WHEN ok THEN json_extract_string(j, '$.superevent_id') END AS event_id,
+        CASE WHEN ok THEN json_extract_string(j, '$.alert_type') END AS alert_type,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.time_created') AS TIMESTAMPTZ) END
+            AS time_created,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.time') AS TIMESTAMPTZ) END
+            AS event_time,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.far') AS DOUBLE) END AS far,
+        CASE WHEN ok THEN (CASE json_extract_string(j, '$.event.significant')
+                           WHEN 'true' THEN true WHEN 'false' THEN false END) END AS significant,
+        CASE WHEN ok THEN array_to_string(TRY_CAST(json_extract(j, '$.event.instruments') AS VARCHAR[]), ',')
+            END AS instruments,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.classification.BNS') AS DOUBLE) END
+            AS prob_bns,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.properties.HasNS') AS DOUBLE) END
+            AS prob_has_ns,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.properties.HasRemnant') AS DOUBLE) END
+            AS prob_has_remnant,
+        topic, partition, "offset", kafka_timestamp
+    FROM gw_ok
+)"""

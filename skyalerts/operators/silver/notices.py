@@ -75,3 +75,39 @@ def parse_notices(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataF
     its row with ``parse_error`` set.
     """
     return notice_columns(raw, layout).select(*NOTICE_COLUMNS)
+
+
+# Reference SQL (DuckDB): the notices table as a common table expression named
+# ``notices``, computed from the ``raw`` expression.
+NOTICES_CTE_SQL = r"""not_src AS (
+    SELECT decode(value) AS notice_json, topic, partition, "offset", kafka_timestamp
+    FROM raw WHERE starts_with(topic, 'relay.notices.')
+), not_ok AS (
+    SELECT *, coalesce(CASE WHEN json_valid(notice_json)
+                            THEN json_type(notice_json) = 'OBJECT' END, false) AS ok
+    FROM not_src
+), not_v AS (
+    SELECT *, CASE WHEN ok THEN coalesce(json_extract_string(notice_json, '$.id'),
+                                         json_extract_string(notice_json, '$.event_name')) END AS v
+    FROM not_ok
+), notices AS (
+    SELECT notice_json, split_part(topic, '.', 3) AS mission,
+        regexp_replace(regexp_replace(v, '^[\["]+', ''), '[\]"]+$', '') AS notice_id,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.mission') END AS mission_name,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.instrument') END AS instrument,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.messenger') END AS messenger,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.pipeline') END AS pipeline,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.alert_type') END AS alert_type,
+        CASE WHEN ok THEN json_extract_string(notice_json, '$.alert_tense') END AS alert_tense,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.trigger_time') AS TIMESTAMPTZ) END
+            AS trigger_time,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.ra') AS DOUBLE) END AS ra,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.dec') AS DOUBLE) END AS dec,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.ra_dec_error') AS DOUBLE) END
+            AS ra_dec_error,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.nu_energy') AS DOUBLE) END
+            AS nu_energy,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(notice_json, '$.p_astro') AS DOUBLE) END AS p_astro,
+        topic, partition, "offset", kafka_timestamp
+    FROM not_v
+)"""
