@@ -107,3 +107,28 @@ def catalog_enrichment(summary: DataFrame, notices: DataFrame, catalog: DataFram
 def enriched_share(enrichment: DataFrame) -> DataFrame:
     """Share of events that gained a catalogue match."""
     return enrichment.agg(F.avg(F.col("enriched").cast("double")).alias("enriched_share"))
+
+
+# Reference SQL (DuckDB): brute-force comparison of every pair, used to test
+# the cell join.
+
+def _sep_sql(ra1, dec1, ra2, dec2):
+    return (f"degrees(2 * asin(sqrt(least(1.0, greatest(0.0, pow(sin(radians({dec2} - {dec1}) / 2), 2)"
+            f" + cos(radians({dec1})) * cos(radians({dec2})) * pow(sin(radians({ra2} - {ra1}) / 2), 2))))))")
+
+
+def reference_sql() -> dict[str, str]:
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    from ..silver.notices import NOTICES_CTE_SQL as NOT
+    sep = _sep_sql("n.ra", "n.dec", "s.ra", "s.dec")
+    return {
+        "sky_crossmatch": f"WITH {RAW}, {NOT}" + f""",
+src AS (SELECT DISTINCT ON (source_id) * FROM source_catalog),
+p AS (SELECT n.topic, n.partition, n."offset", n.notice_id, s.source_id, s.source_type,
+             {sep} AS sep_deg, n.ra_dec_error + coalesce(s.pos_error_deg, 0) AS lim
+      FROM notices n, src s
+      WHERE n.messenger = 'Neutrino' AND n.ra IS NOT NULL AND n.dec IS NOT NULL
+        AND n.ra_dec_error BETWEEN 0 AND 1.0)
+SELECT topic, partition, "offset", notice_id, source_id, source_type, sep_deg FROM p
+WHERE sep_deg <= lim""",
+    }

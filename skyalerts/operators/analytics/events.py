@@ -182,3 +182,76 @@ def followup_response(notices: DataFrame, circulars: DataFrame, mission: str = "
                       F.col("_f.created_on").alias("first_circular_time"),
                       seconds_between(F.col("_f.created_on"), F.col("trigger_time")).alias("delay_seconds"))
 
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test these jobs.
+
+def reference_sql() -> dict[str, str]:
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    from ..silver.circulars import CIRCULARS_CTE_SQL as CIRC
+    from ..silver.gw_alerts import GW_ALERTS_CTE_SQL as GW
+    from ..silver.notices import NOTICES_CTE_SQL as NOT
+    return {
+        "current_circulars": f"WITH {RAW}, {CIRC}" + """
+SELECT circular_id, c.e AS event_id, c.s AS subject, c.b AS body, c.t AS created_on, versions,
+       c.p AS partition, c.o AS "offset"
+FROM (SELECT circular_id, count(*) AS versions,
+             arg_max({'e': event_id, 's': subject, 'b': body, 't': created_on, 'p': partition,
+                      'o': "offset"}, (kafka_timestamp, partition, "offset")) AS c
+      FROM circulars WHERE circular_id IS NOT NULL GROUP BY circular_id)""",
+        "gw_alert_sequences": f"WITH {RAW}, {GW}" + """
+SELECT superevent_id, count(*) AS alerts,
+       list(alert_type ORDER BY kafka_timestamp, partition, "offset") AS alert_types,
+       min(kafka_timestamp) AS first_alert_time, max(kafka_timestamp) AS last_alert_time,
+       arg_max(alert_type, (kafka_timestamp, partition, "offset")) AS latest_type,
+       coalesce(bool_or(alert_type = 'RETRACTION'), false) AS retracted, max(prob_bns) AS max_prob_bns
+FROM gw_alerts WHERE superevent_id IS NOT NULL GROUP BY superevent_id""",
+        "active_teams": f"WITH {RAW}, {CIRC}" + """,
+g AS (SELECT regexp_replace(regexp_extract(submitter_name, '.* at (.*)$', 1), '^\\s+|\\s+$', '', 'g')
+             AS group_name, event_id
+      FROM circulars WHERE submitter_name IS NOT NULL AND contains(submitter_name, ' at ')),
+c AS (SELECT group_name, count(*) AS circulars, count(DISTINCT event_id) AS events FROM g
+      GROUP BY group_name ORDER BY circulars DESC, group_name LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY circulars DESC, group_name) AS INTEGER) AS rank,
+       group_name, circulars, events FROM c""",
+        "followup_coverage": f"WITH {RAW}, {CIRC}, {GW}, {NOT}" + """,
+ev AS (SELECT DISTINCT 'gw_alert' AS source, superevent_id AS event FROM gw_alerts
+       WHERE superevent_id IS NOT NULL
+       UNION SELECT DISTINCT mission, notice_id FROM notices WHERE notice_id IS NOT NULL AND notice_id <> '')
+SELECT source, count(*) AS events,
+       count(*) FILTER (WHERE event IN (SELECT event_id FROM circulars WHERE event_id IS NOT NULL))
+           AS covered,
+       count(*) FILTER (WHERE event IN (SELECT event_id FROM circulars WHERE event_id IS NOT NULL))
+           / count(*) AS share
+FROM ev GROUP BY source""",
+        "followup_response": f"WITH {RAW}, {CIRC}, {NOT}" + """,
+ids AS (SELECT notice_id, min(trigger_time) AS trigger_time FROM notices
+        WHERE mission = 'einstein_probe' AND notice_id IS NOT NULL AND notice_id <> ''
+        GROUP BY notice_id),
+f AS (SELECT i.notice_id, arg_min({'id': c.circular_id, 't': c.created_on},
+                                  (c.created_on, c.partition, c."offset")) AS f
+      FROM ids i JOIN circulars c ON c.event_id = i.notice_id
+      WHERE contains(lower(c.subject), 'swift too') AND c.created_on >= i.trigger_time
+      GROUP BY i.notice_id)
+SELECT i.notice_id, i.trigger_time, f.f.id AS first_circular_id, f.f.t AS first_circular_time,
+       (epoch_us(f.f.t) - epoch_us(i.trigger_time)) / 1e6 AS delay_seconds
+FROM ids i LEFT JOIN f USING (notice_id)""",
+        "silver_row_counts": f"WITH {RAW}" + """
+SELECT t.table_name, coalesce(c.records, 0) AS records
+FROM (VALUES ('text_alerts'), ('voevents'), ('packets'), ('notices'), ('circulars'), ('gw_alerts'),
+             ('heartbeats')) t(table_name)
+LEFT JOIN (SELECT CASE WHEN starts_with(topic, 'relay.classic.text.') THEN 'text_alerts'
+                       WHEN starts_with(topic, 'relay.classic.voevent.') THEN 'voevents'
+                       WHEN starts_with(topic, 'relay.classic.binary.') THEN 'packets'
+                       WHEN starts_with(topic, 'relay.notices.') THEN 'notices'
+                       WHEN topic = 'relay.circulars' THEN 'circulars'
+                       WHEN topic = 'igwn.gwalert' THEN 'gw_alerts' ELSE 'heartbeats' END AS table_name,
+                  count(*) AS records FROM raw GROUP BY 1) c USING (table_name)
+ORDER BY records DESC, table_name""",
+        "approx_daily_events": f"WITH {RAW}, {CIRC}, {GW}, {NOT}" + """,
+ids AS (SELECT CAST(kafka_timestamp AS DATE) AS day, 'circular' AS source, event_id AS id FROM circulars
+        UNION ALL SELECT CAST(kafka_timestamp AS DATE), 'notice', notice_id FROM notices
+        UNION ALL SELECT CAST(kafka_timestamp AS DATE), 'gw_alert', superevent_id FROM gw_alerts)
+SELECT day, source, count(DISTINCT id) AS distinct_events FROM ids
+WHERE id IS NOT NULL AND id <> '' GROUP BY day, source""",
+    }

@@ -36,3 +36,23 @@ def skymap_credible_area(pixels: DataFrame, level: float = 0.9) -> DataFrame:
     return out.select("skymap_id", "superevent_id", "nside", n.alias("n_pixels"),
                       (n * F.lit(SQ_DEG_SPHERE) / n_sphere).alias("area_sq_deg"),
                       "peak_ipix", "peak_prob", "total_prob")
+
+
+# Reference SQL (DuckDB, over the pixel table as a view) used to test the job.
+SKYMAP_CREDIBLE_AREA_SQL = """
+WITH r AS (
+    SELECT *, sum(prob) OVER (PARTITION BY skymap_id ORDER BY prob DESC, ipix
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM skymap_pixels
+), s AS (
+    SELECT skymap_id, any_value(superevent_id) AS superevent_id, any_value(nside) AS nside,
+           count(*) FILTER (WHERE run < 0.9) AS below, arg_max(ipix, (prob, -ipix)) AS peak_ipix,
+           max(prob) AS peak_prob, sum(prob) AS total_prob
+    FROM r GROUP BY skymap_id
+)
+SELECT skymap_id, superevent_id, nside,
+       CAST(CASE WHEN total_prob < 0.9 THEN 12 * nside * nside ELSE below END AS BIGINT) AS n_pixels,
+       CASE WHEN total_prob < 0.9 THEN 12 * nside * nside ELSE below END
+           * (129600 / pi()) / (12 * nside * nside) AS area_sq_deg,
+       peak_ipix, peak_prob, total_prob
+FROM s"""

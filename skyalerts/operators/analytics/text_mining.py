@@ -78,3 +78,48 @@ def image_catalog(circulars: DataFrame) -> DataFrame:
         "circular_id", "event_id", "partition", "offset",
         (F.col("_pos") + 1).cast("int").alias("ordinal"), "image_url",
         F.lower(F.regexp_extract(F.col("image_url"), "(?i)^" + IMAGE_URL[4:], 1)).alias("format"))
+
+
+# Reference SQL (DuckDB, over the input tables as views) used to test these jobs.
+
+def reference_sql() -> dict[str, str]:
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    from ..silver.circulars import CIRCULARS_CTE_SQL as CIRC
+    w = f"WITH {RAW}, {CIRC}"
+    url = r"(?i)https?://[^\s]+\.(fits|png|jpg|jpeg|pdf)(\?[^\s]*)?"
+    return {
+        "circular_categories": w + """,
+t AS (SELECT circular_id, partition, "offset",
+             lower(coalesce(subject, '') || ' ' || coalesce(body, '')) AS t FROM circulars)
+SELECT circular_id, partition, "offset",
+       CASE WHEN contains(t, 'retract') THEN 'retraction'
+            WHEN contains(t, 'request') THEN 'request'
+            WHEN contains(t, 'upper limit') OR contains(t, 'no source is detected')
+                 OR contains(t, 'limiting magnitude') THEN 'upper_limit'
+            WHEN contains(t, 'detection') OR contains(t, 'detected with') THEN 'detection'
+            ELSE 'follow_up' END AS category
+FROM t""",
+        "image_catalog": w + f""",
+u AS (SELECT circular_id, event_id, partition, "offset",
+             unnest(regexp_extract_all(body, '{url}', 0)) AS image_url,
+             generate_subscripts(regexp_extract_all(body, '{url}', 0), 1) AS ordinal
+      FROM circulars WHERE body IS NOT NULL)
+SELECT circular_id, event_id, partition, "offset", CAST(ordinal AS INTEGER) AS ordinal, image_url,
+       lower(regexp_extract(image_url, '{url}', 1)) AS format FROM u""",
+        "circular_measurements": w + r""",
+m AS (SELECT circular_id, partition, "offset",
+        TRY_CAST(nullif(regexp_extract(body, 'z\s*[=~]\s*(\d+\.?\d*)', 1), '') AS DOUBLE) AS redshift,
+        TRY_CAST(nullif(regexp_extract(body, 'T90[^0-9]{0,20}?(\d+(\.\d+)?)\s*s\b', 1), '') AS DOUBLE)
+            AS t90_s,
+        nullif(regexp_extract(body, 'host galaxy is ([A-Z]+ J\d+)', 1), '') AS host_galaxy,
+        TRY_CAST(nullif(regexp_extract(body, 'RA, Dec = ([+-]?\d+\.\d+), ([+-]?\d+\.\d+)', 1), '')
+                 AS DOUBLE) AS ra_deg,
+        TRY_CAST(nullif(regexp_extract(body, 'RA, Dec = ([+-]?\d+\.\d+), ([+-]?\d+\.\d+)', 2), '')
+                 AS DOUBLE) AS dec_deg,
+        list_transform(regexp_extract_all(body, 'detected with [A-Za-z] = (\d+\.\d+)', 1),
+                       lambda x: CAST(x AS DOUBLE)) AS magnitudes
+      FROM circulars WHERE body IS NOT NULL)
+SELECT circular_id, partition, "offset", redshift, t90_s,
+       CASE WHEN t90_s < 2 THEN 'short' WHEN t90_s IS NOT NULL THEN 'long' END AS burst_class,
+       host_galaxy, ra_deg, dec_deg, magnitudes FROM m""",
+    }

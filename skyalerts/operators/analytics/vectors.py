@@ -141,3 +141,21 @@ def similar_events(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                                               * F.sqrt(_dot(F.col("_vb"), F.col("_vb"))))
     return (scored.withColumn("similarity", sim).filter(F.col("similarity") >= threshold)
             .select("vec_id_a", "vec_id_b", "event_id_a", "event_id_b", "similarity"))
+
+
+# Reference SQL (DuckDB): exact scores of every pair, used to test the jobs.
+NARRATIVE_RETRIEVAL_SQL = """
+WITH s AS (
+    SELECT q.query_id, v.vec_id, v.event_id,
+           list_cosine_similarity(CAST(q.vector AS DOUBLE[]), CAST(v.vector AS DOUBLE[])) AS score
+    FROM query_vectors q, event_vectors v
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, event_id, score FROM r WHERE rank <= 5"""
+
+SIMILAR_EVENTS_SQL = """
+SELECT a.vec_id AS vec_id_a, b.vec_id AS vec_id_b, a.event_id AS event_id_a, b.event_id AS event_id_b,
+       list_cosine_similarity(CAST(a.vector AS DOUBLE[]), CAST(b.vector AS DOUBLE[])) AS similarity
+FROM event_vectors a JOIN event_vectors b ON a.vec_id < b.vec_id AND a.event_id <> b.event_id
+WHERE list_cosine_similarity(CAST(a.vector AS DOUBLE[]), CAST(b.vector AS DOUBLE[])) >= 0.95"""

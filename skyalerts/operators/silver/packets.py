@@ -111,3 +111,76 @@ def packet_type_catalog(packets: DataFrame) -> DataFrame:
         packet_type_family(F.col("pkt_type")).alias("mission_family"),
         packet_type_status(F.col("pkt_type")).alias("type_status"),
     )
+
+
+# Reference SQL (DuckDB): the packets table as common table expressions named
+# ``packets`` (full decode) and ``packets_compact``, computed from ``raw``.
+
+def _slot_sql(i: int) -> str:
+    u = f"('0x' || substr(hex(value), {8 * i + 1}, 8))::UBIGINT::BIGINT"
+    return f"(({u} + 2147483648) % 4294967296 - 2147483648)"
+
+
+def packets_cte_sql() -> str:
+    from importlib import resources
+    catalogue = resources.files("skyalerts.data").joinpath("packet_types.csv")
+    s = {i: _slot_sql(i) for i in (0, 1, 4, 5, 6, 7, 8, 11, 18, 19)}
+    return f"""pk_src AS (
+    SELECT value, octet_length(value) AS n, topic, partition, "offset", kafka_timestamp
+    FROM raw WHERE starts_with(topic, 'relay.classic.binary.')
+), pk_slots AS (
+    SELECT *, {", ".join(f"CASE WHEN n = 160 THEN {s[i]} END AS s{i}" for i in s)}
+    FROM pk_src
+), pk_types AS (
+    SELECT code, name FROM read_csv('{catalogue}', header = true, all_varchar = true)
+), pk_scaled AS (
+    SELECT p.*, t.name AS type_name,
+        CASE WHEN s7 > 36000 OR s7 < 0 OR abs(s8) > 9000 THEN 10000 ELSE 100 END AS scale,
+        CASE WHEN s5 > 0 AND s6 >= 0 AND s5 <= 3000000
+              AND (s5 - 587) * 86400000000 + s6 * 10000 < 253402300800000000
+             THEN make_timestamp((s5 - 587) * 86400000000 + s6 * 10000) END AS ts
+    FROM pk_slots p LEFT JOIN pk_types t ON CAST(p.s0 AS VARCHAR) = t.code
+), packets AS (
+    SELECT CAST(s0 AS INTEGER) AS pkt_type,
+        CASE WHEN s0 IS NOT NULL THEN coalesce(type_name, 'UNKNOWN_' || s0) END AS pkt_type_name,
+        CAST(s1 AS INTEGER) AS pkt_sernum,
+        CAST(CASE WHEN s4 > 0 THEN s4 END AS INTEGER) AS trig_num,
+        CAST(s5 AS INTEGER) AS burst_tjd, CAST(s6 AS INTEGER) AS burst_sod_centi,
+        strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            || CASE WHEN epoch_us(ts) % 1000000 <> 0
+                    THEN '.' || lpad(CAST(epoch_us(ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+            AS burst_datetime,
+        ts AS burst_ts,
+        CASE WHEN s7 / scale >= 0 AND s7 / scale < 360 THEN s7 / scale END AS burst_ra_deg,
+        CASE WHEN s8 / scale BETWEEN -90 AND 90 THEN s8 / scale END AS burst_dec_deg,
+        abs(s11) / scale AS burst_error_deg,
+        CAST(s18 AS INTEGER) AS trigger_id, CAST(s19 AS INTEGER) AS misc,
+        CASE WHEN value IS NULL THEN 'binary_data is None'
+             WHEN n <> 160 THEN 'Invalid packet size: ' || n || ' bytes (expected 160)' END
+            AS parse_error,
+        topic, partition, "offset", kafka_timestamp
+    FROM pk_scaled
+), packets_compact AS (
+    SELECT CAST(s0 AS INTEGER) AS pkt_type, CAST(CASE WHEN s4 > 0 THEN s4 END AS INTEGER) AS trig_num,
+        s7 / 100.0 AS ra, s8 / 100.0 AS dec,
+        CASE WHEN value IS NULL OR n <> 160 THEN 'size' END AS parse_error,
+        topic, partition, "offset", kafka_timestamp
+    FROM pk_slots
+)"""
+
+
+def reference_sql() -> dict[str, str]:
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    w = f"WITH {RAW}, {packets_cte_sql()}"
+    return {
+        "parse_packets_full": w + " SELECT * FROM packets",
+        "parse_packets_compact": w + " SELECT * FROM packets_compact",
+        "packet_type_counts": w + """
+SELECT pkt_type_name, pkt_type, count(*) AS total FROM packets GROUP BY ALL
+ORDER BY total DESC, pkt_type_name NULLS FIRST, pkt_type NULLS FIRST""",
+        "unknown_packet_types": w + """
+SELECT pkt_type_name, count(*) AS total FROM packets
+WHERE starts_with(pkt_type_name, 'UNKNOWN') GROUP BY ALL""",
+        "packet_parse_errors": w + """
+SELECT parse_error, count(*) AS total FROM packets WHERE parse_error IS NOT NULL GROUP BY ALL""",
+    }
