@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from ..operators.routing import RAW_COLUMNS, RECORD_KEY, raw_envelope
 from ..topics import DEFAULT_LAYOUT, TopicLayout, family_of, subscribed
-from .common import add_observer, run_available
+from .common import run_available
 
-# Records re-delivered or arriving late are recognised within this much event
-# time; the source promises no record is older than that relative to the
-# newest record already seen.
-DEDUP_DELAY = "4 days"
+# Offsets per raw-table block: the raw table is partitioned by family and by
+# offset block, so checking a batch for records already landed reads only the
+# blocks the batch touches.
+OFFSET_BLOCK = 1 << 20
 
 RAW_SCHEMA = T.StructType([
     T.StructField("message_key", T.StringType()),
@@ -24,30 +24,73 @@ RAW_SCHEMA = T.StructType([
     T.StructField("kafka_timestamp", T.TimestampType()),
     T.StructField("ingestion_timestamp", T.TimestampType()),
     T.StructField("family", T.StringType()),
+    T.StructField("offset_block", T.LongType()),
 ])
+PARTITION_COLUMNS = ["family", "offset_block"]
 
 
 def bronze_stream(messages: DataFrame, include_heartbeat: bool = True,
-                  layout: TopicLayout = DEFAULT_LAYOUT, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Streaming raw rows: subscribed topics, with family, de-duplicated by broker position.
+                  layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Streaming raw rows of subscribed topics, with their family and offset block."""
+    kept = messages.filter(subscribed(F.col("topic"), include_heartbeat, layout))
+    return (raw_envelope(kept)
+            .withColumn("family", family_of(F.col("topic"), layout))
+            .withColumn("offset_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long")))
+
+
+def _existing(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    except Exception:  # nothing landed yet
+        return None
+
 
-    De-duplication keeps state per position only for ``dedup_delay`` of event
-    time (a copy carries the same record time as its original), so state stays
-    bounded however long the stream runs.
+def merge_new_records(spark: SparkSession, batch: DataFrame, raw_path: str) -> int:
+    """Append the batch's records not yet in the raw table; returns rows appended.
+
+    Copies inside the batch collapse to one; records already landed (a
+    re-delivery, or the same batch run again after a failure) are removed by
+    an anti join against the raw table, read only in the partitions the batch
+    touches and only its key columns.  Appending is therefore idempotent and
+    never drops a late record, however late it arrives.
     """
-    kept = messages.filter(subscribed(F.col("topic"), include_heartbeat, layout))
-    env = raw_envelope(kept).withColumn("family", family_of(F.col("topic"), layout))
-    return (env.withWatermark("kafka_timestamp", dedup_delay)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+    b = batch.dropDuplicates(RECORD_KEY).persist()
+    try:
+        touched = [(r["family"], r["offset_block"])
+                   for r in b.select(*PARTITION_COLUMNS).distinct().collect()]
+        if not touched:
+            return 0
+        new = b
+        existing = _existing(spark, raw_path)
+        if existing is not None:
+            cond = None
+            for fam, blk in touched:
+                c = (F.col("family") == fam) & (F.col("offset_block") == blk)
+                cond = c if cond is None else (cond | c)
+            keys = existing.filter(cond).select(*PARTITION_COLUMNS, *RECORD_KEY)
+            new = b.join(keys, [*PARTITION_COLUMNS, *RECORD_KEY], "left_anti")
+        new = new.persist()
+        n = new.count()
+        if n:
+            new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(raw_path)
+        new.unpersist()
+        return n
+    finally:
+        b.unpersist()
 
 
 def run_bronze_ingest(spark: SparkSession, messages: DataFrame, raw_path: str, checkpoint: str,
-                      include_heartbeat: bool = True, layout: TopicLayout = DEFAULT_LAYOUT):
-    """Append new records to the raw table (partitioned by family) and stop; returns the query."""
-    out = add_observer(bronze_stream(messages, include_heartbeat, layout), "raw_messages")
-    writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("family")
-              .option("checkpointLocation", checkpoint))
-    return run_available(writer, raw_path)
+                      include_heartbeat: bool = True, layout: TopicLayout = DEFAULT_LAYOUT) -> int:
+    """Land every available record once in the raw table and stop; returns rows appended."""
+    appended = []
+
+    def write(batch: DataFrame, batch_id: int):
+        appended.append(merge_new_records(spark, batch, raw_path))
+
+    writer = (bronze_stream(messages, include_heartbeat, layout).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    run_available(writer)
+    return sum(appended)
 
 
 def read_raw_stream(spark: SparkSession, raw_path: str, family: str | None = None) -> DataFrame:
@@ -56,5 +99,5 @@ def read_raw_stream(spark: SparkSession, raw_path: str, family: str | None = Non
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw table as written, without the family partition column."""
+    """The raw table as written, without its partition columns."""
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..operators import gold, monitoring
 from ..topics import DEFAULT_LAYOUT, SILVER_TABLES, TopicLayout
 from .bronze import read_raw, run_bronze_ingest
-from .common import observed_rows
 from .silver import read_family, run_silver_refresh
 
 PIPELINE_ID = "skyalerts-refresh"
@@ -85,9 +84,9 @@ def summary_from_silver(spark: SparkSession, ws: Workspace) -> DataFrame:
 def refresh_raw_and_silver(spark: SparkSession, messages: DataFrame, ws: Workspace, log: RunLogger,
                            include_heartbeat: bool = True,
                            layout: TopicLayout = DEFAULT_LAYOUT) -> dict[str, int]:
-    q = run_bronze_ingest(spark, messages, ws.raw, f"{ws.checkpoints}/raw_messages",
+    n = run_bronze_ingest(spark, messages, ws.raw, f"{ws.checkpoints}/raw_messages",
                           include_heartbeat, layout)
-    written = {"raw_messages": observed_rows(q, "raw_messages")}
+    written = {"raw_messages": n}
     log.flow("raw_messages", written["raw_messages"])
     silver = run_silver_refresh(spark, ws.raw, ws.silver, f"{ws.checkpoints}/silver", log.update_id,
                                 layout)
