@@ -11,7 +11,8 @@ DEFAULT_CELL_DEG = 1.0
 
 
 def circle_pairs(left: DataFrame, right: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                 point_radius: float | None = None, keys: list[str] | None = None) -> DataFrame:
+                 point_radius: float | None = None, keys: list[str] | None = None,
+                 max_left_radius: float | None = None) -> DataFrame:
     """Pairs of circles whose centres are at most ``l_radius + r_radius`` degrees apart.
 
     ``left`` has ``l_ra, l_dec, l_radius`` and ``right`` has ``r_ra, r_dec,
@@ -21,19 +22,27 @@ def circle_pairs(left: DataFrame, right: DataFrame, cell_deg: float = DEFAULT_CE
     their circle grown by ``point_radius`` touches; wider right circles are
     replicated themselves by their radius plus the largest left radius, with
     left circles at home.  Each pair therefore meets in exactly one cell.
-    The output adds ``sep_deg``.
+    The output adds ``sep_deg``.  When ``max_left_radius`` is not given, the
+    left side is checkpointed and its largest radius read from the copy, so
+    its lineage is not computed twice.
     """
     keys = keys or []
     pr = cell_deg / 2 if point_radius is None else point_radius
     small = right.filter(F.col("r_radius") <= pr)
     wide = right.filter(F.col("r_radius") > pr)
+    if max_left_radius is None:
+        from ...session import checkpoint_root
+        checkpoint_root(left.sparkSession)
+        left = left.checkpoint()
+        max_left = left.agg(F.max("l_radius")).first()[0]
+    else:
+        max_left = max_left_radius
 
     l_cover = left.withColumn("_cell", F.explode(covering_cells(
         F.col("l_ra"), F.col("l_dec"), F.col("l_radius") + pr, cell_deg)))
     r_home = small.withColumn("_cell", home_cell(F.col("r_ra"), F.col("r_dec"), cell_deg))
     near = l_cover.join(r_home, [*keys, "_cell"])
 
-    max_left = left.agg(F.max("l_radius")).first()[0]
     if max_left is None:
         matched = near
     else:
@@ -68,7 +77,7 @@ def sky_crossmatch(notices: DataFrame, catalog: DataFrame, max_error_deg: float
     right = catalog_sources(catalog).select(
         "source_id", "source_type", F.col("ra").alias("r_ra"), F.col("dec").alias("r_dec"),
         F.coalesce(F.col("pos_error_deg"), F.lit(0.0)).alias("r_radius"))
-    return (circle_pairs(left, right, cell_deg)
+    return (circle_pairs(left, right, cell_deg, max_left_radius=max_error_deg)
             .select("topic", "partition", "offset", "notice_id", "source_id", "source_type", "sep_deg"))
 
 
@@ -87,20 +96,25 @@ def best_positions(notices: DataFrame) -> DataFrame:
 def catalog_enrichment(summary: DataFrame, notices: DataFrame, catalog: DataFrame,
                        cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Each summarised event with the nearest catalogue source inside its best error circle."""
+    from ...session import checkpoint_root
+    checkpoint_root(summary.sparkSession)
     pos = best_positions(notices).withColumnRenamed("notice_id", "event_id")
-    events = summary.select("event_id").join(pos, "event_id", "left")
+    # One row per event: a small table, written once and read by both joins.
+    events = summary.select("event_id").join(pos, "event_id", "left").checkpoint()
+    max_error = events.agg(F.max("best_error")).first()[0]
     left = events.filter(F.col("best_ra").isNotNull()).select(
         "event_id", F.col("best_ra").alias("l_ra"), F.col("best_dec").alias("l_dec"),
         F.col("best_error").alias("l_radius"))
     right = catalog_sources(catalog).select(
         "source_id", "source_type", "redshift", F.col("ra").alias("r_ra"), F.col("dec").alias("r_dec"),
         F.coalesce(F.col("pos_error_deg"), F.lit(0.0)).alias("r_radius"))
-    pairs = circle_pairs(left, right, cell_deg)
+    pairs = circle_pairs(left, right, cell_deg,
+                         max_left_radius=max_error if max_error is not None else 0.0)
     nearest = (pairs.groupBy("event_id")
                .agg(F.min_by(F.struct("source_id", "source_type", "redshift", "sep_deg"),
                              F.struct("sep_deg", "source_id")).alias("_m"))
                .select("event_id", "_m.*"))
-    return (summary.select("event_id").join(nearest, "event_id", "left")
+    return (events.select("event_id").join(nearest, "event_id", "left")
             .withColumn("enriched", F.col("source_id").isNotNull()))
 
 
