@@ -2,13 +2,16 @@
 
 Labels: per circular, the category most of its annotators gave (ties: the
 latest label).  Circular ids divisible by ``holdout_mod`` are held out from
-training and used to report accuracy.  Features come from subject and body
-only: word unigrams and bigrams, hashed and IDF-weighted, fed to a
-multinomial logistic regression.  Training is a distributed Spark ML fit.
+training and used to report accuracy.  Features are the subject's word
+unigrams and bigrams, hashed and IDF-weighted, fed to a multinomial logistic
+regression; the subject names what a bulletin reports, while the body's
+boilerplate mostly adds noise.  Training is a distributed Spark ML fit.
 """
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .events import current_circulars
+from .text_mining import CATEGORIES
 
 
 @dataclass
@@ -37,10 +41,12 @@ def majority_labels(labels: DataFrame) -> DataFrame:
             .select(F.col("circular_id").cast("int").alias("circular_id"), "category"))
 
 
+log = logging.getLogger(__name__)
+
+
 def _documents(circulars: DataFrame) -> DataFrame:
     cur = current_circulars(circulars)
-    return cur.select("circular_id", F.concat_ws(" ", F.coalesce("subject", F.lit("")),
-                                                 F.coalesce("body", F.lit(""))).alias("text"))
+    return cur.select("circular_id", F.coalesce("subject", F.lit("")).alias("text"))
 
 
 def _pipeline(seed: int) -> Pipeline:
@@ -50,8 +56,8 @@ def _pipeline(seed: int) -> Pipeline:
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+        IDF(inputCol="tf", outputCol="features", minDocFreq=1),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05,
                            elasticNetParam=0.0, family="multinomial", tol=1e-6),
     ])
 
@@ -70,6 +76,7 @@ def train_category_model(circulars: DataFrame, labels: DataFrame, holdout_mod: i
         F.avg((F.col("category") == F.col("predicted")).cast("double")).alias("acc")).first()
     if scored and scored["n"]:
         acc, n = float(scored["acc"]), int(scored["n"])
+    log.info("circular category model: held-out accuracy %s on %d circulars", acc, n)
     return CategoryModel(model=model, holdout_accuracy=acc, holdout_size=n)
 
 
@@ -88,6 +95,9 @@ def predict_categories(model: CategoryModel, circulars: DataFrame) -> DataFrame:
 
 def circular_category_model(circulars: DataFrame, labels: DataFrame, holdout_mod: int = 5,
                             seed: int = 7) -> DataFrame:
-    """Train on labelled circulars (held-out ids excluded) and predict every circular."""
+    """Train on labelled circulars (held-out ids excluded) and predict every circular.
+
+    The held-out accuracy is logged; ``train_category_model`` returns it.
+    """
     m = train_category_model(circulars, labels, holdout_mod, seed)
     return predict_categories(m, circulars)
