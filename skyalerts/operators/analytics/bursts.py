@@ -122,3 +122,78 @@ def multimessenger_events(gw_alerts: DataFrame, notices: DataFrame, seconds: flo
                  F.array_sort(F.collect_set("neutrino_id")).alias("neutrino_ids")))
     return latest.join(sets, "superevent_id").select("superevent_id", "event_time", "gamma_ids",
                                                      "neutrino_ids")
+
+
+# Reference SQL (DuckDB): brute-force versions of the catalogue, coincidence and
+# multimessenger jobs, used to test the bucket and cell joins.
+
+def reference_sql() -> dict[str, str]:
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    from ..silver.circulars import CIRCULARS_CTE_SQL as CIRC
+    from ..silver.gw_alerts import GW_ALERTS_CTE_SQL as GW
+    from ..silver.notices import NOTICES_CTE_SQL as NOT
+    from ..silver.packets import packets_cte_sql
+    from .crossmatch import _sep_sql
+    catalog = r"""b AS (
+    SELECT notice_id AS burst_id, min(trigger_time) AS first_trigger,
+           list_sort(list(DISTINCT instrument) FILTER (WHERE instrument IS NOT NULL)) AS instruments
+    FROM notices WHERE regexp_full_match(notice_id, 'GRB [0-9]{6}[A-Z]+') GROUP BY notice_id
+), best AS (
+    SELECT notice_id, arg_max({'ra': ra, 'dec': dec, 'e': ra_dec_error},
+                              (-ra_dec_error, kafka_timestamp, topic, partition, "offset")) AS p
+    FROM notices WHERE ra IS NOT NULL AND dec IS NOT NULL AND ra_dec_error IS NOT NULL
+    GROUP BY notice_id
+), pc AS (
+    SELECT b.burst_id, count(*) AS n FROM b JOIN packets p
+      ON abs(epoch_us(p.burst_ts) - epoch_us(b.first_trigger)) <= 60000000
+    GROUP BY b.burst_id
+), cm AS (
+    SELECT event_id, created_on, partition, "offset",
+        CASE WHEN body IS NOT NULL THEN
+            TRY_CAST(nullif(regexp_extract(body, 'z\s*[=~]\s*(\d+\.?\d*)', 1), '') AS DOUBLE) END AS redshift,
+        CASE WHEN body IS NOT NULL THEN
+            TRY_CAST(nullif(regexp_extract(body, 'T90[^0-9]{0,20}?(\d+(\.\d+)?)\s*s\b', 1), '') AS DOUBLE)
+            END AS t90_s
+    FROM circulars
+), cc AS (
+    SELECT event_id, count(*) AS n,
+           arg_min(redshift, (created_on, partition, "offset")) FILTER (WHERE redshift IS NOT NULL) AS redshift,
+           arg_min(t90_s, (created_on, partition, "offset")) FILTER (WHERE t90_s IS NOT NULL) AS t90_s
+    FROM cm GROUP BY event_id
+), burst_catalog AS (
+    SELECT b.burst_id, b.first_trigger, b.instruments, best.p.ra AS best_ra, best.p.dec AS best_dec,
+           best.p.e AS best_error, coalesce(pc.n, 0) AS packet_count, coalesce(cc.n, 0) AS circular_count,
+           cc.redshift, cc.t90_s
+    FROM b LEFT JOIN best ON b.burst_id = best.notice_id LEFT JOIN pc ON pc.burst_id = b.burst_id
+         LEFT JOIN cc ON cc.event_id = b.burst_id
+)"""
+    w = f"WITH {RAW}, {CIRC}, {NOT}, {GW}, {packets_cte_sql()}, {catalog}"
+    sep = _sep_sql("g.ra", "g.dec", "v.ra", "v.dec")
+    return {
+        "burst_catalog": w + " SELECT * FROM burst_catalog",
+        "burst_gw_coincidences": w + """
+SELECT c.burst_id, g.superevent_id,
+       min(abs(epoch_us(g.event_time) - epoch_us(c.first_trigger)) / 1e6) AS time_diff_seconds,
+       max(g.prob_bns) AS prob_bns
+FROM burst_catalog c JOIN gw_alerts g
+  ON abs(epoch_us(g.event_time) - epoch_us(c.first_trigger)) < 10000000
+WHERE c.t90_s < 2 AND g.superevent_id IS NOT NULL AND g.prob_bns > 0.5
+GROUP BY c.burst_id, g.superevent_id""",
+        "multimessenger_events": f"WITH {RAW}, {NOT}, {GW}" + f""",
+latest AS (SELECT superevent_id, arg_max({{'t': alert_type, 'e': event_time}},
+                                         (kafka_timestamp, partition, "offset")) AS l
+           FROM gw_alerts WHERE superevent_id IS NOT NULL GROUP BY superevent_id),
+cand AS (SELECT superevent_id, l.e AS t FROM latest
+         WHERE coalesce(l.t <> 'RETRACTION', true) AND l.e IS NOT NULL),
+near AS (SELECT c.superevent_id, c.t, n.notice_id, n.messenger, n.ra, n.dec, n.ra_dec_error
+         FROM cand c JOIN notices n ON abs(epoch_us(n.trigger_time) - epoch_us(c.t)) <= 1000000000
+         WHERE n.ra IS NOT NULL AND n.dec IS NOT NULL AND n.ra_dec_error IS NOT NULL),
+pairs AS (SELECT g.superevent_id, g.t, g.notice_id AS gid, v.notice_id AS nid
+          FROM near g JOIN near v ON g.superevent_id = v.superevent_id
+          WHERE g.messenger = 'Gamma-ray' AND v.messenger = 'Neutrino'
+            AND {sep} <= g.ra_dec_error + v.ra_dec_error)
+SELECT superevent_id, t AS event_time,
+       list_sort(list(DISTINCT gid) FILTER (WHERE gid IS NOT NULL)) AS gamma_ids,
+       list_sort(list(DISTINCT nid) FILTER (WHERE nid IS NOT NULL)) AS neutrino_ids
+FROM pairs GROUP BY superevent_id, t""",
+    }

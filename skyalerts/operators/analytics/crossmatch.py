@@ -146,3 +146,27 @@ p AS (SELECT n.topic, n.partition, n."offset", n.notice_id, s.source_id, s.sourc
 SELECT topic, partition, "offset", notice_id, source_id, source_type, sep_deg FROM p
 WHERE sep_deg <= lim""",
     }
+
+
+def enrichment_reference_sql() -> str:
+    """Brute-force DuckDB version of ``catalog_enrichment`` over the input tables."""
+    from ..routing import RAW_MESSAGES_CTE_SQL as RAW
+    from ..silver.circulars import CIRCULARS_CTE_SQL as CIRC
+    from ..silver.notices import NOTICES_CTE_SQL as NOT
+    sep = _sep_sql("p.p.ra", "p.p.dec", "s.ra", "s.dec")
+    return f"WITH {RAW}, {CIRC}, {NOT}" + f""",
+ev AS (SELECT DISTINCT event_id FROM circulars WHERE event_id IS NOT NULL),
+p AS (SELECT notice_id, arg_max({{'ra': ra, 'dec': dec, 'e': ra_dec_error}},
+                                (-ra_dec_error, kafka_timestamp, topic, partition, "offset")) AS p
+      FROM notices WHERE ra IS NOT NULL AND dec IS NOT NULL AND ra_dec_error IS NOT NULL
+      GROUP BY notice_id),
+src AS (SELECT DISTINCT ON (source_id) * FROM source_catalog),
+m AS (SELECT ev.event_id,
+             arg_min({{'id': s.source_id, 't': s.source_type, 'z': s.redshift, 'sep': {sep}}},
+                     ({sep}, s.source_id)) AS m
+      FROM ev JOIN p ON p.notice_id = ev.event_id, src s
+      WHERE {sep} <= p.p.e + coalesce(s.pos_error_deg, 0)
+      GROUP BY ev.event_id)
+SELECT ev.event_id, m.m.id AS source_id, m.m.t AS source_type, m.m.z AS redshift, m.m.sep AS sep_deg,
+       m.m IS NOT NULL AS enriched
+FROM ev LEFT JOIN m USING (event_id)"""

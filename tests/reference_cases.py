@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from skyalerts.operators import gold, monitoring, quality, reports, routing
-from skyalerts.operators.analytics import crossmatch, events, skymaps, text_mining, vectors
+from skyalerts.operators.analytics import bursts, crossmatch, events, skymaps, text_mining, vectors
 from skyalerts.operators.silver import packets
 from skyalerts.plans import analytics, batch
 
@@ -36,8 +36,9 @@ def reference_sql() -> dict[str, str]:
            "similar_events": vectors.SIMILAR_EVENTS_SQL}
     for part in (reports.reference_sql(), quality.reference_sql(), events.reference_sql(),
                  text_mining.reference_sql(), crossmatch.reference_sql(), packets.reference_sql(),
-                 gold.reference_sql()):
+                 gold.reference_sql(), bursts.reference_sql()):
         sql.update(part)
+    sql["catalog_enrichment"] = crossmatch.enrichment_reference_sql()
     return sql
 
 
