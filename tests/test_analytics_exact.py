@@ -128,3 +128,54 @@ def test_similar_events_recall_and_precision(spark):
             if a[0] < b[0] and a[1] != b[1] and cos(f32[a[0]], f32[b[0]]) >= 0.95}
     assert got <= want
     assert len(got) >= 0.95 * len(want)
+
+
+def test_alias_components_on_sample_equal_union_find(spark):
+    from conftest import data_dir
+    from skyalerts.plans import analytics, inputs
+    notices = inputs.family(spark, data_dir("sf0.01"), "notices")
+    lists = [r.notice_ids for r in notices.select("notice_ids").collect() if r.notice_ids]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    linked = set()
+    for ids in lists:
+        names = sorted({x for x in ids if x})
+        if len(names) >= 2:
+            linked.update(names)
+            for n in names[1:]:
+                a, b = find(names[0]), find(n)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in linked:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.event_name: (r.component_id, r.component_size)
+           for r in analytics.event_alias_components_job(spark, data_dir("sf0.01")).collect()}
+    assert got == want and len(got) > 0
+
+
+def test_latency_quantiles_within_rank_bounds(spark):
+    from conftest import data_dir
+    from skyalerts.plans import analytics, inputs
+    notices = inputs.family(spark, data_dir("sf0.01"), "notices")
+    delays = {}
+    for r in notices.select("mission", "kafka_timestamp", "trigger_time").collect():
+        if r.kafka_timestamp and r.trigger_time:
+            delays.setdefault(r.mission, []).append((r.kafka_timestamp - r.trigger_time).total_seconds())
+    got = {r.mission: r for r in analytics.notice_latency_quantiles_job(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == set(delays)
+    for m, ds in delays.items():
+        ds.sort()
+        n = len(ds)
+        assert got[m].n == n
+        for q, v in ((0.5, got[m].p50), (0.9, got[m].p90), (0.99, got[m].p99)):
+            lo = ds[max(0, min(n - 1, math.ceil((q - 0.01) * n) - 1))]
+            hi = ds[max(0, min(n - 1, math.floor((q + 0.01) * n)))]
+            assert lo - 1e-6 <= v <= hi + 1e-6, (m, q, v, lo, hi)
