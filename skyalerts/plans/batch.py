@@ -243,3 +243,18 @@ def heartbeat_gaps_job(spark, base_dir):
 
 def latest_run_flow_rows_job(spark, base_dir):
     return monitoring.latest_run_flow_rows(inputs.table(spark, base_dir, "run_log"))
+
+
+def event_narratives_job(spark, base_dir):
+    """Per event: circular count, first and last creation time and the joined narrative."""
+    return gold.event_narratives(_fam(spark, base_dir, "circulars"))
+
+
+def latest_run_job(spark, base_dir):
+    """The update id of the newest run in the run log."""
+    return monitoring.latest_run(inputs.table(spark, base_dir, "run_log"))
+
+
+def latest_run_table_rows_job(spark, base_dir):
+    """Rows the newest run wrote per table (flow names cut to their last part)."""
+    return monitoring.latest_run_table_rows(inputs.table(spark, base_dir, "run_log"))
