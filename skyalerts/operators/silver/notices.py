@@ -52,7 +52,7 @@ def notice_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Data
         silver_ts(),
         F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8_ok"),
     ).withColumn("document_text", labelled_document([
-        ("MISSION", F.col("mission")), ("MESSENGER", F.col("messenger")),
+        ("MISSION", F.col("mission_name")), ("MESSENGER", F.col("messenger")),
         ("TYPE", F.col("alert_type")), ("ID", F.col("notice_id")),
         ("RA", F.col("ra")), ("DEC", F.col("dec"))]))
 

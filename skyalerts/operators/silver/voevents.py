@@ -13,8 +13,8 @@ from .common import LINEAGE, of_family, silver_ts
 # arrays so the first occurrence can be taken.  Namespaces are ignored, so
 # ``voe:VOEvent``, a default namespace and no namespace read alike.
 VOEVENT_SCHEMA = (
-    "_ivorn STRING, _role STRING, Who STRUCT<Date: STRING>, "
-    "How STRUCT<Description: STRING>, "
+    "_ivorn STRING, _role STRING, Who ARRAY<STRUCT<Date: ARRAY<STRING>>>, "
+    "How ARRAY<STRUCT<Description: ARRAY<STRING>>>, "
     "Why STRUCT<Inference: ARRAY<STRUCT<Concept: ARRAY<STRING>>>>, "
     "_corrupt_record STRING"
 )
@@ -36,9 +36,9 @@ def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Dat
     is_voevent = root == F.lit("VOEvent")
     ivorn = F.when(ok, F.when(is_voevent, F.coalesce(p["_ivorn"], F.lit(""))).otherwise(F.lit("")))
     role = F.when(ok, F.when(is_voevent, F.coalesce(p["_role"], F.lit(""))).otherwise(F.lit("")))
-    date_text = F.when(ok, p["Who"]["Date"])
+    date_text = F.when(ok, F.try_element_at(F.flatten(p["Who"]["Date"]), F.lit(1)))
     concept = F.when(ok, F.try_element_at(F.flatten(p["Why"]["Inference"]["Concept"]), F.lit(1)))
-    description = F.when(ok, p["How"]["Description"])
+    description = F.when(ok, F.try_element_at(F.flatten(p["How"]["Description"]), F.lit(1)))
     return rows.select(
         "message_key", "voevent_xml",
         topic_part(F.col("topic"), 4).alias("event_type"),

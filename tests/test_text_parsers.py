@@ -90,7 +90,7 @@ def test_notice_ids_and_types(spark):
     assert a["notice_ids"] == ["GRB 240615A"]
     assert (a["ra"], a["dec"], a["nu_energy"], a["n_events"]) == (12.5, 3.0, None, 7)
     assert a["trigger_time"] == dt.datetime(2024, 6, 15, 9, 32, 3)
-    assert a["document_text"] == ("MISSION: icecube | MESSENGER: Neutrino | ID: GRB 240615A | "
+    assert a["document_text"] == ("MISSION: IceCube | MESSENGER: Neutrino | ID: GRB 240615A | "
                                   "RA: 12.5 | DEC: 3.0")
     assert (got[1]["notice_id"], got[1]["notice_ids"]) == ("123", ["123"])
     assert (got[2]["notice_id"], got[2]["notice_ids"]) == ("a", ["a"])
@@ -155,3 +155,145 @@ def test_heartbeats_kept_unparsed(spark):
     got = parsed(spark, parse_heartbeats, [record("relay.heartbeat", "{broken", 0),
                                            record("relay.heartbeat2", "{}", 1)])
     assert list(got) == [0] and got[0]["heartbeat_json"] == "{broken"
+
+
+def _local(tag):
+    return tag.rsplit("}", 1)[-1]
+
+
+def _child(el, name):
+    for c in el:
+        if _local(c.tag) == name:
+            return c
+    return None
+
+
+def test_voevents_match_elementtree_on_odd_rows(spark):
+    import xml.etree.ElementTree as ET
+    from conftest import data_dir
+    from skyalerts.plans import batch
+    rows = batch.parse_voevents_job(spark, data_dir("odd")).collect()
+    assert rows
+    for r in rows:
+        try:
+            root = ET.fromstring(r["voevent_xml"].encode("utf-8")) if r["voevent_xml"] is not None else None
+        except ET.ParseError:
+            root = None
+        if root is None:
+            assert r["parse_error"] is not None and r["ivorn"] is None and r["concept"] is None
+            continue
+        assert r["parse_error"] is None
+        is_voe = _local(root.tag) == "VOEvent"
+        attrs = {_local(k): v for k, v in root.attrib.items()}
+        assert r["ivorn"] == (attrs.get("ivorn", "") if is_voe else "")
+        assert r["role"] == (attrs.get("role", "") if is_voe else "")
+        who = _child(root, "Who")
+        date = _child(who, "Date") if who is not None else None
+        assert (r["voevent_date"] is None) == (date is None or not (date.text or "")[:4].isdigit())
+        how = _child(root, "How")
+        desc = _child(how, "Description") if how is not None else None
+        assert r["description"] == (desc.text if desc is not None else None)
+        concept = None
+        why = _child(root, "Why")
+        for inf in (why if why is not None else []):
+            if _local(inf.tag) == "Inference":
+                c = _child(inf, "Concept")
+                if c is not None:
+                    concept = c.text
+                    break
+        assert r["concept"] == concept
+
+
+def _num(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str):
+        try:
+            return float(v)
+        except ValueError:
+            return None
+    return None
+
+
+def test_notices_and_gw_alerts_match_python_json_on_odd_rows(spark):
+    import json
+    from conftest import data_dir
+    from skyalerts.plans import batch
+    for r in batch.parse_notices_job(spark, data_dir("odd")).collect():
+        try:
+            obj = json.loads(r["notice_json"]) if r["notice_json"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            assert r["parse_error"] is not None
+            continue
+        assert r["parse_error"] is None
+        v = obj.get("id") if obj.get("id") is not None else obj.get("event_name")
+        if v is None:
+            assert r["notice_id"] is None and r["notice_ids"] is None
+        else:
+            text = v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            assert r["notice_id"] == text.lstrip('["').rstrip(']"')
+            vals = v if isinstance(v, list) else [v]
+            assert r["notice_ids"] == [x if isinstance(x, str) else json.dumps(x) for x in vals]
+        for f in ("ra", "dec", "ra_dec_error", "nu_energy", "p_astro", "luminosity_distance"):
+            assert r[f] == _num(obj.get(f)), (f, obj.get(f), r[f])
+        assert r["mission_name"] == obj.get("mission")
+    for r in batch.parse_gw_alerts_job(spark, data_dir("odd")).collect():
+        try:
+            obj = json.loads(r["gwalert_json"]) if r["gwalert_json"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            assert r["parse_error"] is not None
+            continue
+        ev = obj.get("event") or {}
+        assert r["superevent_id"] == obj.get("superevent_id")
+        sig = ev.get("significant")
+        assert r["significant"] == ({True: True, False: False, "true": True, "false": False}.get(sig)
+                                    if isinstance(sig, (bool, str)) else None)
+        inst = ev.get("instruments")
+        assert r["instruments"] == (",".join(inst) if isinstance(inst, list) else None)
+        assert r["prob_bns"] == _num((ev.get("classification") or {}).get("BNS"))
+
+
+def test_circulars_match_python_on_odd_rows(spark):
+    import json
+    import re
+    from conftest import data_dir
+    from skyalerts.plans import batch
+    epoch = dt.datetime(1970, 1, 1)
+    for r in batch.parse_circulars_job(spark, data_dir("odd")).collect():
+        try:
+            obj = json.loads(r["circular_json"]) if r["circular_json"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            assert r["parse_error"] is not None and r["circular_id"] is None
+            continue
+        eid, body, sub = obj.get("eventId"), obj.get("body"), obj.get("submitter")
+        assert r["event_id"] == eid
+        if eid is None:
+            cls = None
+        elif re.fullmatch(r"M?S\d{6}[A-Za-z]+", eid, re.ASCII):
+            cls = "GW"
+        else:
+            m = re.match(r"[A-Za-z]+", eid)
+            cls = m.group(0) if m else None
+        assert r["event_type"] == cls
+        assert r["word_count"] == (len(body.split()) if body is not None else None)
+        assert r["char_count"] == (len(body) if body is not None else None)
+        name = sub.split("<", 1)[0].strip() if sub is not None else None
+        assert r["submitter_name"] == name
+        if sub is not None and "<" in sub:
+            assert r["submitter_email"] == sub.split("<", 1)[1].split(">", 1)[0].strip()
+        else:
+            assert r["submitter_email"] is None
+        ms = obj.get("createdOn")
+        assert r["created_on"] == (epoch + dt.timedelta(milliseconds=ms) if isinstance(ms, int) else None)
+        lines = [f"SUBJECT: {obj['subject']}" if obj.get("subject") is not None else None,
+                 f"EVENT: {eid}" if eid is not None else None,
+                 f"AUTHOR: {name}" if name is not None else None, "---", body]
+        assert r["document_text"] == "\n".join(x for x in lines if x is not None)
