@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.text import seconds_between, strip
+from ...functions.text import seconds_between, strip, utc_date
 from .text_mining import MAGNITUDE
 
 # Observing bands named in bulletins, checked in this order on lower-cased text.
@@ -92,6 +92,9 @@ def followup_timeline(circulars: DataFrame, notices: DataFrame, gw_alerts: DataF
 def instrument_performance(notices: DataFrame, circulars: DataFrame, period: str = "month") -> DataFrame:
     """Per mission, instrument and period: triggers, confirmed, false-positive rate, error, latency.
 
+    ``period`` is ``day``, ``week``, ``month``, ``quarter`` or ``year``; ``period_start``
+    is the UTC calendar date the period starts on.
+
     A trigger is a distinct notice id; it is confirmed when some circular names
     it.  The response time is the delay from trigger to notice delivery (median,
     approximate).
@@ -102,7 +105,9 @@ def instrument_performance(notices: DataFrame, circulars: DataFrame, period: str
                      .select(F.col("event_id").alias("notice_id")).distinct()
                      .withColumn("_confirmed", F.lit(1)))
     delay = seconds_between(F.col("kafka_timestamp"), F.col("trigger_time"))
-    per = (n.withColumn("period_start", F.date_trunc(period, F.col("trigger_time")))
+    day = utc_date(F.col("trigger_time"))
+    start = day if period == "day" else F.trunc(day, period)
+    per = (n.withColumn("period_start", start)
            .join(confirmed_ids, "notice_id", "left")
            .groupBy("mission_name", "instrument", "period_start")
            .agg(F.count_distinct("notice_id").alias("triggers"),
