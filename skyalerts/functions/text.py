@@ -46,12 +46,17 @@ def topic_part(topic: Column, n: int) -> Column:
     return F.split_part(topic, F.lit("."), F.lit(n))
 
 
-def header_value(text: Column, header: str) -> Column:
+def header_value(text: Column, header: str, strict: bool = False) -> Column:
     """Value of a ``HEADER:   value`` line: group 1 of ``HEADER:\\s+(.*?)(?=\\n)``.
 
     ``.`` stops only at a line feed (UNIX_LINES), so a carriage return stays in
-    the value; ``''`` when there is no match.
+    the value; ``''`` when there is no match.  With ``strict`` the header must
+    start a line, the value ends at the line end (CR or LF, or the end of the
+    text) and a missing header gives NULL.
     """
+    if strict:
+        pattern = rf"(?m)^{header}:[ \t]*([^\r\n]*)"
+        return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
     return F.regexp_extract(text, rf"(?d){header}:\s+(.*?)(?=\n)", 1)
 
 

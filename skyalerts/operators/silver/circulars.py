@@ -20,7 +20,16 @@ def event_class(event_id: Column) -> Column:
     return F.when(gw, F.lit("GW")).when(lead != "", lead)
 
 
-def circular_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+def _document(p, name, body, style: str) -> Column:
+    if style == "compact":
+        # The short form: the label, then the subject on its own line.
+        return F.concat_ws("\n", F.lit("SUBJECT: "), p["subject"], F.lit("---"), body)
+    return F.concat_ws("\n", labelled("SUBJECT", p["subject"]), labelled("EVENT", p["eventId"]),
+                       labelled("AUTHOR", name), F.lit("---"), body)
+
+
+def circular_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
+                     document_style: str = "labelled") -> DataFrame:
     rows = (of_family(raw, "circular", layout)
             .withColumn("circular_json", decode_utf8(F.col("value")))
             .withColumn("_ok", F.coalesce(is_json_object(F.col("circular_json")), F.lit(False)))
@@ -47,9 +56,7 @@ def circular_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Da
         created.alias("created_on"),
         count_words(body).cast("int").alias("word_count"),
         F.char_length(body).cast("int").alias("char_count"),
-        F.when(F.col("_ok"), F.concat_ws(
-            "\n", labelled("SUBJECT", p["subject"]), labelled("EVENT", p["eventId"]),
-            labelled("AUTHOR", name), F.lit("---"), body)).alias("document_text"),
+        F.when(F.col("_ok"), _document(p, name, body, document_style)).alias("document_text"),
         F.when(~F.col("_ok"), F.lit("not a JSON object")).alias("parse_error"),
         *LINEAGE,
         silver_ts(),
@@ -63,15 +70,17 @@ CIRCULAR_COLUMNS = ["message_key", "circular_json", "circular_id", "event_id", "
                     "parse_error", "topic", "partition", "offset", "kafka_timestamp", "silver_ts"]
 
 
-def parse_circulars(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_circulars(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
+                    document_style: str = "labelled") -> DataFrame:
     """Id, event, subject, body, submitter parts, creation time, class, sizes and a document.
 
     Republished or corrected copies stay separate rows.  The submitter
     ``Name at Place <email>`` splits at the first ``<``.  The document is the
     lines ``SUBJECT:``, ``EVENT:``, ``AUTHOR:``, ``---`` and the body, NULL
-    lines left out.
+    lines left out.  ``document_style="compact"`` gives the short form
+    ``SUBJECT: `` / subject / ``---`` / body instead.
     """
-    return circular_columns(raw, layout).select(*CIRCULAR_COLUMNS)
+    return circular_columns(raw, layout, document_style).select(*CIRCULAR_COLUMNS)
 
 
 # Reference SQL (DuckDB): the circulars table as a common table expression

@@ -25,7 +25,8 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 _ROOT = r"^\s*(?:<\?.*?\?>\s*)?(?:<!--.*?-->\s*)*<(?:[\w.\-]+:)?([\w.\-]+)"
 
 
-def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
+                    document_style: str = "labelled") -> DataFrame:
     """All parsed columns, plus ``_utf8_ok`` for quality reports."""
     rows = (of_family(raw, "voevent", layout)
             .withColumn("voevent_xml", decode_utf8(F.col("value")))
@@ -45,8 +46,9 @@ def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Dat
         ivorn.alias("ivorn"), role.alias("role"),
         iso_to_timestamp(date_text).alias("voevent_date"),
         concept.alias("concept"), description.alias("description"),
-        labelled_document([("ID", ivorn), ("ROLE", role), ("DATE", date_text),
-                           ("CONCEPT", concept), ("DESCRIPTION", description)])
+        (F.concat_ws(" | ", F.lit("ID"), ivorn) if document_style == "compact" else
+         labelled_document([("ID", ivorn), ("ROLE", role), ("DATE", date_text),
+                            ("CONCEPT", concept), ("DESCRIPTION", description)]))
         .alias("document_text"),
         F.when(~ok | F.col("voevent_xml").isNull(), F.lit("malformed XML")).alias("parse_error"),
         *LINEAGE,
@@ -55,10 +57,12 @@ def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Dat
     )
 
 
-def parse_voevents(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_voevents(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
+                   document_style: str = "labelled") -> DataFrame:
     """Identifier, role, date, concept, description and a labelled document per XML alert.
 
     ``ivorn`` and ``role`` are root attributes when the root is ``VOEvent``
     (``''`` otherwise); malformed XML keeps its row with ``parse_error`` set.
+    ``document_style="compact"`` gives the short ``ID | <ivorn>`` document.
     """
-    return voevent_columns(raw, layout).drop("_utf8_ok")
+    return voevent_columns(raw, layout, document_style).drop("_utf8_ok")

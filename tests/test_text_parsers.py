@@ -297,3 +297,15 @@ def test_circulars_match_python_on_odd_rows(spark):
                  f"EVENT: {eid}" if eid is not None else None,
                  f"AUTHOR: {name}" if name is not None else None, "---", body]
         assert r["document_text"] == "\n".join(x for x in lines if x is not None)
+
+
+def test_strict_headers_and_compact_documents(spark):
+    t = "relay.classic.text.X"
+    rows = [record(t, "NOTICE_TYPE: a\r\nTITLE:\r\nNEXT\r\n", 0), record(t, "COMMENTS: no title\n", 1)]
+    raw = raw_messages(messages(spark, rows))
+    got = {r["offset"]: r for r in parse_text_alerts(raw, strict=True).collect()}
+    assert got[0]["title"] == "" and got[0]["notice_type"] == "a" and got[1]["title"] is None
+    circ = raw_messages(messages(spark, [record("relay.circulars", {"subject": "S", "body": "B"}, 0)]))
+    assert parse_circulars(circ, document_style="compact").first()["document_text"] == "SUBJECT: \nS\n---\nB"
+    voe = raw_messages(messages(spark, [record("relay.classic.voevent.X", '<VOEvent ivorn="i"/>', 0)]))
+    assert parse_voevents(voe, document_style="compact").first()["document_text"] == "ID | i"
