@@ -38,6 +38,7 @@ class Workspace:
         self.gold = f"{self.root}/event_summary"
         self.merged_gold = f"{self.root}/event_summary_merged"
         self.run_log = f"{self.root}/run_log"
+        self.merged_runs = f"{self.root}/merged_runs"
         self.checkpoints = f"{self.root}/_checkpoints"
 
     def table_paths(self) -> dict[str, str]:
@@ -136,7 +137,8 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
                          buckets: int = GOLD_BUCKETS) -> DataFrame:
     """One run that merges only the events touched by new records into the stored summary.
 
-    Touched events are the ids in family rows written by this run.  Their
+    Touched events are the ids in family rows written by runs not merged yet
+    (this one, and any earlier run that stopped before its merge).  Their
     summary rows are recomputed from the whole family tables; the stored
     table is partitioned by a hash bucket of the event id, and only buckets
     holding touched events are rewritten (staged first, then swapped in by
@@ -147,14 +149,23 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
     log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
     log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
     refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
-    run = F.col("run_id") == log.update_id
     circ = read_family(spark, ws.silver, "circulars")
     gw = read_family(spark, ws.silver, "gw_alerts")
     nt = read_family(spark, ws.silver, "notices")
-    touched = (circ.filter(run).select("event_id")
-               .unionByName(gw.filter(run).select("event_id"))
-               .unionByName(nt.filter(run).select(F.col("notice_id").alias("event_id")))
+    try:
+        merged = spark.read.parquet(ws.merged_runs)
+    except Exception:  # no merge yet
+        merged = spark.createDataFrame([], "run_id string")
+
+    def pending(df):
+        return df.join(merged, "run_id", "left_anti")
+    touched = (pending(circ).select("event_id")
+               .unionByName(pending(gw).select("event_id"))
+               .unionByName(pending(nt).select(F.col("notice_id").alias("event_id")))
                .filter(F.col("event_id").isNotNull()).distinct())
+    runs = (pending(circ).select("run_id").unionByName(pending(gw).select("run_id"))
+            .unionByName(pending(nt).select("run_id")).distinct().withColumn("merged_by",
+                                                                             F.lit(log.update_id)))
     bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
     fresh = gold.event_summary(circ.join(touched, "event_id", "left_semi"),
                                gw.join(touched, "event_id", "left_semi"),
@@ -175,6 +186,7 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(ws.merged_gold))
+    runs.write.mode("append").parquet(ws.merged_runs)
     log.flow("event_summary", staged.count())
     log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
     log.flush()

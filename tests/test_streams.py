@@ -111,3 +111,22 @@ def test_windows_and_dedup_across_runs(spark, slices):
     distinct = spark.read.parquet(dedup_out)
     exp_pairs = raw_messages(read_messages(spark, inbox)).select("topic", "value").distinct()
     assert_same_rows(rows_of(distinct, ["topic", "value"]), rows_of(exp_pairs, ["topic", "value"]))
+
+
+def test_upsert_recovers_a_run_that_stopped_before_merging(spark, slices):
+    work = tempfile.mkdtemp(prefix="skyalerts-test-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    ws = os.path.join(work, "ws")
+    pq.write_table(slices[0], os.path.join(inbox, "part-0.parquet"))
+    refresh.upsert_event_summary(spark, read_message_stream(spark, inbox), ws)
+    # The second run lands raw and family rows, then stops before its merge.
+    pq.write_table(slices[1], os.path.join(inbox, "part-1.parquet"))
+    w = refresh.Workspace(ws)
+    log = refresh.RunLogger(spark, w.run_log, "stopped-run")
+    refresh.refresh_raw_and_silver(spark, read_message_stream(spark, inbox), w, log)
+    # The next run merges both its own rows and the stopped run's.
+    pq.write_table(slices[2], os.path.join(inbox, "part-2.parquet"))
+    got = refresh.upsert_event_summary(spark, read_message_stream(spark, inbox), ws)
+    expected = _batch_summary(spark, inbox)
+    assert_same_rows(rows_of(got, SUMMARY_COLS), rows_of(expected, SUMMARY_COLS))
