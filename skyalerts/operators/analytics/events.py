@@ -96,17 +96,17 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iterations:
 
     Each round takes the smallest label among a vertex and its neighbours and
     then jumps each label to its own label (pointer jumping), so long chains
-    collapse in few rounds.  Each round is checkpointed to the shared
-    checkpoint folder to keep the plan short; it stops when no label changes.
+    collapse in few rounds.  The edge list is checkpointed once and each
+    round's labels are checkpointed to the shared checkpoint folder, so no
+    round recomputes the input; it stops when no label changes.
     Returns ``vertex, component`` with the component's smallest vertex.
     """
     from ...session import checkpoint_root
     checkpoint_root(spark)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    labels = (both.select(F.col("src").alias("vertex")).distinct()
-              .withColumn("label", F.col("vertex")).checkpoint())
+            .distinct().checkpoint())
+    labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
     for _ in range(max_iterations):
         offers = (both.join(labels.withColumnRenamed("vertex", "src"), "src")
                   .select(F.col("dst").alias("vertex"), "label"))

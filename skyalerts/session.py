@@ -8,13 +8,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: UTC session time, adaptive execution with
-# skew-join splitting, and the RocksDB state store for the stateful streams.
+# Settings the jobs are written for: UTC session time, adaptive execution that
+# sizes shuffle partitions at run time and splits skewed join partitions, and
+# the RocksDB state store for the stateful streams.  Results do not depend on
+# them; the time zone only changes how timestamps are displayed.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
