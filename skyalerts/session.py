@@ -46,18 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is required, since a machine-local folder would not survive the loss
     of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    registered = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="skyalerts-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not registered:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
