@@ -70,3 +70,10 @@ def alert_dedup_stream_job(spark, base_dir):
     out = f"{ws.root}/distinct_messages"
     run_dedup_stream(spark, _stream(spark, base_dir), out, f"{ws.checkpoints}/dedup")
     return spark.read.parquet(out).select(*DEDUP_COLUMNS)
+
+
+def kafka_daily_refresh(spark, workspace: str, bootstrap_servers: str, token_endpoint: str):
+    """The daily job fed by the live broker instead of files (needs the Kafka connector)."""
+    from ..sources.kafka import kafka_options, read_kafka_stream
+    stream = read_kafka_stream(spark, kafka_options(spark, bootstrap_servers, token_endpoint))
+    return refresh.daily_refresh(spark, stream, workspace)
