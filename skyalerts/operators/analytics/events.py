@@ -11,6 +11,10 @@ from ..ordered import ordered_collect
 LATEST = ["kafka_timestamp", "partition", "offset"]
 
 
+CURRENT_CIRCULAR_COLUMNS = ["circular_id", "event_id", "subject", "body", "created_on", "versions",
+                            "partition", "offset"]
+
+
 def current_circulars(circulars: DataFrame) -> DataFrame:
     """The current version of each circular id: its latest record, with the number of versions."""
     return (circulars.filter(F.col("circular_id").isNotNull())

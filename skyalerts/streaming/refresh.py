@@ -6,6 +6,7 @@ Layout of a workspace folder::
     silver/<table>/        the seven family tables
     event_summary/         gold table (rewritten by ``daily_refresh``)
     event_summary_merged/  gold table kept by ``upsert_event_summary``, partitioned by bucket
+    current_circulars/     latest version per circular id, kept by the same run
     run_log/               events of every run
     _checkpoints/...       stream progress
 """
@@ -39,6 +40,7 @@ class Workspace:
         self.merged_gold = f"{self.root}/event_summary_merged"
         self.run_log = f"{self.root}/run_log"
         self.merged_runs = f"{self.root}/merged_runs"
+        self.current_circulars = f"{self.root}/current_circulars"
         self.checkpoints = f"{self.root}/_checkpoints"
 
     def table_paths(self) -> dict[str, str]:
@@ -132,6 +134,34 @@ def refresh_status(spark: SparkSession, workspace: str, run_log: DataFrame | Non
                                     else read_run_log(spark, ws.run_log))
 
 
+def merge_by_key(spark: SparkSession, table_path: str, fresh: DataFrame, touched: DataFrame,
+                 key: str, staging: str, buckets: int = GOLD_BUCKETS) -> int:
+    """Replace the rows of ``touched`` keys in a bucketed table with ``fresh`` rows.
+
+    The table is partitioned by a hash bucket of ``key``.  Only buckets holding
+    a touched key are rewritten: their untouched rows and the fresh rows are
+    staged, then swapped in with dynamic partition overwrite.  Rerunning with
+    the same input gives the same table.  Returns the rows staged.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    fresh = fresh.withColumn("bucket", bucket)
+    try:
+        stored = spark.read.parquet(table_path)
+    except Exception:  # first run
+        stored = None
+    if stored is None:
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    else:
+        hit = touched.select(bucket.alias("bucket")).distinct()
+        kept = (stored.join(hit, "bucket", "left_semi").join(touched, key, "left_anti")
+                .select(*fresh.columns))
+        kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = spark.read.schema(fresh.schema).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
+    return staged.count()
+
+
 def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: str,
                          include_heartbeat: bool = True, layout: TopicLayout = DEFAULT_LAYOUT,
                          buckets: int = GOLD_BUCKETS) -> DataFrame:
@@ -139,12 +169,12 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
 
     Touched events are the ids in family rows written by runs not merged yet
     (this one, and any earlier run that stopped before its merge).  Their
-    summary rows are recomputed from the whole family tables; the stored
-    table is partitioned by a hash bucket of the event id, and only buckets
-    holding touched events are rewritten (staged first, then swapped in by
-    dynamic partition overwrite).  Untouched events stay as they are and no
-    event is deleted.
+    summary rows are recomputed from the whole family tables and merged by
+    ``merge_by_key``; untouched events stay as they are and no event is
+    deleted.  The same run keeps the current-circulars table (one row per
+    circular id, its latest version) up to date the same way.
     """
+    from ..operators.analytics.events import current_circulars
     ws = Workspace(workspace)
     log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
     log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
@@ -164,33 +194,31 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
                .unionByName(pending(nt).select(F.col("notice_id").alias("event_id")))
                .filter(F.col("event_id").isNotNull()).distinct())
     runs = (pending(circ).select("run_id").unionByName(pending(gw).select("run_id"))
-            .unionByName(pending(nt).select("run_id")).distinct().withColumn("merged_by",
-                                                                             F.lit(log.update_id)))
-    bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+            .unionByName(pending(nt).select("run_id")).distinct()
+            .withColumn("merged_by", F.lit(log.update_id)))
     fresh = gold.event_summary(circ.join(touched, "event_id", "left_semi"),
                                gw.join(touched, "event_id", "left_semi"),
                                nt.join(touched.withColumnRenamed("event_id", "notice_id"), "notice_id",
-                                       "left_semi")).withColumn("bucket", bucket)
-    try:
-        stored = spark.read.parquet(ws.merged_gold)
-    except Exception:  # first run
-        stored = None
+                                       "left_semi"))
     staging = f"{ws.root}/_staging/{log.update_id}"
-    if stored is None:
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    else:
-        hit = touched.select(bucket.alias("bucket")).distinct()
-        kept = (stored.join(hit, "bucket", "left_semi").join(touched, "event_id", "left_anti")
-                .select(*fresh.columns))
-        kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(ws.merged_gold))
+    n = merge_by_key(spark, ws.merged_gold, fresh, touched, "event_id", f"{staging}/summary", buckets)
+    touched_ids = (pending(circ).select("circular_id").filter(F.col("circular_id").isNotNull())
+                   .distinct())
+    current = current_circulars(circ.join(touched_ids, "circular_id", "left_semi"))
+    n_current = merge_by_key(spark, ws.current_circulars, current, touched_ids, "circular_id",
+                             f"{staging}/current", buckets)
     runs.write.mode("append").parquet(ws.merged_runs)
-    log.flow("event_summary", staged.count())
+    log.flow("event_summary", n)
+    log.flow("current_circulars", n_current)
     log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
     log.flush()
-    return spark.read.parquet(ws.merged_gold).select(*gold.EVENT_SUMMARY_COLUMNS)
+    return spark.read.schema(fresh.schema).parquet(ws.merged_gold).select(*gold.EVENT_SUMMARY_COLUMNS)
+
+
+def read_current_circulars(spark: SparkSession, workspace: str) -> DataFrame:
+    """The current-circulars table kept by ``upsert_event_summary``."""
+    from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS
+    return spark.read.parquet(Workspace(workspace).current_circulars).select(*CURRENT_CIRCULAR_COLUMNS)
 
 
 def current_raw(spark: SparkSession, workspace: str) -> DataFrame:

@@ -130,3 +130,18 @@ def test_upsert_recovers_a_run_that_stopped_before_merging(spark, slices):
     got = refresh.upsert_event_summary(spark, read_message_stream(spark, inbox), ws)
     expected = _batch_summary(spark, inbox)
     assert_same_rows(rows_of(got, SUMMARY_COLS), rows_of(expected, SUMMARY_COLS))
+
+
+def test_current_circulars_kept_across_runs(spark, slices):
+    from skyalerts.operators.analytics.events import CURRENT_CIRCULAR_COLUMNS, current_circulars
+    work = tempfile.mkdtemp(prefix="skyalerts-test-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    ws = os.path.join(work, "ws")
+    for i, part in enumerate(slices):
+        pq.write_table(part, os.path.join(inbox, f"part-{i}.parquet"))
+        refresh.upsert_event_summary(spark, read_message_stream(spark, inbox), ws)
+        got = refresh.read_current_circulars(spark, ws)
+        raw = raw_messages(read_messages(spark, inbox))
+        expected = current_circulars(FAMILY_PARSERS["circulars"](raw))
+        assert_same_rows(rows_of(got, CURRENT_CIRCULAR_COLUMNS), rows_of(expected, CURRENT_CIRCULAR_COLUMNS))
