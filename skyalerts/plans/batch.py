@@ -36,18 +36,22 @@ def raw_messages_job(spark, base_dir):
 
 
 def parse_text_alerts_job(spark, base_dir):
+    """Plain-text alerts with title, notice type and notice date headers."""
     return _fam(spark, base_dir, "text_alerts")
 
 
 def parse_voevents_job(spark, base_dir):
+    """XML alerts with identifier, role, date, concept, description and document."""
     return _fam(spark, base_dir, "voevents")
 
 
 def parse_packets_compact_job(spark, base_dir):
+    """Binary packets decoded with the short five-field rule."""
     return packet_ops.parse_packets_compact(inputs.raw(spark, base_dir))
 
 
 def parse_packets_full_job(spark, base_dir):
+    """Binary packets fully decoded: type name, burst time, scaled position, flags."""
     return _fam(spark, base_dir, "packets")
 
 
@@ -57,18 +61,22 @@ def packet_type_catalog_job(spark, base_dir):
 
 
 def parse_notices_job(spark, base_dir):
+    """JSON notices with identity, mission, times, position and physics fields."""
     return _fam(spark, base_dir, "notices")
 
 
 def parse_circulars_job(spark, base_dir):
+    """Circulars with submitter parts, creation time, event class and text sizes."""
     return _fam(spark, base_dir, "circulars")
 
 
 def parse_gw_alerts_job(spark, base_dir):
+    """Gravitational-wave alerts flattened to times, significance and probabilities."""
     return _fam(spark, base_dir, "gw_alerts")
 
 
 def parse_heartbeats_job(spark, base_dir):
+    """Heartbeat payloads as text."""
     return _fam(spark, base_dir, "heartbeats")
 
 
@@ -99,124 +107,154 @@ def event_summary_job(spark, base_dir):
 
 
 def gold_preview_job(spark, base_dir):
+    """Five rows of the event summary."""
     return reports.gold_preview(event_summary_job(spark, base_dir))
 
 
 # --- reports ----------------------------------------------------------------------
 
 def topic_volume_job(spark, base_dir):
+    """Records per topic with first and last record time."""
     return reports.topic_volume(inputs.raw(spark, base_dir))
 
 
 def packet_type_counts_job(spark, base_dir):
+    """Packets per type name and code, most frequent first."""
     return reports.packet_type_counts(_fam(spark, base_dir, "packets"))
 
 
 def unknown_packet_types_job(spark, base_dir):
+    """Packets whose type code is not in the catalogue, per name."""
     return reports.unknown_packet_types(_fam(spark, base_dir, "packets"))
 
 
 def packet_parse_errors_job(spark, base_dir):
+    """Packets per parse error text."""
     return reports.packet_parse_errors(_fam(spark, base_dir, "packets"))
 
 
 def packet_preview_job(spark, base_dir):
+    """Five decoded packets."""
     return reports.packet_preview(_fam(spark, base_dir, "packets"))
 
 
 def circular_preview_job(spark, base_dir):
+    """Ten circulars with derived class, sizes and submitter."""
     return reports.circular_preview(_fam(spark, base_dir, "circulars"))
 
 
 def circular_type_stats_job(spark, base_dir):
+    """Per event class: circulars, mean words and mean characters."""
     return reports.circular_type_stats(_fam(spark, base_dir, "circulars"))
 
 
 def recent_long_circulars_job(spark, base_dir):
+    """The twenty newest circulars of more than fifty words."""
     return reports.recent_long_circulars(_fam(spark, base_dir, "circulars"))
 
 
 def circulars_for_event_job(spark, base_dir):
+    """One event's circulars, oldest first."""
     return reports.circulars_for_event(_fam(spark, base_dir, "circulars"))
 
 
 def retrieval_candidates_job(spark, base_dir):
+    """Newest long circulars of one event class as retrieval documents."""
     return reports.retrieval_candidates(_fam(spark, base_dir, "circulars"))
 
 
 def token_estimates_job(spark, base_dir):
+    """Longest circulars with tokens estimated at four characters each."""
     return reports.token_estimates(_fam(spark, base_dir, "circulars"))
 
 
 def notice_preview_job(spark, base_dir):
+    """Ten notices with mission, identifier, position and document."""
     return reports.notice_preview(_fam(spark, base_dir, "notices"))
 
 
 def notice_tense_counts_job(spark, base_dir):
+    """Notices per mission name, messenger and tense."""
     return reports.notice_tense_counts(_fam(spark, base_dir, "notices"))
 
 
 def notice_mission_counts_job(spark, base_dir):
+    """Notices per mission name and messenger."""
     return reports.notice_mission_counts(_fam(spark, base_dir, "notices"))
 
 
 def localized_notices_job(spark, base_dir):
+    """Twenty notices that carry both coordinates."""
     return reports.localized_notices(_fam(spark, base_dir, "notices"))
 
 
 def neutrino_notices_job(spark, base_dir):
+    """Ten neutrino notices with physics fields."""
     return reports.neutrino_notices(_fam(spark, base_dir, "notices"))
 
 
 def latest_real_notices_job(spark, base_dir):
+    """The most recent real notices by trigger time."""
     return reports.latest_real_notices(_fam(spark, base_dir, "notices"))
 
 
 def high_energy_neutrinos_job(spark, base_dir):
+    """Neutrino notices above an energy, highest first."""
     return reports.high_energy_neutrinos(_fam(spark, base_dir, "notices"))
 
 
 def sky_box_search_job(spark, base_dir):
+    """Notices inside a right-ascension and declination box."""
     return reports.sky_box_search(_fam(spark, base_dir, "notices"))
 
 
 def joint_detections_job(spark, base_dir):
+    """Event ids reported by every mission of a set."""
     return reports.joint_detections(_fam(spark, base_dir, "notices"))
 
 
 def gw_preview_job(spark, base_dir):
+    """Ten alerts that have a superevent id."""
     return reports.gw_preview(_fam(spark, base_dir, "gw_alerts"))
 
 
 def gw_instrument_check_job(spark, base_dir):
+    """Alerts whose instrument list kept brackets or quotes (none expected)."""
     return reports.gw_instrument_check(_fam(spark, base_dir, "gw_alerts"))
 
 
 def significant_gw_alerts_job(spark, base_dir):
+    """Significant alerts with false-alarm rate and neutron-star properties."""
     return reports.significant_gw_alerts(_fam(spark, base_dir, "gw_alerts"))
 
 
 def likely_bns_alerts_job(spark, base_dir):
+    """Alerts whose binary-neutron-star probability exceeds a threshold."""
     return reports.likely_bns_alerts(_fam(spark, base_dir, "gw_alerts"))
 
 
 def text_preview_job(spark, base_dir):
+    """Five text alerts that have a title."""
     return reports.text_preview(_fam(spark, base_dir, "text_alerts"))
 
 
 def voevent_preview_job(spark, base_dir):
+    """Five XML alerts."""
     return reports.voevent_preview(_fam(spark, base_dir, "voevents"))
 
 
 def text_type_counts_job(spark, base_dir):
+    """Text alerts per event type from the topic."""
     return reports.text_type_counts(_fam(spark, base_dir, "text_alerts"))
 
 
 def voevent_type_counts_job(spark, base_dir):
+    """XML alerts per event type from the topic."""
     return reports.voevent_type_counts(_fam(spark, base_dir, "voevents"))
 
 
 def heartbeat_span_job(spark, base_dir):
+    """Number of heartbeats with first and last time."""
     return reports.heartbeat_span(_fam(spark, base_dir, "heartbeats"))
 
 
@@ -228,6 +266,7 @@ def silver_row_counts_job(spark, base_dir):
 # --- quality and monitoring ------------------------------------------------------------
 
 def duplicate_messages_job(spark, base_dir):
+    """Payloads delivered at two or more broker positions of a topic."""
     return quality.duplicate_messages(inputs.raw(spark, base_dir))
 
 
@@ -238,10 +277,12 @@ def late_records_job(spark, base_dir):
 
 
 def heartbeat_gaps_job(spark, base_dir):
+    """Gaps longer than an hour between consecutive heartbeats."""
     return quality.heartbeat_gaps(_fam(spark, base_dir, "heartbeats"))
 
 
 def latest_run_flow_rows_job(spark, base_dir):
+    """Output rows the newest run reported, per flow and status."""
     return monitoring.latest_run_flow_rows(inputs.table(spark, base_dir, "run_log"))
 
 
