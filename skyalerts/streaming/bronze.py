@@ -50,24 +50,20 @@ def merge_new_records(spark: SparkSession, batch: DataFrame, raw_path: str) -> i
 
     Copies inside the batch collapse to one; records already landed (a
     re-delivery, or the same batch run again after a failure) are removed by
-    an anti join against the raw table, read only in the partitions the batch
-    touches and only its key columns.  Appending is therefore idempotent and
-    never drops a late record, however late it arrives.
+    an anti join against the raw table's key columns.  The raw table is first
+    narrowed by a semi join on its partition columns (family, offset block)
+    with the blocks the batch touches, which Spark turns into partition
+    pruning.  Appending is therefore idempotent and never drops a late
+    record, however late it arrives.
     """
     b = batch.dropDuplicates(RECORD_KEY).persist()
     try:
-        touched = [(r["family"], r["offset_block"])
-                   for r in b.select(*PARTITION_COLUMNS).distinct().collect()]
-        if not touched:
-            return 0
         new = b
         existing = _existing(spark, raw_path)
         if existing is not None:
-            cond = None
-            for fam, blk in touched:
-                c = (F.col("family") == fam) & (F.col("offset_block") == blk)
-                cond = c if cond is None else (cond | c)
-            keys = existing.filter(cond).select(*PARTITION_COLUMNS, *RECORD_KEY)
+            touched = b.select(*PARTITION_COLUMNS).distinct()
+            keys = (existing.select(*PARTITION_COLUMNS, *RECORD_KEY)
+                    .join(touched, PARTITION_COLUMNS, "left_semi"))
             new = b.join(keys, [*PARTITION_COLUMNS, *RECORD_KEY], "left_anti")
         new = new.persist()
         n = new.count()
