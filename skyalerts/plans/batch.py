@@ -299,3 +299,10 @@ def latest_run_job(spark, base_dir):
 def latest_run_table_rows_job(spark, base_dir):
     """Rows the newest run wrote per table (flow names cut to their last part)."""
     return monitoring.latest_run_table_rows(inputs.table(spark, base_dir, "run_log"))
+
+
+def topic_subscription_job(spark, base_dir):
+    """Broker records of the subscribed topics (heartbeat included), as delivered."""
+    from ..topics import subscribed
+    from pyspark.sql import functions as F
+    return inputs.messages(spark, base_dir).filter(subscribed(F.col("topic")))

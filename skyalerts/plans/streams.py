@@ -49,6 +49,14 @@ def status_report_job(spark, base_dir):
     return refresh.refresh_status(spark, ws, inputs.table(spark, base_dir, "run_log"))
 
 
+def layer_row_counts_job(spark, base_dir):
+    """Rows of the nine tables of a daily run, by layer, in one plan."""
+    from ..operators.monitoring import layer_row_counts
+    ws = new_workspace(spark, "layers")
+    refresh.daily_refresh(spark, _stream(spark, base_dir), ws)
+    return layer_row_counts(spark, refresh.Workspace(ws).table_paths())
+
+
 def event_summary_upsert_job(spark, base_dir):
     """Event summary kept by merging touched events, after one run."""
     return refresh.upsert_event_summary(spark, _stream(spark, base_dir), new_workspace(spark, "upsert"))
