@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from .events import current_circulars
 from .text_mining import CATEGORIES
 
+__all__ = ["CATEGORIES", "CategoryModel", "circular_category_model", "majority_labels",
+           "predict_categories", "train_category_model"]
+
 
 @dataclass
 class CategoryModel:
