@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import seconds_between
-from .ordered import day_bucket
 
 # Offsets per block when scanning a partition in order (see ``late_records``).
 OFFSET_BLOCK = 1 << 20
@@ -83,30 +82,31 @@ def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                     seconds_between(prev, F.col("timestamp")).alias("lateness_seconds")))
 
 
-def heartbeat_gaps(heartbeats: DataFrame, gap_s: float = 3600) -> DataFrame:
+def heartbeat_gaps(heartbeats: DataFrame, gap_s: float = 3600, block_s: float = 3600) -> DataFrame:
     """Gaps longer than ``gap_s`` seconds between consecutive distinct heartbeat times.
 
-    Consecutive pairs are found per UTC day; the first heartbeat of a day is
-    paired with the last one of the previous day that has any, via a small
-    per-day table, so no single task orders the whole history.
+    Consecutive pairs are found per time block of ``block_s`` seconds; the
+    first heartbeat of a block is paired with the last one of the nearest
+    earlier block that has any, via a small per-block table, so no single task
+    orders more than one block of the history.
     """
+    from ..functions.sky import time_bucket
     ts = (heartbeats.select(F.col("kafka_timestamp").alias("ts"))
           .filter(F.col("ts").isNotNull()).distinct()
-          .withColumn("_day", day_bucket(F.col("ts"))))
-    days = ts.groupBy("_day").agg(F.max("ts").alias("_last"))
-    w_days = Window.orderBy("_day")
-    prev_day = days.select("_day", F.lag("_last").over(w_days).alias("_prev_day_last"))
-    w = Window.partitionBy("_day").orderBy("ts")
+          .withColumn("_block", time_bucket(F.col("ts"), block_s)))
+    blocks = ts.groupBy("_block").agg(F.max("ts").alias("_last"))
+    w_blocks = Window.orderBy("_block")
+    prev_block = blocks.select("_block", F.lag("_last").over(w_blocks).alias("_prev_block_last"))
+    w = Window.partitionBy("_block").orderBy("ts")
     pairs = (ts.withColumn("_prev", F.lag("ts").over(w))
-             .join(prev_day, "_day", "left")
-             .select(F.coalesce("_prev", "_prev_day_last").alias("gap_start"),
+             .join(prev_block, "_block", "left")
+             .select(F.coalesce("_prev", "_prev_block_last").alias("gap_start"),
                      F.col("ts").alias("gap_end"))
              .filter(F.col("gap_start").isNotNull()))
     gap = seconds_between(F.col("gap_end"), F.col("gap_start"))
     return pairs.select("gap_start", "gap_end", gap.alias("gap_seconds")).filter(
         F.col("gap_seconds") > gap_s)
 
-
 # Reference SQL (DuckDB, over the input tables as views) used to test these checks.
 
 def reference_sql() -> dict[str, str]:

@@ -179,3 +179,19 @@ def test_latency_quantiles_within_rank_bounds(spark):
             lo = ds[max(0, min(n - 1, math.ceil((q - 0.01) * n) - 1))]
             hi = ds[max(0, min(n - 1, math.floor((q + 0.01) * n)))]
             assert lo - 1e-6 <= v <= hi + 1e-6, (m, q, v, lo, hi)
+
+
+def test_heartbeat_gaps_across_empty_blocks(spark):
+    rng = random.Random(13)
+    t = dt.datetime(2024, 3, 1)
+    times = []
+    for _ in range(300):
+        t = t + dt.timedelta(seconds=rng.choice([5, 30, 90, 400, 3000]))
+        times.append(t)
+    times += times[:10]  # equal times collapse
+    df = spark.createDataFrame([(x,) for x in times], "kafka_timestamp timestamp")
+    got = {(r.gap_start, r.gap_end): r.gap_seconds
+           for r in quality.heartbeat_gaps(df, gap_s=200, block_s=60).collect()}
+    uniq = sorted(set(times))
+    want = {(a, b): (b - a).total_seconds() for a, b in zip(uniq, uniq[1:]) if (b - a).total_seconds() > 200}
+    assert got == want and len(want) > 10
