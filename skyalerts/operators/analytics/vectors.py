@@ -1,9 +1,9 @@
 """Vector search over supplied event-document embeddings.
 
 ``narrative_retrieval`` is exact: request vectors are sent to the executors in
-bounded chunks and scored against each partition of event vectors with one
-matrix product; each partition keeps only its k best per request before the
-shuffle.  ``similar_events`` finds near-identical vectors with random-hyperplane
+bounded chunks and scored against each partition of event vectors in slices of
+matrix products; each partition keeps a running k best per request and emits
+only those before the shuffle.  ``similar_events`` finds near-identical vectors with random-hyperplane
 locality-sensitive hashing (bands of sign bits) and exact cosine on candidates.
 """
 
@@ -33,29 +33,41 @@ def _as_matrix(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 0))
 
 
+# Event vectors scored at a time against a chunk of requests: 4096 x 1024 doubles is 32 MiB.
+SCORE_SLICE = 1024
+
+
 def _top_hits(qids: np.ndarray, qmat: np.ndarray, k: int):
     qn = qmat / np.maximum(np.linalg.norm(qmat, axis=1, keepdims=True), 1e-300)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(qids) == 0:
             return
+        best_s = best_v = best_e = None
         for pdf in batches:
-            if not len(pdf):
-                continue
-            vid = pdf["vec_id"].to_numpy(dtype=np.int64)
-            eid = pdf["event_id"].to_numpy()
-            m = _as_matrix(pdf["vector"])
-            norms = np.linalg.norm(m, axis=1)
-            s = (qn @ m.T) / np.where(norms > 0, norms, np.nan)[None, :]
-            s = np.nan_to_num(s, nan=-np.inf)
-            kk = min(k, len(vid))
-            for qi in range(len(qids)):
-                row = s[qi]
-                # The batch's k best for this request, ties by smaller vec_id.
-                cand = np.lexsort((vid, -row))[:kk]
-                yield pd.DataFrame({"query_id": np.full(kk, qids[qi], dtype=np.int64),
-                                    "vec_id": vid[cand], "event_id": eid[cand],
-                                    "score": row[cand]})
+            for lo in range(0, len(pdf), SCORE_SLICE):
+                part = pdf.iloc[lo:lo + SCORE_SLICE]
+                vid = part["vec_id"].to_numpy(dtype=np.int64)
+                eid = part["event_id"].to_numpy(dtype=object)
+                m = _as_matrix(part["vector"])
+                norms = np.linalg.norm(m, axis=1)
+                s = np.nan_to_num((qn @ m.T) / np.where(norms > 0, norms, np.nan)[None, :], nan=-np.inf)
+                v = np.broadcast_to(vid, s.shape)
+                e = np.broadcast_to(eid, s.shape)
+                if best_s is not None:
+                    s = np.concatenate([best_s, s], axis=1)
+                    v = np.concatenate([best_v, v], axis=1)
+                    e = np.concatenate([best_e, e], axis=1)
+                # Running k best per request, ties by smaller vec_id.
+                idx = np.lexsort((v, -s), axis=-1)[:, :k]
+                best_s = np.take_along_axis(s, idx, 1)
+                best_v = np.take_along_axis(v, idx, 1)
+                best_e = np.take_along_axis(e, idx, 1)
+        if best_s is None:
+            return
+        kk = best_s.shape[1]
+        yield pd.DataFrame({"query_id": np.repeat(qids, kk), "vec_id": best_v.reshape(-1),
+                            "event_id": best_e.reshape(-1), "score": best_s.reshape(-1)})
     return score
 
 

@@ -195,3 +195,15 @@ def test_heartbeat_gaps_across_empty_blocks(spark):
     uniq = sorted(set(times))
     want = {(a, b): (b - a).total_seconds() for a, b in zip(uniq, uniq[1:]) if (b - a).total_seconds() > 200}
     assert got == want and len(want) > 10
+
+
+def test_retrieval_in_small_chunks_equals_one_chunk(spark):
+    from conftest import data_dir
+    from skyalerts.plans import inputs
+    q = inputs.table(spark, data_dir("sf0.01"), "query_vectors")
+    v = inputs.table(spark, data_dir("sf0.01"), "event_vectors")
+    cols = ["query_id", "rank", "vec_id", "event_id", "score"]
+    one = sorted(tuple(r[c] for c in cols) for r in vectors.narrative_retrieval(spark, q, v, k=5).collect())
+    many = sorted(tuple(r[c] for c in cols)
+                  for r in vectors.narrative_retrieval(spark, q, v, k=5, chunk=3).collect())
+    assert one == many and len(one) == 5 * q.count()
