@@ -8,6 +8,7 @@ Layout of a workspace folder::
     event_summary_merged/  gold table kept by ``upsert_event_summary``, partitioned by bucket
     current_circulars/     latest version per circular id, kept by the same run
     run_log/               events of every run
+    status_report/         the report of the latest run (rows by layer, last-run rows)
     _checkpoints/...       stream progress
 """
 
@@ -39,6 +40,7 @@ class Workspace:
         self.gold = f"{self.root}/event_summary"
         self.merged_gold = f"{self.root}/event_summary_merged"
         self.run_log = f"{self.root}/run_log"
+        self.status = f"{self.root}/status_report"
         self.merged_runs = f"{self.root}/merged_runs"
         self.current_circulars = f"{self.root}/current_circulars"
         self.checkpoints = f"{self.root}/_checkpoints"
@@ -105,7 +107,8 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
 
     In fixed order: append new records to the raw table, append their parsed
     rows to the family tables, rebuild the event summary from the whole
-    family tables, log the run, and report.  ``messages`` is a streaming
+    family tables, log the run, and write the status report of the run to
+    ``status_report/`` (see ``refresh_status``).  ``messages`` is a streaming
     DataFrame of broker records (file or Kafka source).
     """
     ws = Workspace(workspace)
@@ -123,6 +126,7 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
         raise
     finally:
         log.flush()
+    refresh_status(spark, workspace).write.mode("overwrite").parquet(ws.status)
     return spark.read.parquet(ws.gold)
 
 

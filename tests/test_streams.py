@@ -69,6 +69,8 @@ def test_daily_refresh_across_runs_equals_batch(spark, slices):
     assert read_raw(spark, refresh.Workspace(ws).raw).count() == raw_count
     assert {t: read_family(spark, refresh.Workspace(ws).silver, t).count() for t in FAMILY_PARSERS} == sizes
 
+    stored = {r["table_name"]: r["total_rows"] for r in spark.read.parquet(os.path.join(ws, "status_report")).collect()}
+    assert stored["raw_messages"] == raw_count and len(stored) == 9
     status = {r["table_name"]: r for r in refresh.refresh_status(spark, ws).collect()}
     assert status["raw_messages"]["total_rows"] == raw_count
     assert status["raw_messages"]["last_run_rows"] is None  # the last run wrote nothing
