@@ -67,9 +67,9 @@ def topic_volume_windows_job(spark, base_dir):
     ws = refresh.Workspace(new_workspace(spark, "windows"))
     run_bronze_ingest(spark, _stream(spark, base_dir), ws.raw, f"{ws.checkpoints}/raw_messages")
     out = f"{ws.root}/topic_volume_windows"
-    windows.run_volume_windows(spark, read_raw_stream(spark, ws.raw), out, f"{ws.checkpoints}/windows")
-    return windows.read_volume_windows(spark, out).select("family", "window_start", "window_end",
-                                                          "records")
+    ck = f"{ws.checkpoints}/windows"
+    windows.run_volume_windows(spark, read_raw_stream(spark, ws.raw), out, ck)
+    return windows.read_volume_windows(spark, out, ck)
 
 
 def alert_dedup_stream_job(spark, base_dir):

@@ -9,6 +9,8 @@ from .common import run_available
 
 LATE_DELAY = "4 days"
 
+WINDOW_SCHEMA = "family string, window_start timestamp, window_end timestamp, records bigint"
+
 
 def volume_windows(raw_stream: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
     """Records per family and UTC hour of record time, with a ``delay`` watermark."""
@@ -19,27 +21,35 @@ def volume_windows(raw_stream: DataFrame, delay: str = LATE_DELAY) -> DataFrame:
 
 def run_volume_windows(spark: SparkSession, raw_stream: DataFrame, out_path: str, checkpoint: str,
                        delay: str = LATE_DELAY):
-    """Write window counts as they change; a window's latest count is its total.
+    """Append each window to ``out_path`` once it closes (the watermark passed its end).
 
-    Each micro-batch appends the windows it updated, tagged with the batch id;
-    state of windows older than the watermark is dropped.  A re-run batch
-    writes the same counts under the same id, so readers stay exact after a
-    restart.
+    Records up to ``delay`` older than the newest one seen still count; the
+    window state and the source progress live in ``checkpoint``, so a
+    restart neither loses nor repeats a window.
     """
-    def write(batch: DataFrame, batch_id: int):
-        (batch.select("family", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "records",
-                      F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(out_path))
-
-    writer = (volume_windows(raw_stream, delay).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
-    return run_available(writer)
-
-
-def read_volume_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final counts: per (family, window), the count written by the latest batch."""
-    return (spark.read.parquet(out_path)
-            .groupBy("family", "window_start")
-            .agg(F.max("window_end").alias("window_end"),
-                 F.max_by("records", "batch_id").alias("records")))
+    rows = volume_windows(raw_stream, delay).select(
+        "family", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return run_available(writer, out_path)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still open after the last run, read from the stream's checkpointed state."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except Exception:  # no committed batch yet
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    return state.select(F.col("key.family").alias("family"),
+                        F.col("key.window.start").alias("window_start"),
+                        F.col("key.window.end").alias("window_end"),
+                        F.col("value.count").alias("records"))
+
+
+def read_volume_windows(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """Every window so far: the closed ones appended to ``out_path`` and the open ones in state."""
+    try:
+        closed = spark.read.schema(WINDOW_SCHEMA).parquet(out_path)
+    except Exception:  # nothing closed yet
+        closed = spark.createDataFrame([], WINDOW_SCHEMA)
+    return closed.unionByName(open_windows(spark, checkpoint))

@@ -106,7 +106,7 @@ def test_windows_and_dedup_across_runs(spark, slices):
                 .agg(F.count(F.lit(1)).alias("records"))
                 .select("family", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "records"))
-    got = windows.read_volume_windows(spark, out)
+    got = windows.read_volume_windows(spark, out, os.path.join(work, "ck-w"))
     cols = ["family", "window_start", "window_end", "records"]
     assert_same_rows(rows_of(got, cols), rows_of(expected, cols))
 
