@@ -57,6 +57,11 @@ def layer_row_counts_job(spark, base_dir):
     return layer_row_counts(spark, refresh.Workspace(ws).table_paths())
 
 
+def current_circulars_job(spark, base_dir):
+    """Latest version of every circular id, kept by merging touched ids into a keyed table."""
+    return refresh.upsert_current_circulars(spark, _stream(spark, base_dir), new_workspace(spark, "current"))
+
+
 def event_summary_upsert_job(spark, base_dir):
     """Event summary kept by merging touched events, after one run."""
     return refresh.upsert_event_summary(spark, _stream(spark, base_dir), new_workspace(spark, "upsert"))

@@ -186,10 +186,7 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
     circ = read_family(spark, ws.silver, "circulars")
     gw = read_family(spark, ws.silver, "gw_alerts")
     nt = read_family(spark, ws.silver, "notices")
-    try:
-        merged = spark.read.parquet(ws.merged_runs)
-    except Exception:  # no merge yet
-        merged = spark.createDataFrame([], "run_id string")
+    merged = _merged_runs(spark, ws.merged_runs)
 
     def pending(df):
         return df.join(merged, "run_id", "left_anti")
@@ -219,6 +216,41 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
     return spark.read.schema(fresh.schema).parquet(ws.merged_gold).select(*gold.EVENT_SUMMARY_COLUMNS)
 
 
+def _merged_runs(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).select("run_id")
+    except Exception:  # no merge yet
+        return spark.createDataFrame([], "run_id string")
+
+
+def upsert_current_circulars(spark: SparkSession, messages: DataFrame, workspace: str,
+                             include_heartbeat: bool = True, layout: TopicLayout = DEFAULT_LAYOUT,
+                             buckets: int = GOLD_BUCKETS) -> DataFrame:
+    """One run that merges the circular ids touched by new records into the current-circulars table.
+
+    Each touched id's current version (latest record) and version count are
+    recomputed from the whole circulars table and merged by ``merge_by_key``;
+    ids from runs that stopped before their merge are picked up too.
+    """
+    from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS, current_circulars
+    ws = Workspace(workspace)
+    log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
+    log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
+    refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
+    circ = read_family(spark, ws.silver, "circulars")
+    done = f"{ws.root}/merged_runs_current_circulars"
+    pending = circ.join(_merged_runs(spark, done), "run_id", "left_anti")
+    touched = pending.select("circular_id").filter(F.col("circular_id").isNotNull()).distinct()
+    fresh = current_circulars(circ.join(touched, "circular_id", "left_semi"))
+    n = merge_by_key(spark, ws.current_circulars, fresh, touched, "circular_id",
+                     f"{ws.root}/_staging/{log.update_id}/current", buckets)
+    pending.select("run_id").distinct().write.mode("append").parquet(done)
+    log.flow("current_circulars", n)
+    log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
+    log.flush()
+    return spark.read.schema(fresh.schema).parquet(ws.current_circulars).select(*CURRENT_CIRCULAR_COLUMNS)
+
+
 def read_current_circulars(spark: SparkSession, workspace: str) -> DataFrame:
     """The current-circulars table kept by ``upsert_event_summary``."""
     from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS

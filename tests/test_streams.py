@@ -147,3 +147,16 @@ def test_current_circulars_kept_across_runs(spark, slices):
         raw = raw_messages(read_messages(spark, inbox))
         expected = current_circulars(FAMILY_PARSERS["circulars"](raw))
         assert_same_rows(rows_of(got, CURRENT_CIRCULAR_COLUMNS), rows_of(expected, CURRENT_CIRCULAR_COLUMNS))
+
+
+def test_standalone_current_circulars_upsert(spark, slices):
+    from skyalerts.operators.analytics.events import CURRENT_CIRCULAR_COLUMNS, current_circulars
+    work = tempfile.mkdtemp(prefix="skyalerts-test-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    ws = os.path.join(work, "ws")
+    for i, part in enumerate(slices):
+        pq.write_table(part, os.path.join(inbox, f"part-{i}.parquet"))
+        got = refresh.upsert_current_circulars(spark, read_message_stream(spark, inbox), ws)
+        expected = current_circulars(FAMILY_PARSERS["circulars"](raw_messages(read_messages(spark, inbox))))
+        assert_same_rows(rows_of(got, CURRENT_CIRCULAR_COLUMNS), rows_of(expected, CURRENT_CIRCULAR_COLUMNS))
