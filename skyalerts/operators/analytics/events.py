@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ...functions.graph import connected_components
 from ...functions.text import seconds_between, strip, utc_date
 from ..ordered import ordered_collect
 
@@ -95,38 +96,6 @@ def alias_links(notices: DataFrame) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of an undirected graph by min-label propagation.
-
-    Each round takes the smallest label among a vertex and its neighbours and
-    then jumps each label to its own label (pointer jumping), so long chains
-    collapse in few rounds.  The edge list is checkpointed once and each
-    round's labels are checkpointed to the shared checkpoint folder, so no
-    round recomputes the input; it stops when no label changes.
-    Returns ``vertex, component`` with the component's smallest vertex.
-    """
-    from ...session import checkpoint_root
-    checkpoint_root(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint())
-    labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    for _ in range(max_iterations):
-        offers = (both.join(labels.withColumnRenamed("vertex", "src"), "src")
-                  .select(F.col("dst").alias("vertex"), "label"))
-        step = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        hop = step.join(step.select(F.col("vertex").alias("label"), F.col("label").alias("_hop")),
-                        "label", "left")
-        new = hop.select("vertex", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
-                         .alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "vertex")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-
-
 def event_alias_components(spark: SparkSession, notices: DataFrame) -> DataFrame:
     """Event names listed together in notices, grouped into connected components of aliases."""
     comps = connected_components(spark, alias_links(notices))
