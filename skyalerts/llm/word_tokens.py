@@ -54,7 +54,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
-        if stem and len(stem) < len(word) and stem[-1].isalpha() and stem[-1] < "ɐ":
+        if stem and len(stem) < len(word) and stem[-1].lower().isalpha() and stem[-1] < "ɐ":
             # A letter and the stops after it are always separate pieces.
             return self[stem] + self[word[len(stem):]]
         ids = np.array(self._encode(word), dtype="<u4").tobytes()
