@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256
 #: Pieces that a worker remembers, and the longest of them in characters.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 600_000
 CACHE_CHARS = 48
 
 
@@ -74,29 +75,28 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size = len(piece)
     end = list(range(1, size + 1))  # where the token that starts here ends; 0 once it is merged away
     before = list(range(-1, size))  # where the token before starts
-    pair_rank: list[int | None] = [None] * size
-    queue = RankQueue()
-
-    def offer(start: int) -> None:
-        middle = end[start]
-        rank = ranks.get(piece[start:end[middle]]) if middle < size else None
-        pair_rank[start] = rank
+    rank_of, queue = ranks.get, RankQueue()
+    pair_rank = [rank_of(piece[start:start + 2]) for start in range(size - 1)] + [None]
+    for start, rank in enumerate(pair_rank):
         if rank is not None:
             queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start)
     while entry := queue.pop():
         rank, start = entry
-        if not end[start] or pair_rank[start] != rank:
-            continue
         middle = end[start]
+        if not middle or pair_rank[start] != rank:
+            continue
         end[start], end[middle] = end[middle], 0
-        if end[start] < size:
-            before[end[start]] = start
-        offer(start)
-        if before[start] >= 0:
-            offer(before[start])
+        after, left = end[start], before[start]
+        pair_rank[start] = None
+        if after < size:
+            before[after] = start
+            rank = pair_rank[start] = rank_of(piece[start:end[after]])
+            if rank is not None:
+                queue.push(rank, start)
+        if left >= 0:
+            rank = pair_rank[left] = rank_of(piece[left:after])
+            if rank is not None:
+                queue.push(rank, left)
     return [ranks[piece[start:stop]] for start, stop in enumerate(end) if stop]
 
 
@@ -108,6 +108,7 @@ class ByteBpe(dict):
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._bytes = {rank: token for token, rank in self.ranks.items()}
+        self._digits = {rank: str(rank) for rank in self._bytes}
         self._pieces = regex.compile(pattern).findall
 
     def __missing__(self, piece: str) -> list[int]:
@@ -122,6 +123,10 @@ class ByteBpe(dict):
     def decode(self, ids) -> bytes:
         return b"".join(map(self._bytes.__getitem__, ids))
 
+    def listed(self, ids) -> str:
+        """The ids as decimal numbers joined by commas."""
+        return ",".join(map(self._digits.__getitem__, ids))
+
 
 @lru_cache(maxsize=1)
 def _shared(rank_file: bytes, pattern: str) -> ByteBpe:
@@ -155,3 +160,24 @@ def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colum
             yield pd.Series([b"" if r is None else codec.decode(r.tolist()) for r in rows], dtype="object")
 
     return F.pandas_udf(of_batches, "binary")(ids)
+
+
+def round_trip_digests(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Digests of each text's ids and of the bytes they decode to, as a check of stored tokens.
+
+    A struct of ``n_tokens``, ``ids_sha256`` (of the ids as decimals joined by
+    commas) and ``decoded_sha256``.  Encodes and decodes in one pass, so the
+    ids never leave the worker.
+    """
+
+    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _shared(rank_file, pattern)
+        for texts in batches:
+            rows = []
+            for t in texts:
+                ids = codec.encode(t)
+                rows.append((len(ids), sha256(codec.listed(ids).encode()).hexdigest(),
+                             sha256(codec.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return F.pandas_udf(of_batches, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)

@@ -41,12 +41,8 @@ def exact_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = _table(spark, base_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = byte_bpe.round_trip_digests(F.col("text"), ranks)
+    return _table(spark, base_dir, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
 
 
 def simhash_near_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
