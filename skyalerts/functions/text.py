@@ -36,9 +36,9 @@ def count_words(s: Column) -> Column:
     return F.regexp_count(s, F.lit(rf"(?U)[^\s\x{{1C}}-\x{{1F}}]+"))
 
 
-def clean_json_id(s: Column) -> Column:
-    """Strip leading ``[``/``"`` and trailing ``]``/``"`` from the JSON text of an id."""
-    return F.regexp_replace(F.regexp_replace(s, r'^[\["]+', ""), r'[\]"]+$', "")
+def bare_id(id_json: Column) -> Column:
+    """An id without the quotes and list brackets that stand around it in JSON."""
+    return F.rtrim(F.ltrim(id_json, F.lit('["')), F.lit(']"'))
 
 
 def topic_part(topic: Column, n: int) -> Column:
@@ -76,7 +76,7 @@ _ZONE = r"(Z|[+-]\d{2}:?\d{2})\s*$"
 
 def iso_to_timestamp(s: Column) -> Column:
     """ISO-8601 text to a timestamp; text without a zone is read as UTC; other text gives NULL."""
-    trimmed = F.trim(s)
+    trimmed = F.regexp_replace(F.trim(s), r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00:00")
     with_zone = F.when(trimmed.rlike(_ZONE), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(s.rlike(_ISO), F.try_to_timestamp(with_zone))
 

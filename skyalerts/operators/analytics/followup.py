@@ -22,7 +22,7 @@ TEAM = r"on behalf of (?:the )?([^:\n]+):"
 
 
 def _band(text) -> F.Column:
-    t = F.lower(text)
+    t = F.regexp_replace(F.lower(text), "gamma[- ]ray bursts?", "")  # names the event, not the band
     expr = None
     for band, words in BANDS:
         cond = None
@@ -37,7 +37,7 @@ def _status(text) -> F.Column:
     t = F.lower(text)
     return (F.when((F.instr(t, "upper limit") > 0) | (F.instr(t, "no source is detected") > 0)
                    | (F.instr(t, "limiting magnitude") > 0), F.lit("upper_limit"))
-            .when((F.instr(t, "not detected") > 0) | (F.instr(t, "no counterpart") > 0),
+            .when(t.rlike(r"not detected|no counterpart|\bno[nt]?[- ](?:\w+ )?detections?\b"),
                   F.lit("not_detected"))
             .when((F.instr(t, "detected") > 0) | (F.instr(t, "detection") > 0), F.lit("detected"))
             .otherwise(F.lit("unknown")))
@@ -96,14 +96,15 @@ def instrument_performance(notices: DataFrame, circulars: DataFrame, period: str
     is the UTC calendar date the period starts on.
 
     A trigger is a distinct notice id; it is confirmed when some circular names
-    it.  The response time is the delay from trigger to notice delivery (median,
+    it and none retracts it.  The response time is the delay from trigger to notice delivery (median,
     approximate).
     """
     n = notices.filter(F.col("notice_id").isNotNull() & (F.col("notice_id") != "")
                        & F.col("trigger_time").isNotNull())
     confirmed_ids = (circulars.filter(F.col("event_id").isNotNull())
-                     .select(F.col("event_id").alias("notice_id")).distinct()
-                     .withColumn("_confirmed", F.lit(1)))
+                     .groupBy(F.col("event_id").alias("notice_id"))
+                     .agg(F.max(F.coalesce(F.lower("subject").contains("retract"), F.lit(False))).alias("retracted"))
+                     .select("notice_id", (~F.col("retracted")).cast("int").alias("_confirmed")))
     delay = seconds_between(F.col("kafka_timestamp"), F.col("trigger_time"))
     day = utc_date(F.col("trigger_time"))
     start = day if period == "day" else F.trunc(day, period)

@@ -149,8 +149,8 @@ def similar_events(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     b = v.select(F.col("vec_id").alias("vec_id_b"), F.col("event_id").alias("event_id_b"),
                  F.col("vector").alias("_vb"))
     scored = cand.join(a, "vec_id_a").join(b, "vec_id_b").filter(F.col("event_id_a") != F.col("event_id_b"))
-    sim = _dot(F.col("_va"), F.col("_vb")) / (F.sqrt(_dot(F.col("_va"), F.col("_va")))
-                                              * F.sqrt(_dot(F.col("_vb"), F.col("_vb"))))
+    lengths = F.sqrt(_dot(F.col("_va"), F.col("_va"))) * F.sqrt(_dot(F.col("_vb"), F.col("_vb")))
+    sim = F.try_divide(_dot(F.col("_va"), F.col("_vb")), lengths)  # NULL for a zero vector
     return (scored.withColumn("similarity", sim).filter(F.col("similarity") >= threshold)
             .select("vec_id_a", "vec_id_b", "event_id_a", "event_id_b", "similarity"))
 

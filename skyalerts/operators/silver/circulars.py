@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ...functions.text import count_words, decode_utf8, labelled, strip
 from ...topics import DEFAULT_LAYOUT, TopicLayout
-from .common import LINEAGE, is_json_object, of_family, silver_ts
+from .common import LINEAGE, is_json_object, millis_to_timestamp, of_family, silver_ts
 
 CIRCULAR_SCHEMA = ("circularId STRING, eventId STRING, subject STRING, body STRING, "
-                   "submitter STRING, submittedHow STRING, createdOn STRING, format STRING")
+                   "submitter STRING, submittedHow STRING, createdOn STRING")
 
 
 def event_class(event_id: Column) -> Column:
@@ -40,7 +40,7 @@ def circular_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
     has_lt = F.instr(submitter, "<") > 0
     name = strip(F.substring_index(submitter, "<", 1))
     email = F.when(has_lt, strip(F.regexp_extract(submitter, r"(?s)<([^>]*)", 1)))
-    created = F.timestamp_millis(p["createdOn"].try_cast("long"))
+    created = millis_to_timestamp(p["createdOn"])
     body = p["body"]
     return rows.select(
         "message_key", "circular_json",

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.text import (clean_json_id, decode_utf8, iso_to_timestamp, labelled_document,
-                               topic_part)
+from ...functions.text import bare_id, decode_utf8, iso_to_timestamp, labelled_document, topic_part
 from ...topics import DEFAULT_LAYOUT, TopicLayout
 from .common import LINEAGE, is_json_object, of_family, silver_ts, to_double, to_int
 
@@ -31,14 +30,14 @@ def notice_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Data
     p = F.col("_p")
     v = F.coalesce(p["id"], p["event_name"])
     ids = (F.when(v.isNull(), F.lit(None).cast("array<string>"))
-           .when(v.startswith("["), F.from_json(v, "array<string>"))
+           .when(F.json_array_length(v).isNotNull(), F.from_json(v, "array<string>"))
            .otherwise(F.array(v)))
     mission_name = p["mission"]
     ra, dec = to_double(p["ra"]), to_double(p["dec"])
     return rows.select(
         "message_key", "notice_json",
         topic_part(F.col("topic"), 3).alias("mission"),
-        clean_json_id(v).alias("notice_id"),
+        bare_id(v).alias("notice_id"),
         ids.alias("notice_ids"),
         mission_name.alias("mission_name"),
         *[p[f].alias(f) for f in _STRING_FIELDS if f != "mission"],

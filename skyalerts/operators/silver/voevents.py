@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ...functions.text import decode_utf8, iso_to_timestamp, labelled_document, topic_part
@@ -21,8 +21,27 @@ VOEVENT_SCHEMA = (
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreNamespace": "true"}
 
-# Local name of the root element, after an optional declaration and comments.
-_ROOT = r"^\s*(?:<\?.*?\?>\s*)?(?:<!--.*?-->\s*)*<(?:[\w.\-]+:)?([\w.\-]+)"
+# The root element's start, after a declaration, a document type and comments:
+# group 1 is its name with the prefix, group 2 without.
+_ASIDE = r"(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
+_DOCTYPE = r"(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>\s*)?"
+_ROOT = rf"(?s)^\s*{_ASIDE}{_DOCTYPE}{_ASIDE}<((?:[\w.\-]+:)?([\w.\-]+))"
+# The tag that closes the document, and a document that is one empty element.
+_END = rf"(?s)</([\w.\-:]+)\s*>\s*{_ASIDE}$"
+_EMPTY_ROOT = rf"{_ROOT}[^<]*/>\s*{_ASIDE}$"
+
+
+def ends_with_root(xml: Column) -> Column:
+    """True when nothing but comments follows the root element, and no second ``VOEvent``."""
+    name = F.regexp_extract(xml, _ROOT, 1)
+    closed = (name != "") & (F.regexp_extract(xml, _END, 1) == name)
+    second = F.regexp_count(xml, F.lit(r"<(?:[\w.\-]+:)?VOEvent[\s/>]")) > 1
+    return (closed | xml.rlike(_EMPTY_ROOT)) & ~second
+
+
+def _first(lists: Column) -> Column:
+    """The first text of repeated elements, some of which may lack it."""
+    return F.try_element_at(F.flatten(F.filter(lists, lambda x: x.isNotNull())), F.lit(1))
 
 
 def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
@@ -32,14 +51,14 @@ def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
             .withColumn("voevent_xml", decode_utf8(F.col("value")))
             .withColumn("_p", F.from_xml(F.col("voevent_xml"), VOEVENT_SCHEMA, XML_OPTIONS)))
     p = F.col("_p")
-    ok = F.col("voevent_xml").isNotNull() & p.isNotNull() & p["_corrupt_record"].isNull()
-    root = F.regexp_extract(F.col("voevent_xml"), "(?s)" + _ROOT, 1)
+    ok = F.col("voevent_xml").isNotNull() & p.isNotNull() & p["_corrupt_record"].isNull() & ends_with_root(F.col("voevent_xml"))
+    root = F.regexp_extract(F.col("voevent_xml"), _ROOT, 2)
     is_voevent = root == F.lit("VOEvent")
     ivorn = F.when(ok, F.when(is_voevent, F.coalesce(p["_ivorn"], F.lit(""))).otherwise(F.lit("")))
     role = F.when(ok, F.when(is_voevent, F.coalesce(p["_role"], F.lit(""))).otherwise(F.lit("")))
-    date_text = F.when(ok, F.try_element_at(F.flatten(p["Who"]["Date"]), F.lit(1)))
-    concept = F.when(ok, F.try_element_at(F.flatten(p["Why"]["Inference"]["Concept"]), F.lit(1)))
-    description = F.when(ok, F.try_element_at(F.flatten(p["How"]["Description"]), F.lit(1)))
+    date_text = F.when(ok, _first(p["Who"]["Date"]))
+    concept = F.when(ok, _first(p["Why"]["Inference"]["Concept"]))
+    description = F.when(ok, _first(p["How"]["Description"]))
     return rows.select(
         "message_key", "voevent_xml",
         topic_part(F.col("topic"), 4).alias("event_type"),

@@ -85,8 +85,9 @@ def alert_dedup_stream_job(spark, base_dir):
     return spark.read.parquet(out).select(*DEDUP_COLUMNS)
 
 
-def kafka_daily_refresh(spark, workspace: str, bootstrap_servers: str, token_endpoint: str):
+def kafka_daily_refresh(spark, workspace: str, bootstrap_servers: str, token_endpoint: str,
+                        client_id: str, client_secret: str):
     """The daily job fed by the live broker instead of files (needs the Kafka connector)."""
     from ..sources.kafka import kafka_options, read_kafka_stream
-    stream = read_kafka_stream(spark, kafka_options(spark, bootstrap_servers, token_endpoint))
+    stream = read_kafka_stream(spark, kafka_options(bootstrap_servers, token_endpoint, client_id, client_secret))
     return refresh.daily_refresh(spark, stream, workspace)

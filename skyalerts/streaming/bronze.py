@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ..operators.routing import RAW_COLUMNS, RECORD_KEY, raw_envelope
 from ..topics import DEFAULT_LAYOUT, TopicLayout, family_of, subscribed
 from .common import run_available
+from .storage import path_exists
 
 # Offsets per raw-table block: the raw table is partitioned by family and by
 # offset block, so checking a batch for records already landed reads only the
@@ -39,10 +40,19 @@ def bronze_stream(messages: DataFrame, include_heartbeat: bool = True,
 
 
 def _existing(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
-    except Exception:  # nothing landed yet
-        return None
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path) if path_exists(spark, raw_path) else None
+
+
+def landed_keys(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Positions already landed in the partitions (family, offset block) that the batch touches.
+
+    A batch touches a few partitions, each up to a million offsets wide.  Their
+    values become filters of the scan, so older history is never read.
+    """
+    touched = batch.select(*PARTITION_COLUMNS).distinct().collect()
+    for column in PARTITION_COLUMNS:
+        existing = existing.filter(F.col(column).isin(sorted({row[column] for row in touched})))
+    return existing.select(*PARTITION_COLUMNS, *RECORD_KEY)
 
 
 def merge_new_records(spark: SparkSession, batch: DataFrame, raw_path: str) -> int:
@@ -50,10 +60,8 @@ def merge_new_records(spark: SparkSession, batch: DataFrame, raw_path: str) -> i
 
     Copies inside the batch collapse to one; records already landed (a
     re-delivery, or the same batch run again after a failure) are removed by
-    an anti join against the raw table's key columns.  The raw table is first
-    narrowed by a semi join on its partition columns (family, offset block)
-    with the blocks the batch touches, which Spark turns into partition
-    pruning.  Appending is therefore idempotent and never drops a late
+    an anti join against the key columns of the raw-table partitions that the
+    batch touches (see ``landed_keys``).  Appending is therefore idempotent and never drops a late
     record, however late it arrives.
     """
     b = batch.dropDuplicates(RECORD_KEY).persist()
@@ -61,15 +69,10 @@ def merge_new_records(spark: SparkSession, batch: DataFrame, raw_path: str) -> i
         new = b
         existing = _existing(spark, raw_path)
         if existing is not None:
-            touched = b.select(*PARTITION_COLUMNS).distinct()
-            keys = (existing.select(*PARTITION_COLUMNS, *RECORD_KEY)
-                    .join(touched, PARTITION_COLUMNS, "left_semi"))
-            new = b.join(keys, [*PARTITION_COLUMNS, *RECORD_KEY], "left_anti")
-        new = new.persist()
+            new = b.join(landed_keys(existing, b), [*PARTITION_COLUMNS, *RECORD_KEY], "left_anti")
         n = new.count()
         if n:
             new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(raw_path)
-        new.unpersist()
         return n
     finally:
         b.unpersist()

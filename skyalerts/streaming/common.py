@@ -2,27 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def observed_rows(query: StreamingQuery, name: str) -> int:
-    """Sum of the observed ``rows`` metric ``name`` over the progress reports of a run."""
-    total = 0
-    for p in query.recentProgress or []:
-        m = (p.observedMetrics or {}).get(name)
-        if m is not None:
-            total += int(m["rows"] or 0)
-    return total
-
-
 def run_available(writer, path: str | None = None) -> StreamingQuery:
     """Start a stream writer that consumes all available input, and wait for it."""
     q = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def add_observer(df: DataFrame, name: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))

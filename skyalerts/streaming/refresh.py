@@ -25,6 +25,7 @@ from ..operators import gold, monitoring
 from ..topics import DEFAULT_LAYOUT, SILVER_TABLES, TopicLayout
 from .bronze import read_raw, run_bronze_ingest
 from .silver import read_family, run_silver_refresh
+from .storage import path_exists, read_table
 
 PIPELINE_ID = "skyalerts-refresh"
 GOLD_BUCKETS = 64
@@ -74,10 +75,7 @@ class RunLogger:
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(monitoring.RUN_LOG_SCHEMA).parquet(path)
-    except Exception:  # no run yet
-        return spark.createDataFrame([], monitoring.RUN_LOG_SCHEMA)
+    return read_table(spark, path, monitoring.RUN_LOG_SCHEMA)
 
 
 def summary_from_silver(spark: SparkSession, ws: Workspace) -> DataFrame:
@@ -121,7 +119,7 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
         log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
     except Exception as exc:
         log.event("update_progress", details={"update_progress": {"state": "FAILED",
-                                                                   "error": str(exc)[:500]}},
+                                                                   "error": str(exc)}},
                   level="ERROR")
         raise
     finally:
@@ -149,13 +147,10 @@ def merge_by_key(spark: SparkSession, table_path: str, fresh: DataFrame, touched
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     fresh = fresh.withColumn("bucket", bucket)
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:  # first run
-        stored = None
-    if stored is None:
+    if not path_exists(spark, table_path):
         fresh.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     else:
+        stored = spark.read.schema(fresh.schema).parquet(table_path)
         hit = touched.select(bucket.alias("bucket")).distinct()
         kept = (stored.join(hit, "bucket", "left_semi").join(touched, key, "left_anti")
                 .select(*fresh.columns))
@@ -217,10 +212,7 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
 
 
 def _merged_runs(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select("run_id")
-    except Exception:  # no merge yet
-        return spark.createDataFrame([], "run_id string")
+    return read_table(spark, path, "run_id string")
 
 
 def upsert_current_circulars(spark: SparkSession, messages: DataFrame, workspace: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.silver import FAMILY_PARSERS
 from ..topics import DEFAULT_LAYOUT, FAMILY_TABLES, TopicLayout
 from .bronze import read_raw_stream
-from .common import add_observer, observed_rows
+from .storage import read_table
 
 TABLE_FAMILY = {t: f for f, t in FAMILY_TABLES.items()}
 
@@ -24,13 +24,17 @@ def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, che
     queries = {}
     for table, parser in FAMILY_PARSERS.items():
         src = read_raw_stream(spark, raw_path, TABLE_FAMILY[table])
-        out = add_observer(parser(src, layout).withColumn("run_id", F.lit(run_id)), table)
+        out = parser(src, layout).withColumn("run_id", F.lit(run_id))
         queries[table] = (out.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", f"{checkpoint_root}/{table}")
                           .trigger(availableNow=True).start(f"{silver_root}/{table}"))
-    for q in queries.values():
-        q.awaitTermination()
-    return {t: observed_rows(q, t) for t, q in queries.items()}
+    try:
+        for q in queries.values():
+            q.awaitTermination()
+    finally:
+        for q in queries.values():
+            q.stop()  # the others, when one has failed
+    return {t: read_family(spark, silver_root, t).filter(F.col("run_id") == run_id).count() for t in queries}
 
 
 def family_schema(spark: SparkSession, table: str, layout: TopicLayout = DEFAULT_LAYOUT):
@@ -42,11 +46,7 @@ def family_schema(spark: SparkSession, table: str, layout: TopicLayout = DEFAULT
 
 def read_family(spark: SparkSession, silver_root: str, table: str) -> DataFrame:
     """A stored family table; empty (with its schema) before the first rows arrive."""
-    schema = family_schema(spark, table)
-    try:
-        return spark.read.schema(schema).parquet(f"{silver_root}/{table}")
-    except Exception:  # folder not created yet
-        return spark.createDataFrame([], schema)
+    return read_table(spark, f"{silver_root}/{table}", family_schema(spark, table))
 
 
 def family_table_sizes(spark: SparkSession, silver_root: str) -> DataFrame:

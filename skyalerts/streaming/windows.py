@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import run_available
+from .storage import path_exists, read_table
 
 LATE_DELAY = "4 days"
 
@@ -36,10 +37,9 @@ def run_volume_windows(spark: SparkSession, raw_stream: DataFrame, out_path: str
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Windows still open after the last run, read from the stream's checkpointed state."""
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except Exception:  # no committed batch yet
+    if not path_exists(spark, f"{checkpoint}/commits/[0-9]*"):  # no committed batch yet
         return spark.createDataFrame([], WINDOW_SCHEMA)
+    state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.family").alias("family"),
                         F.col("key.window.start").alias("window_start"),
                         F.col("key.window.end").alias("window_end"),
@@ -48,8 +48,4 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def read_volume_windows(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
     """Every window so far: the closed ones appended to ``out_path`` and the open ones in state."""
-    try:
-        closed = spark.read.schema(WINDOW_SCHEMA).parquet(out_path)
-    except Exception:  # nothing closed yet
-        closed = spark.createDataFrame([], WINDOW_SCHEMA)
-    return closed.unionByName(open_windows(spark, checkpoint))
+    return read_table(spark, out_path, WINDOW_SCHEMA).unionByName(open_windows(spark, checkpoint))
