@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..topics import DEFAULT_LAYOUT, FAMILY_TABLES, TopicLayout, family_of
 from .gold import EVENT_SUMMARY_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -225,14 +226,19 @@ def gold_preview(summary: DataFrame, n: int = 5) -> DataFrame:
     return summary.orderBy("event_id").limit(n).select(*EVENT_SUMMARY_COLUMNS)
 
 
-def silver_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of each family table in one plan, largest first (an empty table shows 0)."""
-    parts = [df.agg(F.count(F.lit(1)).alias("records")).select(
-        F.lit(name).alias("table_name"), "records") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy(F.col("records").desc(), "table_name")
+def silver_row_counts(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows of each family table, largest first (an empty table shows 0).
+
+    Parsers keep every record, so one scan of the raw table's topics counts all
+    seven tables and no payload is read.
+    """
+    table_of = F.create_map(*[F.lit(x) for pair in FAMILY_TABLES.items() for x in pair])
+    counted = (raw.groupBy(table_of[family_of(F.col("topic"), layout)].alias("table_name"))
+               .agg(F.count(F.lit(1)).alias("found")))
+    names = raw.sparkSession.createDataFrame([(t,) for t in FAMILY_TABLES.values()], "table_name string")
+    return (names.join(counted, "table_name", "left")
+            .select("table_name", F.coalesce("found", F.lit(0)).alias("records"))
+            .orderBy(F.col("records").desc(), "table_name"))
 
 
 # Reference SQL (DuckDB, over the input tables as views) used to test these reports.

@@ -15,7 +15,7 @@ from ..operators.silver.circulars import circular_columns
 from ..operators.silver.gw_alerts import gw_columns
 from ..operators.silver.notices import notice_columns
 from ..operators.silver.voevents import voevent_columns
-from ..topics import FAMILY_TABLES
+from ..session import new_workspace
 from . import inputs
 
 
@@ -96,8 +96,9 @@ def payload_errors_job(spark, base_dir):
 # --- gold -----------------------------------------------------------------------
 
 def gold_refresh_job(spark, base_dir):
-    """Coded event table: narrative per event joined to every alert of the event."""
-    return gold.gold_refresh(_fam(spark, base_dir, "circulars"), _fam(spark, base_dir, "gw_alerts"))
+    """Coded event table, as stored: narrative per event joined to every alert of the event."""
+    return gold.store_gold_refresh(_fam(spark, base_dir, "circulars"), _fam(spark, base_dir, "gw_alerts"),
+                                   f"{new_workspace(spark, 'gold')}/gold_events")
 
 
 def event_summary_job(spark, base_dir):
@@ -260,7 +261,7 @@ def heartbeat_span_job(spark, base_dir):
 
 def silver_row_counts_job(spark, base_dir):
     """Rows of the seven family tables (parsed in batch), largest first."""
-    return reports.silver_row_counts({t: _fam(spark, base_dir, t) for t in FAMILY_TABLES.values()})
+    return reports.silver_row_counts(inputs.raw(spark, base_dir))
 
 
 # --- quality and monitoring ------------------------------------------------------------

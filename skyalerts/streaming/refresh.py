@@ -5,6 +5,7 @@ Layout of a workspace folder::
     raw_messages/          raw table, partitioned by family
     silver/<table>/        the seven family tables
     event_summary/         gold table (rewritten by ``daily_refresh``)
+    gold_events/           narrative per event beside each of its alerts (rewritten as well)
     event_summary_merged/  gold table kept by ``upsert_event_summary``, partitioned by bucket
     current_circulars/     latest version per circular id, kept by the same run
     run_log/               events of every run
@@ -39,6 +40,7 @@ class Workspace:
         self.raw = f"{self.root}/raw_messages"
         self.silver = f"{self.root}/silver"
         self.gold = f"{self.root}/event_summary"
+        self.gold_events = f"{self.root}/gold_events"
         self.merged_gold = f"{self.root}/event_summary_merged"
         self.run_log = f"{self.root}/run_log"
         self.status = f"{self.root}/status_report"
@@ -104,8 +106,8 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
     """One run of the daily job; returns the event summary after the run.
 
     In fixed order: append new records to the raw table, append their parsed
-    rows to the family tables, rebuild the event summary from the whole
-    family tables, log the run, and write the status report of the run to
+    rows to the family tables, rebuild the event summary and the coded
+    event table from the whole family tables, log the run, and write the status report of the run to
     ``status_report/`` (see ``refresh_status``).  ``messages`` is a streaming
     DataFrame of broker records (file or Kafka source).
     """
@@ -116,6 +118,8 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
         refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
         summary_from_silver(spark, ws).write.mode("overwrite").parquet(ws.gold)
         log.flow("event_summary", spark.read.parquet(ws.gold).count())
+        gold.store_gold_refresh(read_family(spark, ws.silver, "circulars"),
+                                read_family(spark, ws.silver, "gw_alerts"), ws.gold_events)
         log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
     except Exception as exc:
         log.event("update_progress", details={"update_progress": {"state": "FAILED",

@@ -9,8 +9,10 @@ import tempfile
 import pytest
 
 from builders import messages, record
+from skyalerts.operators import gold
 from skyalerts.operators.analytics import followup, vectors
 from skyalerts.operators.monitoring import layer_row_counts
+from skyalerts.operators.reports import silver_row_counts
 from skyalerts.operators.routing import raw_messages
 from skyalerts.operators.silver import FAMILY_PARSERS
 from skyalerts.sources.kafka import kafka_options
@@ -135,3 +137,21 @@ def test_kafka_options():
     assert options["kafka.sasl.oauthbearer.token.endpoint.url"] == "https://auth.example.org/token"
     with pytest.raises(ValueError):
         kafka_options("broker:9092", "https://auth.example.org/token", "", "my-secret")
+
+
+def test_gold_refresh_replaces_the_stored_table(spark):
+    path = tempfile.mkdtemp(prefix="skyalerts-test-") + "/gold"
+    rows = [record("relay.circulars", {"circularId": i, "eventId": e, "body": "b"}, i) for i, e in enumerate("AAB")]
+    alerts = [record("igwn.gwalert", {"superevent_id": "A", "alert_type": t}, i) for i, t in enumerate(["INITIAL", "UPDATE"])]
+    for kept, want in ((rows, [("A", 2, "INITIAL"), ("A", 2, "UPDATE"), ("B", 1, None)]),
+                       (rows[2:], [("B", 1, None)])):
+        raw = raw_messages(messages(spark, kept + alerts))
+        gold.store_gold_refresh(FAMILY_PARSERS["circulars"](raw), FAMILY_PARSERS["gw_alerts"](raw), path)
+        stored = spark.read.parquet(path).collect()
+        assert sorted((r.event_id, r.circular_count, r.alert_type) for r in stored) == want
+
+
+def test_row_counts_scan_once_and_read_no_payload(spark):
+    raw = raw_messages(messages(spark, [record("relay.circulars", "x", i) for i in (1, 1, 2)] + [record("relay.heartbeat", "{}", 1)]))
+    got = [(r.table_name, r.records) for r in silver_row_counts(raw).collect()]
+    assert got[:2] == [("circulars", 2), ("heartbeats", 1)] and len(got) == 7 and {n for _, n in got[2:]} == {0}
