@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from ...functions.sky import neighbour_buckets, time_bucket
 from ...functions.text import seconds_between
-from .crossmatch import best_positions, circle_pairs
+from ...session import checkpoint_root
+from .crossmatch import best_position, circle_pairs
 from .events import LATEST
+from .text_mining import redshift, t90
 
 BURST_NAME = r"^GRB \d{6}[A-Z]+$"
 
 
-def _first_non_null(value: str, order) -> F.Column:
-    """Value of the earliest row (by ``order``) where the value is not NULL."""
-    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
-
-
-def burst_catalog(notices: DataFrame, packets: DataFrame, circulars: DataFrame,
-                  measurements: DataFrame, window_s: float = 60) -> DataFrame:
+def burst_catalog(notices: DataFrame, packets: DataFrame, circulars: DataFrame, window_s: float = 60) -> DataFrame:
     """One row per burst name: first trigger, instruments, best position, packets, circulars, facts.
 
     Packets carry no burst name, so they are attached by time: a packet counts
     for a burst when its burst time lies within ``window_s`` seconds of the
     first trigger.  That is an equi-join on time buckets of ``window_s``
     (bursts copied to their bucket and both neighbours) and the exact test.
+    The bursts are written once; each family is read once.
     """
-    grb = notices.filter(F.col("notice_id").rlike(BURST_NAME))
-    bursts = grb.groupBy("notice_id").agg(
-        F.min("trigger_time").alias("first_trigger"),
-        F.array_sort(F.collect_set("instrument")).alias("instruments"))
-    best = best_positions(grb)
+    checkpoint_root(notices.sparkSession)
+    bursts = (notices.filter(F.col("notice_id").rlike(BURST_NAME)).groupBy("notice_id")
+              .agg(F.min("trigger_time").alias("first_trigger"),
+                   F.array_sort(F.collect_set("instrument")).alias("instruments"),
+                   best_position().alias("best")).checkpoint())
 
     timed = bursts.filter(F.col("first_trigger").isNotNull()).select(
         "notice_id", "first_trigger",
@@ -42,22 +39,17 @@ def burst_catalog(notices: DataFrame, packets: DataFrame, circulars: DataFrame,
     packet_counts = (timed.join(pk, "_b").filter(diff <= window_s)
                      .groupBy("notice_id").agg(F.count(F.lit(1)).alias("packet_count")))
 
-    circ = circulars.select(F.col("event_id").alias("notice_id"), "partition", "offset", "created_on")
-    facts = (circ.join(measurements.select("partition", "offset", "redshift", "t90_s"),
-                       ["partition", "offset"], "left"))
     order = F.struct("created_on", "partition", "offset")
-    circ_stats = (facts.join(bursts.select("notice_id"), "notice_id", "left_semi")
-                  .groupBy("notice_id")
-                  .agg(F.count(F.lit(1)).alias("circular_count"),
-                       _first_non_null("redshift", order).alias("redshift"),
-                       _first_non_null("t90_s", order).alias("t90_s")))
-    out = (bursts.join(best, "notice_id", "left").join(packet_counts, "notice_id", "left")
-           .join(circ_stats, "notice_id", "left"))
-    return out.select(
-        F.col("notice_id").alias("burst_id"), "first_trigger", "instruments", "best_ra", "best_dec",
-        "best_error", F.coalesce("packet_count", F.lit(0)).cast("long").alias("packet_count"),
-        F.coalesce("circular_count", F.lit(0)).cast("long").alias("circular_count"),
-        "redshift", "t90_s")
+    measured = circulars.select(F.col("event_id").alias("notice_id"), order.alias("order"),
+                                redshift(F.col("body")).alias("redshift"), t90(F.col("body")).alias("t90_s"))
+    earliest = lambda fact: F.min_by(fact, F.when(F.col(fact).isNotNull(), F.col("order"))).alias(fact)
+    facts = (measured.join(bursts.select("notice_id"), "notice_id", "left_semi").groupBy("notice_id")
+             .agg(F.count(F.lit(1)).alias("circular_count"), earliest("redshift"), earliest("t90_s")))
+    return bursts.join(packet_counts, "notice_id", "left").join(facts, "notice_id", "left").select(
+        F.col("notice_id").alias("burst_id"), "first_trigger", "instruments", F.col("best.ra").alias("best_ra"),
+        F.col("best.dec").alias("best_dec"), F.col("best.ra_dec_error").alias("best_error"),
+        F.coalesce("packet_count", F.lit(0)).alias("packet_count"),
+        F.coalesce("circular_count", F.lit(0)).alias("circular_count"), "redshift", "t90_s")
 
 
 def burst_gw_coincidences(catalog: DataFrame, gw_alerts: DataFrame, seconds: float = 10,
@@ -103,7 +95,6 @@ def multimessenger_events(gw_alerts: DataFrame, notices: DataFrame, seconds: flo
             .select("notice_id", "messenger", "ra", "dec", "ra_dec_error", "trigger_time",
                     time_bucket(F.col("trigger_time"), seconds).alias("_b")))
     diff = F.abs(seconds_between(F.col("trigger_time"), F.col("event_time")))
-    from ...session import checkpoint_root
     checkpoint_root(gw_alerts.sparkSession)
     # Notices near a candidate in time: a small table, written once and read by both sides.
     matched = cand.join(near, "_b").filter(diff <= seconds).drop("_b").checkpoint()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ...functions.sky import angular_separation, covering_cells, home_cell
@@ -81,16 +81,19 @@ def sky_crossmatch(notices: DataFrame, catalog: DataFrame, max_error_deg: float
             .select("topic", "partition", "offset", "notice_id", "source_id", "source_type", "sep_deg"))
 
 
+def best_position() -> Column:
+    """Aggregate: the position with the smallest error (ties: latest record, greater broker position)."""
+    known = F.col("ra").isNotNull() & F.col("dec").isNotNull() & F.col("ra_dec_error").isNotNull()
+    order = F.struct((-F.col("ra_dec_error")).alias("e"), "kafka_timestamp", "topic", "partition", "offset")
+    return F.max_by(F.struct("ra", "dec", "ra_dec_error"), F.when(known, order))
+
+
 def best_positions(notices: DataFrame) -> DataFrame:
-    """Per notice id: the position with the smallest error (ties: latest record, greater position)."""
-    kept = notices.filter(F.col("notice_id").isNotNull() & F.col("ra").isNotNull()
-                          & F.col("dec").isNotNull() & F.col("ra_dec_error").isNotNull())
-    order = F.struct((-F.col("ra_dec_error")).alias("e"), "kafka_timestamp", "topic",
-                     "partition", "offset")
-    return (kept.groupBy("notice_id")
-            .agg(F.max_by(F.struct("ra", "dec", "ra_dec_error"), order).alias("_b"))
-            .select("notice_id", F.col("_b.ra").alias("best_ra"), F.col("_b.dec").alias("best_dec"),
-                    F.col("_b.ra_dec_error").alias("best_error")))
+    """The best position of each notice id that has any."""
+    return (notices.filter(F.col("notice_id").isNotNull()).groupBy("notice_id").agg(best_position().alias("b"))
+            .filter(F.col("b").isNotNull())
+            .select("notice_id", F.col("b.ra").alias("best_ra"), F.col("b.dec").alias("best_dec"),
+                    F.col("b.ra_dec_error").alias("best_error")))
 
 
 def catalog_enrichment(summary: DataFrame, notices: DataFrame, catalog: DataFrame,

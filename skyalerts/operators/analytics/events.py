@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions.graph import connected_components
@@ -105,12 +105,15 @@ def event_alias_components(spark: SparkSession, notices: DataFrame) -> DataFrame
                     "component_size"))
 
 
+def submitter_group(name: Column) -> Column:
+    """The group a submitter writes for: the name after its last ' at ', NULL without one."""
+    return F.when(F.instr(name, " at ") > 0, strip(F.substring_index(name, " at ", -1)))
+
+
 def active_teams(circulars: DataFrame, k: int = 10) -> DataFrame:
-    """Submitting groups ranked by circulars sent (group: name after its last ' at ')."""
-    name = F.col("submitter_name")
-    group = strip(F.substring_index(name, " at ", -1))
-    per = (circulars.filter(name.isNotNull() & (F.instr(name, " at ") > 0))
-           .withColumn("group_name", group)
+    """Submitting groups ranked by circulars sent."""
+    per = (circulars.withColumn("group_name", submitter_group(F.col("submitter_name")))
+           .filter(F.col("group_name").isNotNull())
            .groupBy("group_name")
            .agg(F.count(F.lit(1)).alias("circulars"), F.count_distinct("event_id").alias("events")))
     top = per.orderBy(F.col("circulars").desc(), "group_name").limit(k)

@@ -10,6 +10,7 @@ REDSHIFT = r"z\s*[=~]\s*(\d+\.?\d*)"
 T90 = r"T90[^0-9]{0,20}?(\d+(\.\d+)?)\s*s\b"
 HOST_GALAXY = r"host galaxy is ([A-Z]+ J\d+)"
 POSITION = r"RA, Dec = ([+-]?\d+\.\d+), ([+-]?\d+\.\d+)"
+FILTER_MAGNITUDE = r"detected with ([A-Za-z]) = (\d+\.\d+)"
 MAGNITUDE = r"detected with [A-Za-z] = (\d+\.\d+)"
 # Links to images and data products (case-insensitive).
 IMAGE_URL = r"(?i)https?://[^\s]+\.(fits|png|jpg|jpeg|pdf)(\?[^\s]*)?"
@@ -32,15 +33,25 @@ def _first(body, pattern: str, group: int = 1):
     return F.when(body.rlike(pattern), v)
 
 
+def redshift(body):
+    """The first redshift in a text."""
+    return _first(body, REDSHIFT).cast("double")
+
+
+def t90(body):
+    """The first burst duration in a text, in seconds."""
+    return _first(body, T90).cast("double")
+
+
 def circular_measurements(circulars: DataFrame) -> DataFrame:
     """Redshift, T90 and burst class, host galaxy, position and magnitudes per circular row."""
     body = F.col("body")
-    t90 = _first(body, T90).cast("double")
+    duration = t90(body)
     return circulars.filter(body.isNotNull()).select(
         "circular_id", "partition", "offset",
-        _first(body, REDSHIFT).cast("double").alias("redshift"),
-        t90.alias("t90_s"),
-        F.when(t90 < SHORT_BURST_S, F.lit("short")).when(t90.isNotNull(), F.lit("long"))
+        redshift(body).alias("redshift"),
+        duration.alias("t90_s"),
+        F.when(duration < SHORT_BURST_S, F.lit("short")).when(duration.isNotNull(), F.lit("long"))
         .alias("burst_class"),
         _first(body, HOST_GALAXY).alias("host_galaxy"),
         _first(body, POSITION, 1).cast("double").alias("ra_deg"),

@@ -2,59 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import seconds_between
+from ..functions.text import decode_utf8, seconds_between, utf8_error
+from ..topics import DEFAULT_LAYOUT, FAMILY_TABLES, TopicLayout, family_of, subscribed
+from .routing import RECORD_KEY, distinct_records
+from .silver.common import is_json_object
+from .silver.packets import PACKET_BYTES
+from .silver.voevents import is_voevent_xml
 
 # Offsets per block when scanning a partition in order (see ``late_records``).
 OFFSET_BLOCK = 1 << 20
 
 
-def payload_errors(parsed: dict[str, DataFrame]) -> DataFrame:
-    """Per family table and error kind: records whose payload failed, first and last seen.
+#: Table of each family whose payloads are checked.
+CHECKED_TABLES = {f: t for f, t in FAMILY_TABLES.items() if f != "heartbeat"}
 
-    ``parsed`` maps a table name to its wide parse output, which carries
-    ``_utf8_ok`` for text families.  Kinds: ``utf8`` (NULL or invalid UTF-8),
-    ``size`` (packet NULL or not 160 bytes), ``parse`` (other parse errors).
+
+def payload_fault(topic: Column, value: Column, layout: TopicLayout = DEFAULT_LAYOUT) -> Column:
+    """Why a record's payload cannot be used, or NULL.
+
+    ``size`` for packets that are NULL or not 160 bytes; for other families
+    ``utf8`` for NULL or invalid UTF-8, else ``parse`` for malformed XML or JSON.
+    """
+    family = family_of(topic, layout)
+    text = decode_utf8(value)
+    readable = (F.when(family == "voevent", is_voevent_xml(text))
+                .when(family.isin("notice", "circular", "gw_alert"), is_json_object(text))
+                .otherwise(F.lit(True)))
+    sized = F.coalesce(F.octet_length(value) == PACKET_BYTES, F.lit(False))
+    return (F.when(family == "binary", F.when(~sized, F.lit("size")))
+            .when(utf8_error(value).isNotNull(), F.lit("utf8"))
+            .when(~F.coalesce(readable, F.lit(False)), F.lit("parse")))
+
+
+def payload_errors(messages: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per family table and kind of fault: records with a faulty payload, first and last seen.
+
+    One scan judges every record where it is read.  Only the positions of
+    faulty ones are shuffled, to count re-delivered records once.
+    """
+    table = F.create_map(*[F.lit(x) for pair in CHECKED_TABLES.items() for x in pair])[family_of(F.col("topic"), layout)]
+    faulty = (messages.filter(subscribed(F.col("topic"), include_heartbeat=False, layout=layout))
+              .select(*RECORD_KEY, "timestamp", table.alias("table_name"),
+                      payload_fault(F.col("topic"), F.col("value"), layout).alias("error_kind"))
+              .filter(F.col("error_kind").isNotNull()))
+    return (distinct_records(faulty).groupBy("table_name", "error_kind")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen")))
+
+
+def duplicate_messages(messages: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Payloads delivered at two or more broker positions of one subscribed topic.
+
+    Payloads are hashed where they are read, so only digests are shuffled,
+    first to count re-delivered records once and then to group equal payloads.
     """
-    out = None
-    for name, df in parsed.items():
-        if name == "packets":
-            kind = F.when(F.col("parse_error").isNotNull(), F.lit("size"))
-        elif "_utf8_ok" in df.columns:
-            kind = (F.when(~F.coalesce(F.col("_utf8_ok"), F.lit(False)), F.lit("utf8"))
-                    .when(F.col("parse_error").isNotNull(), F.lit("parse")))
-        else:
-            kind = F.when(F.col("parse_error").isNotNull(), F.lit("utf8"))
-        part = (df.select(kind.alias("error_kind"), "kafka_timestamp")
-                .filter(F.col("error_kind").isNotNull())
-                .groupBy("error_kind").agg(F.count(F.lit(1)).alias("records"),
-                                           F.min("kafka_timestamp").alias("first_seen"),
-                                           F.max("kafka_timestamp").alias("last_seen"))
-                .select(F.lit(name).alias("table_name"), "error_kind", "records",
-                        "first_seen", "last_seen"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def duplicate_messages(raw: DataFrame) -> DataFrame:
-    """Payloads delivered at two or more broker positions of one topic.
-
-    Grouping is on (topic, SHA-256 of the payload, length), so the shuffle
-    carries 32-byte digests instead of whole payloads; equal digests stand for
-    byte-equal payloads.
+    hashed = (messages.filter(subscribed(F.col("topic"), layout=layout) & F.col("value").isNotNull())
+              .select(*RECORD_KEY, "timestamp", F.sha2("value", 256).alias("digest"),
+                      F.octet_length("value").alias("value_bytes")))
+    return (distinct_records(hashed).groupBy("topic", "digest", "value_bytes")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_offset_time"),
+                 F.max("timestamp").alias("last_offset_time"))
+            .filter("copies >= 2")
+            .select("topic", "copies", "first_offset_time", "last_offset_time", "value_bytes"))
+
+
+def offset_audit(messages: DataFrame, block: int = OFFSET_BLOCK, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per topic partition: its range of offsets, and how many are missing or were delivered again.
+
+    Offsets are put in order block by block, so a busy partition is spread
+    over many tasks; gaps between blocks come from the ends of each block.
     """
-    return (raw.filter(F.col("value").isNotNull())
-            .select("topic", F.sha2(F.col("value"), 256).alias("_digest"),
-                    F.octet_length("value").alias("value_bytes"), "kafka_timestamp")
-            .groupBy("topic", "_digest", "value_bytes")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min("kafka_timestamp").alias("first_offset_time"),
-                 F.max("kafka_timestamp").alias("last_offset_time"))
-            .filter(F.col("copies") >= 2)
-            .select("topic", "copies", "first_offset_time", "last_offset_time",
-                    F.col("value_bytes").cast("int").alias("value_bytes")))
+    place = ["topic", "partition"]
+    offsets = (messages.filter(subscribed(F.col("topic"), layout=layout) & F.col("offset").isNotNull())
+               .groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("rows"))
+               .withColumn("block", F.floor(F.col("offset") / F.lit(block))))
+    inside = Window.partitionBy(*place, "block").orderBy("offset")
+    blocks = (offsets.withColumn("gap", F.col("offset") - F.lag("offset").over(inside) - 1)
+              .groupBy(*place, "block")
+              .agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("records"),
+                   F.sum("rows").alias("rows"), F.count_if(F.col("gap") > 0).alias("gaps"),
+                   F.coalesce(F.max("gap"), F.lit(0)).alias("longest")))
+    border = F.col("first") - F.lag("last").over(Window.partitionBy(*place).orderBy("block")) - 1
+    total = F.max("last") - F.min("first") + 1 - F.sum("records")
+    return (blocks.withColumn("border", F.coalesce(border, F.lit(0))).groupBy(*place)
+            .agg(F.min("first").alias("first_offset"), F.max("last").alias("last_offset"),
+                 F.sum("records").alias("records"), (F.sum("rows") - F.sum("records")).alias("redelivered"),
+                 total.alias("missing"), (F.sum("gaps") + F.count_if(F.col("border") > 0)).alias("gaps"),
+                 F.max(F.greatest("longest", "border")).alias("longest_gap")))
 
 
 def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -110,8 +147,16 @@ def heartbeat_gaps(heartbeats: DataFrame, gap_s: float = 3600, block_s: float =
 # Reference SQL (DuckDB, over the input tables as views) used to test these checks.
 
 def reference_sql() -> dict[str, str]:
-    from .routing import RAW_MESSAGES_CTE_SQL as RAW
+    from .routing import RAW_MESSAGES_CTE_SQL as RAW, SUBSCRIBED_TOPICS_SQL as SUBSCRIBED
     return {
+        "offset_audit": f"""
+WITH o AS (SELECT topic, partition, "offset", count(*) AS n FROM alert_messages
+           WHERE {SUBSCRIBED} GROUP BY topic, partition, "offset"),
+g AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS gap FROM o)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS redelivered, coalesce(CAST(sum(gap) AS BIGINT), 0) AS missing,
+       count(*) FILTER (WHERE gap > 0) AS gaps, coalesce(max(gap), 0) AS longest_gap
+FROM g GROUP BY topic, partition""",
         "duplicate_messages": f"WITH {RAW}" + """
 SELECT topic, count(*) AS copies, min(kafka_timestamp) AS first_offset_time,
        max(kafka_timestamp) AS last_offset_time, CAST(octet_length(value) AS INTEGER) AS value_bytes

@@ -60,7 +60,6 @@ def circular_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
         F.when(~F.col("_ok"), F.lit("not a JSON object")).alias("parse_error"),
         *LINEAGE,
         silver_ts(),
-        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8_ok"),
     )
 
 

@@ -49,7 +49,6 @@ def gw_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFram
         F.when(~F.col("_ok"), F.lit("not a JSON object")).alias("parse_error"),
         *LINEAGE,
         silver_ts(),
-        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8_ok"),
     )
     return out.withColumn("document_text", labelled_document([
         ("ID", F.col("superevent_id")), ("TYPE", F.col("alert_type")), ("GROUP", F.col("group")),
@@ -98,6 +97,10 @@ GW_ALERTS_CTE_SQL = r"""gw_src AS (
             END AS instruments,
         CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.classification.BNS') AS DOUBLE) END
             AS prob_bns,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.classification.NSBH') AS DOUBLE) END
+            AS prob_nsbh,
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.classification.BBH') AS DOUBLE) END
+            AS prob_bbh,
         CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.properties.HasNS') AS DOUBLE) END
             AS prob_has_ns,
         CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.event.properties.HasRemnant') AS DOUBLE) END

@@ -49,7 +49,6 @@ def notice_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Data
         F.when(~F.col("_ok"), F.lit("not a JSON object")).alias("parse_error"),
         *LINEAGE,
         silver_ts(),
-        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8_ok"),
     ).withColumn("document_text", labelled_document([
         ("MISSION", F.col("mission_name")), ("MESSENGER", F.col("messenger")),
         ("TYPE", F.col("alert_type")), ("ID", F.col("notice_id")),

@@ -39,6 +39,16 @@ def ends_with_root(xml: Column) -> Column:
     return (closed | xml.rlike(_EMPTY_ROOT)) & ~second
 
 
+def well_formed(xml: Column, parsed: Column) -> Column:
+    """True when the text is one XML document, given what ``from_xml`` made of it."""
+    return xml.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & ends_with_root(xml)
+
+
+def is_voevent_xml(xml: Column) -> Column:
+    """True when the parser of this table can read the text."""
+    return well_formed(xml, F.from_xml(xml, VOEVENT_SCHEMA, XML_OPTIONS))
+
+
 def _first(lists: Column) -> Column:
     """The first text of repeated elements, some of which may lack it."""
     return F.try_element_at(F.flatten(F.filter(lists, lambda x: x.isNotNull())), F.lit(1))
@@ -46,12 +56,11 @@ def _first(lists: Column) -> Column:
 
 def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
                     document_style: str = "labelled") -> DataFrame:
-    """All parsed columns, plus ``_utf8_ok`` for quality reports."""
     rows = (of_family(raw, "voevent", layout)
             .withColumn("voevent_xml", decode_utf8(F.col("value")))
             .withColumn("_p", F.from_xml(F.col("voevent_xml"), VOEVENT_SCHEMA, XML_OPTIONS)))
     p = F.col("_p")
-    ok = F.col("voevent_xml").isNotNull() & p.isNotNull() & p["_corrupt_record"].isNull() & ends_with_root(F.col("voevent_xml"))
+    ok = well_formed(F.col("voevent_xml"), p)
     root = F.regexp_extract(F.col("voevent_xml"), _ROOT, 2)
     is_voevent = root == F.lit("VOEvent")
     ivorn = F.when(ok, F.when(is_voevent, F.coalesce(p["_ivorn"], F.lit(""))).otherwise(F.lit("")))
@@ -72,7 +81,6 @@ def voevent_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
         F.when(~ok | F.col("voevent_xml").isNull(), F.lit("malformed XML")).alias("parse_error"),
         *LINEAGE,
         silver_ts(),
-        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8_ok"),
     )
 
 
@@ -84,4 +92,4 @@ def parse_voevents(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT,
     (``''`` otherwise); malformed XML keeps its row with ``parse_error`` set.
     ``document_style="compact"`` gives the short ``ID | <ivorn>`` document.
     """
-    return voevent_columns(raw, layout, document_style).drop("_utf8_ok")
+    return voevent_columns(raw, layout, document_style)

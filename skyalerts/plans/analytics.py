@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from ..operators import gold
-from ..operators.analytics import bursts, crossmatch, events, followup, skymaps, text_mining, vectors
-from ..operators.analytics import category_model
+from ..operators.analytics import (bursts, category_model, counterparts, crossmatch, events, followup, light_curves,
+                                   refinements, skymaps, text_mining, vectors)
 from . import inputs
 
 
@@ -54,6 +54,21 @@ def followup_response_job(spark, base_dir):
     return events.followup_response(_fam(spark, base_dir, "notices"), _fam(spark, base_dir, "circulars"))
 
 
+def afterglow_light_curves_job(spark, base_dir):
+    """Magnitudes of each event and filter over time, and how fast they fade."""
+    return light_curves.afterglow_light_curves(_fam(spark, base_dir, "circulars"), _fam(spark, base_dir, "notices"))
+
+
+def counterpart_candidates_job(spark, base_dir):
+    """Followed-up gravitational-wave candidates of a year by their chance of a counterpart."""
+    return counterparts.counterpart_candidates(_fam(spark, base_dir, "gw_alerts"), _fam(spark, base_dir, "circulars"))
+
+
+def position_refinements_job(spark, base_dir):
+    """The notices that narrowed down each event's position."""
+    return refinements.position_refinements(_fam(spark, base_dir, "notices"))
+
+
 def followup_timeline_job(spark, base_dir):
     """Per circular: delay, team, band, detection status and first detections."""
     return followup.followup_timeline(_fam(spark, base_dir, "circulars"), _fam(spark, base_dir, "notices"),
@@ -83,9 +98,8 @@ def image_catalog_job(spark, base_dir):
 
 def burst_catalog_job(spark, base_dir):
     """One catalogue row per gamma-ray burst name."""
-    circ = _fam(spark, base_dir, "circulars")
-    return bursts.burst_catalog(_fam(spark, base_dir, "notices"), _fam(spark, base_dir, "packets"), circ,
-                                text_mining.circular_measurements(circ))
+    return bursts.burst_catalog(_fam(spark, base_dir, "notices"), _fam(spark, base_dir, "packets"),
+                                _fam(spark, base_dir, "circulars"))
 
 
 def burst_gw_coincidences_job(spark, base_dir):

@@ -8,13 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import gold, monitoring, quality, reports
+from ..operators import documents, gold, monitoring, quality, reports
 from ..operators.routing import topic_routing
 from ..operators.silver import packets as packet_ops
-from ..operators.silver.circulars import circular_columns
-from ..operators.silver.gw_alerts import gw_columns
-from ..operators.silver.notices import notice_columns
-from ..operators.silver.voevents import voevent_columns
 from ..session import new_workspace
 from . import inputs
 
@@ -37,12 +33,12 @@ def raw_messages_job(spark, base_dir):
 
 def parse_text_alerts_job(spark, base_dir):
     """Plain-text alerts with title, notice type and notice date headers."""
-    return _fam(spark, base_dir, "text_alerts")
+    return inputs.whole_family(spark, base_dir, "text_alerts")
 
 
 def parse_voevents_job(spark, base_dir):
     """XML alerts with identifier, role, date, concept, description and document."""
-    return _fam(spark, base_dir, "voevents")
+    return inputs.whole_family(spark, base_dir, "voevents")
 
 
 def parse_packets_compact_job(spark, base_dir):
@@ -52,7 +48,7 @@ def parse_packets_compact_job(spark, base_dir):
 
 def parse_packets_full_job(spark, base_dir):
     """Binary packets fully decoded: type name, burst time, scaled position, flags."""
-    return _fam(spark, base_dir, "packets")
+    return inputs.whole_family(spark, base_dir, "packets")
 
 
 def packet_type_catalog_job(spark, base_dir):
@@ -62,35 +58,27 @@ def packet_type_catalog_job(spark, base_dir):
 
 def parse_notices_job(spark, base_dir):
     """JSON notices with identity, mission, times, position and physics fields."""
-    return _fam(spark, base_dir, "notices")
+    return inputs.whole_family(spark, base_dir, "notices")
 
 
 def parse_circulars_job(spark, base_dir):
     """Circulars with submitter parts, creation time, event class and text sizes."""
-    return _fam(spark, base_dir, "circulars")
+    return inputs.whole_family(spark, base_dir, "circulars")
 
 
 def parse_gw_alerts_job(spark, base_dir):
     """Gravitational-wave alerts flattened to times, significance and probabilities."""
-    return _fam(spark, base_dir, "gw_alerts")
+    return inputs.whole_family(spark, base_dir, "gw_alerts")
 
 
 def parse_heartbeats_job(spark, base_dir):
     """Heartbeat payloads as text."""
-    return _fam(spark, base_dir, "heartbeats")
+    return inputs.whole_family(spark, base_dir, "heartbeats")
 
 
 def payload_errors_job(spark, base_dir):
     """Records per family and error kind whose payload could not be decoded or parsed."""
-    raw = inputs.raw(spark, base_dir)
-    return quality.payload_errors({
-        "text_alerts": _fam(spark, base_dir, "text_alerts"),
-        "voevents": voevent_columns(raw),
-        "packets": _fam(spark, base_dir, "packets"),
-        "notices": notice_columns(raw),
-        "circulars": circular_columns(raw),
-        "gw_alerts": gw_columns(raw),
-    })
+    return quality.payload_errors(inputs.messages(spark, base_dir))
 
 
 # --- gold -----------------------------------------------------------------------
@@ -268,7 +256,22 @@ def silver_row_counts_job(spark, base_dir):
 
 def duplicate_messages_job(spark, base_dir):
     """Payloads delivered at two or more broker positions of a topic."""
-    return quality.duplicate_messages(inputs.raw(spark, base_dir))
+    return quality.duplicate_messages(inputs.messages(spark, base_dir))
+
+
+def offset_audit_job(spark, base_dir):
+    """Missing and re-delivered offsets of every topic partition, to reveal lost records."""
+    return quality.offset_audit(inputs.messages(spark, base_dir))
+
+
+def retrieval_corpus_job(spark, base_dir):
+    """Every distinct document of the message families, ready to be embedded."""
+    return documents.retrieval_corpus({t: _fam(spark, base_dir, t) for t in documents.EVENT_COLUMNS})
+
+
+def run_history_job(spark, base_dir):
+    """Start, duration, outcome, rows written and failed flows of every refresh run."""
+    return monitoring.run_history(inputs.table(spark, base_dir, "run_log"))
 
 
 def late_records_job(spark, base_dir):

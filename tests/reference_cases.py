@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from skyalerts.operators import gold, monitoring, quality, reports, routing
-from skyalerts.operators.analytics import bursts, crossmatch, events, skymaps, text_mining, vectors
+from skyalerts.operators.analytics import (bursts, counterparts, crossmatch, events, light_curves, refinements, skymaps,
+                                           text_mining, vectors)
 from skyalerts.operators.silver import packets
 from skyalerts.plans import analytics, batch
 
@@ -31,12 +32,14 @@ ORDERED = {"topic_volume", "text_type_counts", "voevent_type_counts", "circular_
 def reference_sql() -> dict[str, str]:
     sql = {"topic_routing": routing.TOPIC_ROUTING_SQL,
            "latest_run_flow_rows": monitoring.LATEST_RUN_FLOW_ROWS_SQL,
+           "run_history": monitoring.RUN_HISTORY_SQL,
            "skymap_credible_area": skymaps.SKYMAP_CREDIBLE_AREA_SQL,
            "narrative_retrieval": vectors.NARRATIVE_RETRIEVAL_SQL,
            "similar_events": vectors.SIMILAR_EVENTS_SQL}
     for part in (reports.reference_sql(), quality.reference_sql(), events.reference_sql(),
                  text_mining.reference_sql(), crossmatch.reference_sql(), packets.reference_sql(),
-                 gold.reference_sql(), bursts.reference_sql()):
+                 gold.reference_sql(), bursts.reference_sql(), light_curves.reference_sql(),
+                 counterparts.reference_sql(), refinements.reference_sql()):
         sql.update(part)
     sql["catalog_enrichment"] = crossmatch.enrichment_reference_sql()
     return sql
