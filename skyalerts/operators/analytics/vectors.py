@@ -1,30 +1,31 @@
 """Vector search over supplied event-document embeddings.
 
-``narrative_retrieval`` is exact: request vectors are sent to the executors in
-bounded chunks and scored against each partition of event vectors in slices of
-matrix products; each partition keeps a running k best per request and emits
-only those before the shuffle.  ``similar_events`` finds near-identical vectors with random-hyperplane
+``narrative_retrieval`` is exact: requests and event vectors are dealt into
+blocks, every block of requests meets every block of vectors in a task of its
+own, and a task hands on only its k best per request.  ``similar_events`` finds near-identical vectors with random-hyperplane
 locality-sensitive hashing (bands of sign bits) and exact cosine on candidates.
 """
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The batch functions below run in Python workers; shipping this module by
 # value means the workers need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Requests sent to executors per chunk: 4096 x 32 float64 values is 1 MiB.
-QUERY_CHUNK = 4096
+#: Requests and event vectors that one task compares.
+BLOCK_REQUESTS = 4096
+BLOCK_VECTORS = 65536
 
 HITS_SCHEMA = "query_id long, vec_id long, event_id string, score double"
 
@@ -33,97 +34,92 @@ def _as_matrix(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 0))
 
 
-# Event vectors scored at a time against a chunk of requests: 4096 x 1024 doubles is 32 MiB.
+#: Event vectors scored at a time against a block of requests: 4096 x 1024 doubles is 32 MiB.
 SCORE_SLICE = 1024
 
 
-def _top_hits(qids: np.ndarray, qmat: np.ndarray, k: int):
-    qn = qmat / np.maximum(np.linalg.norm(qmat, axis=1, keepdims=True), 1e-300)
+def _units(col: pd.Series) -> np.ndarray:
+    m = _as_matrix(col)
+    lengths = np.linalg.norm(m, axis=1, keepdims=True)
+    return m / np.where(lengths > 0, lengths, np.nan)
+
+
+def _top_hits(k: int):
+    """The k best vectors of a block for each request of a block, ties by smaller ``vec_id``."""
+
+    def score(requests: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        if requests.empty or vectors.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "event_id": [], "score": []})
+        asked, ids = _units(requests["vector"]), vectors["vec_id"].to_numpy(np.int64)
+        best = np.full((len(asked), 0), -np.inf)
+        at = np.zeros((len(asked), 0), np.int64)
+        for top in range(0, len(ids), SCORE_SLICE):
+            s = np.nan_to_num(asked @ _units(vectors["vector"].iloc[top:top + SCORE_SLICE]).T, nan=-np.inf)
+            place = np.broadcast_to(np.arange(top, top + s.shape[1]), s.shape)
+            best, at = np.concatenate([best, s], axis=1), np.concatenate([at, place], axis=1)
+            first = np.lexsort((ids[at], -best), axis=-1)[:, :k]
+            best, at = np.take_along_axis(best, first, 1), np.take_along_axis(at, first, 1)
+        return pd.DataFrame({"query_id": np.repeat(requests["query_id"].to_numpy(), at.shape[1]),
+                             "vec_id": ids[at].reshape(-1),
+                             "event_id": vectors["event_id"].to_numpy(object)[at].reshape(-1),
+                             "score": best.reshape(-1)})
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if len(qids) == 0:
-            return
-        best_s = best_v = best_e = None
-        for pdf in batches:
-            for lo in range(0, len(pdf), SCORE_SLICE):
-                part = pdf.iloc[lo:lo + SCORE_SLICE]
-                vid = part["vec_id"].to_numpy(dtype=np.int64)
-                eid = part["event_id"].to_numpy(dtype=object)
-                m = _as_matrix(part["vector"])
-                norms = np.linalg.norm(m, axis=1)
-                s = np.nan_to_num((qn @ m.T) / np.where(norms > 0, norms, np.nan)[None, :], nan=-np.inf)
-                v = np.broadcast_to(vid, s.shape)
-                e = np.broadcast_to(eid, s.shape)
-                if best_s is not None:
-                    s = np.concatenate([best_s, s], axis=1)
-                    v = np.concatenate([best_v, v], axis=1)
-                    e = np.concatenate([best_e, e], axis=1)
-                # Running k best per request, ties by smaller vec_id.
-                idx = np.lexsort((v, -s), axis=-1)[:, :k]
-                best_s = np.take_along_axis(s, idx, 1)
-                best_v = np.take_along_axis(v, idx, 1)
-                best_e = np.take_along_axis(e, idx, 1)
-        if best_s is None:
-            return
-        kk = best_s.shape[1]
-        yield pd.DataFrame({"query_id": np.repeat(qids, kk), "vec_id": best_v.reshape(-1),
-                            "event_id": best_e.reshape(-1), "score": best_s.reshape(-1)})
     return score
 
 
-def narrative_retrieval(spark: SparkSession, queries: DataFrame, vectors: DataFrame,
-                        k: int = 5, chunk: int = QUERY_CHUNK) -> DataFrame:
-    """Top-k event vectors per request by cosine similarity (rank 1 best; ties smaller vec_id)."""
-    n_queries = queries.count()
-    n_chunks = max(1, -(-n_queries // chunk))
-    keyed = queries.select("query_id", "vector",
-                           F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)).alias("_chunk"))
-    vecs = vectors.select("vec_id", "event_id", "vector")
-    parts = []
-    for c in range(n_chunks):
-        rows = keyed.filter(F.col("_chunk") == c).select("query_id", "vector").toPandas()
-        if rows.empty:
-            continue
-        qids = rows["query_id"].to_numpy(dtype=np.int64)
-        qmat = _as_matrix(rows["vector"])
-        parts.append(vecs.mapInPandas(_top_hits(qids, qmat, k), HITS_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, event_id string, score double")
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
+def narrative_retrieval(queries: DataFrame, vectors: DataFrame, k: int = 5,
+                        block_requests: int = BLOCK_REQUESTS, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Top-k event vectors per request by cosine similarity (rank 1 best; ties smaller vec_id).
+
+    A zero vector has no direction and scores minus infinity.
+    """
+    down = max(1, -(-queries.count() // block_requests))
+    across = max(1, -(-vectors.count() // block_vectors))
+    deal = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = queries.select("query_id", "vector", deal("query_id", down).alias("row"), every(across).alias("column"))
+    stored = vectors.select("vec_id", "event_id", "vector", deal("vec_id", across).alias("column"),
+                            every(down).alias("row"))
+    hits = (asked.groupBy("row", "column").cogroup(stored.groupBy("row", "column"))
+            .applyInPandas(_top_hits(k), HITS_SCHEMA))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
     return (hits.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "event_id", "score"))
 
 
-# Hashing parameters: 32 bands of 16 sign bits.  A pair at cosine 0.95 shares a
-# band with probability 1 - (1 - 0.9^16)^32 > 0.998; at 0.99 above 1 - 1e-9.
-BANDS = 32
-BITS = 16
+#: Sign bits of a band for a small table; each doubling of the table adds one,
+#: so that the vectors that share a band by chance stay few.
+LEAST_BITS = 16
+#: Share of pairs at the threshold that no band may bring together.
+MISSED = 0.002
 SEED = 20240615
 
 
-def _planes(dim: int) -> np.ndarray:
-    rng = np.random.default_rng(SEED)
-    return rng.standard_normal((BANDS * BITS, dim))
+def hash_shape(vectors: int, threshold: float) -> tuple[int, int]:
+    """Bits of a band, and bands that miss at most ``MISSED`` of the pairs at the threshold."""
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(1, vectors))))
+    same_side = 1 - math.acos(threshold) / math.pi
+    return bits, math.ceil(math.log(MISSED) / math.log1p(-same_side**bits))
+
 
+def _band_keys(bits: int, bands: int):
+    """Hash codes of each vector: the sides of random planes it lies on, one code for each band."""
+    weights = 1 << np.arange(bits, dtype=np.int64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            m = _as_matrix(pdf["vector"])
+            if planes is None or planes.shape[1] != m.shape[1]:
+                planes = np.random.default_rng(SEED).standard_normal((bands * bits, m.shape[1]))
+            codes = ((m @ planes.T) >= 0).reshape(len(pdf), bands, bits) @ weights
+            yield pd.DataFrame({"vec_id": np.repeat(pdf["vec_id"].to_numpy(dtype=np.int64), bands),
+                                "band": np.tile(np.arange(bands), len(pdf)), "code": codes.reshape(-1)})
 
-def _band_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    weights = (1 << np.arange(BITS, dtype=np.int64))
-    planes = None
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        m = _as_matrix(pdf["vector"])
-        if planes is None or planes.shape[1] != m.shape[1]:
-            planes = _planes(m.shape[1])
-        bits = (m @ planes.T) >= 0
-        codes = bits.reshape(len(pdf), BANDS, BITS).astype(np.int64) @ weights
-        keys = codes + (np.arange(BANDS, dtype=np.int64) << BITS)[None, :]
-        yield pd.DataFrame({"vec_id": np.repeat(pdf["vec_id"].to_numpy(dtype=np.int64), BANDS),
-                            "band_key": keys.reshape(-1)})
+    return run
 
 
 def _dot(a, b):
@@ -135,12 +131,12 @@ def similar_events(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Pairs of vectors of different events with cosine similarity at least ``threshold``.
 
     Candidates are pairs that share a hash band; each candidate gets the exact
-    cosine, so no reported pair is false.  Recall follows from the band
-    parameters above.
+    cosine, so no reported pair is false.  ``hash_shape`` sets the recall.
     """
     v = vectors.select("vec_id", "event_id", "vector")
-    keys = v.select("vec_id", "vector").mapInPandas(_band_keys, "vec_id long, band_key long")
-    cand = (keys.alias("a").join(keys.alias("b"), "band_key")
+    shape = hash_shape(v.count(), threshold)
+    keys = v.select("vec_id", "vector").mapInPandas(_band_keys(*shape), "vec_id long, band int, code long")
+    cand = (keys.alias("a").join(keys.alias("b"), ["band", "code"])
             .filter(F.col("a.vec_id") < F.col("b.vec_id"))
             .select(F.col("a.vec_id").alias("vec_id_a"), F.col("b.vec_id").alias("vec_id_b"))
             .distinct())

@@ -134,7 +134,7 @@ def skymap_credible_area_job(spark, base_dir):
 
 def narrative_retrieval_job(spark, base_dir):
     """Top five event vectors per request by cosine similarity."""
-    return vectors.narrative_retrieval(spark, inputs.table(spark, base_dir, "query_vectors"),
+    return vectors.narrative_retrieval(inputs.table(spark, base_dir, "query_vectors"),
                                        inputs.table(spark, base_dir, "event_vectors"))
 
 

@@ -13,7 +13,7 @@ from ..sources.messages import read_message_stream, table_path
 from ..streaming import refresh, windows
 from ..streaming.bronze import read_raw, read_raw_stream, run_bronze_ingest
 from ..streaming.dedup import DEDUP_COLUMNS, run_dedup_stream
-from ..streaming.silver import family_table_sizes
+from ..streaming.silver import family_table_sizes, silver_lineage
 from . import inputs
 
 
@@ -37,6 +37,15 @@ def silver_refresh_job(spark, base_dir):
     return family_table_sizes(spark, ws.silver)
 
 
+def silver_lineage_job(spark, base_dir):
+    """Every family row of one refresh with its broker position and its ingestion and processing times."""
+    ws = refresh.Workspace(new_workspace(spark, "lineage"))
+    log = refresh.RunLogger(spark, ws.run_log, "initial")
+    refresh.refresh_raw_and_silver(spark, _stream(spark, base_dir), ws, log)
+    log.flush()
+    return silver_lineage(spark, ws.silver)
+
+
 def daily_refresh_job(spark, base_dir):
     """Event summary after one daily run over every available record."""
     return refresh.daily_refresh(spark, _stream(spark, base_dir), new_workspace(spark, "daily"))

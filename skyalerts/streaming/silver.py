@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import utc_date
 from ..operators.silver import FAMILY_PARSERS
 from ..topics import DEFAULT_LAYOUT, FAMILY_TABLES, TopicLayout
 from .bronze import read_raw_stream
@@ -13,18 +16,36 @@ from .storage import read_table
 TABLE_FAMILY = {t: f for f, t in FAMILY_TABLES.items()}
 
 
+LINEAGE_COLUMNS = ["topic", "partition", "offset", "kafka_timestamp", "ingestion_timestamp",
+                   "silver_processed_timestamp", "silver_processed_date"]
+
+
+def stored_rows(raw: DataFrame, table: str, run_id: str, layout: TopicLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """A family table as it is stored: parsed rows, when each was ingested and processed, and the run.
+
+    Parsers hand the message key on as it is, so the ingestion time travels with it.
+    """
+    parsed = FAMILY_PARSERS[table](raw.withColumn("message_key", F.struct("message_key", "ingestion_timestamp")), layout)
+    return parsed.withColumns({
+        "message_key": F.col("message_key.message_key"),
+        "ingestion_timestamp": F.col("message_key.ingestion_timestamp"),
+        "silver_processed_timestamp": F.current_timestamp(),
+        "silver_processed_date": utc_date(F.current_timestamp()),
+        "run_id": F.lit(run_id)})
+
+
 def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, checkpoint_root: str,
                        run_id: str, layout: TopicLayout = DEFAULT_LAYOUT) -> dict[str, int]:
     """Parse the raw rows not yet seen into each family table; returns rows written per table.
 
     Each family reads only its partition of the raw table.  Stored rows carry
-    ``run_id`` so that later steps can tell which events a run touched.  The
+    ``run_id`` so that later steps can tell which events a run touched, and the
+    times at which the record was ingested and processed.  The
     seven streams run side by side and each stops when its input is consumed.
     """
     queries = {}
-    for table, parser in FAMILY_PARSERS.items():
-        src = read_raw_stream(spark, raw_path, TABLE_FAMILY[table])
-        out = parser(src, layout).withColumn("run_id", F.lit(run_id))
+    for table in FAMILY_PARSERS:
+        out = stored_rows(read_raw_stream(spark, raw_path, TABLE_FAMILY[table]), table, run_id, layout)
         queries[table] = (out.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", f"{checkpoint_root}/{table}")
                           .trigger(availableNow=True).start(f"{silver_root}/{table}"))
@@ -38,10 +59,10 @@ def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, che
 
 
 def family_schema(spark: SparkSession, table: str, layout: TopicLayout = DEFAULT_LAYOUT):
-    """Schema of a stored family table (the parser's columns plus ``run_id``)."""
+    """Schema of a stored family table."""
     from .bronze import RAW_SCHEMA
     empty = spark.createDataFrame([], RAW_SCHEMA)
-    return FAMILY_PARSERS[table](empty, layout).withColumn("run_id", F.lit("")).schema
+    return stored_rows(empty, table, "", layout).schema
 
 
 def read_family(spark: SparkSession, silver_root: str, table: str) -> DataFrame:
@@ -57,3 +78,10 @@ def family_table_sizes(spark: SparkSession, silver_root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silver_lineage(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Every stored family row traced to its broker position, with its ingestion and processing times."""
+    parts = [read_family(spark, silver_root, t).select(F.lit(t).alias("table_name"), *LINEAGE_COLUMNS)
+             for t in FAMILY_PARSERS]
+    return reduce(DataFrame.unionByName, parts)

@@ -197,13 +197,13 @@ def test_heartbeat_gaps_across_empty_blocks(spark):
     assert got == want and len(want) > 10
 
 
-def test_retrieval_in_small_chunks_equals_one_chunk(spark):
+def test_retrieval_in_small_blocks_equals_one_block(spark):
     from conftest import data_dir
     from skyalerts.plans import inputs
     q = inputs.table(spark, data_dir("sf0.01"), "query_vectors")
     v = inputs.table(spark, data_dir("sf0.01"), "event_vectors")
     cols = ["query_id", "rank", "vec_id", "event_id", "score"]
-    one = sorted(tuple(r[c] for c in cols) for r in vectors.narrative_retrieval(spark, q, v, k=5).collect())
+    one = sorted(tuple(r[c] for c in cols) for r in vectors.narrative_retrieval(q, v, k=5).collect())
     many = sorted(tuple(r[c] for c in cols)
-                  for r in vectors.narrative_retrieval(spark, q, v, k=5, chunk=3).collect())
+                  for r in vectors.narrative_retrieval(q, v, 5, block_requests=2, block_vectors=50).collect())
     assert one == many and len(one) == 5 * q.count()

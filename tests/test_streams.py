@@ -22,7 +22,7 @@ from skyalerts.sources.messages import read_message_stream, read_messages
 from skyalerts.streaming import refresh, windows
 from skyalerts.streaming.bronze import read_raw, read_raw_stream, run_bronze_ingest
 from skyalerts.streaming.dedup import run_dedup_stream
-from skyalerts.streaming.silver import read_family
+from skyalerts.streaming.silver import read_family, silver_lineage
 
 SUMMARY_COLS = ["event_id", "event_time", "circular_count", "last_date", "alert_type", "alert_context",
                 "scientific_narrative"]
@@ -64,11 +64,23 @@ def test_daily_refresh_across_runs_equals_batch(spark, slices):
     assert raw_count == raw_messages(read_messages(spark, inbox)).count()
     sizes = {t: read_family(spark, refresh.Workspace(ws).silver, t).count() for t in FAMILY_PARSERS}
 
+    def traced():
+        rows = silver_lineage(spark, refresh.Workspace(ws).silver).collect()
+        return {(r.topic, r.partition, r.offset): r for r in rows}
+
+    before = traced()
+    landed = {(r.topic, r.partition, r.offset): r.ingestion_timestamp
+              for r in read_raw(spark, refresh.Workspace(ws).raw).drop("value").collect()}
+    assert {k: r.ingestion_timestamp for k, r in before.items()} == landed
+    assert all(None not in r and r.ingestion_timestamp <= r.silver_processed_timestamp for r in before.values())
+
     # A run with no new input changes no table.
     refresh.daily_refresh(spark, read_message_stream(spark, inbox), ws)
     assert read_raw(spark, refresh.Workspace(ws).raw).count() == raw_count
     assert {t: read_family(spark, refresh.Workspace(ws).silver, t).count() for t in FAMILY_PARSERS} == sizes
 
+    assert traced() == before
+
     stored = {r["table_name"]: r["total_rows"] for r in spark.read.parquet(os.path.join(ws, "status_report")).collect()}
     assert stored["raw_messages"] == raw_count and len(stored) == 9
     status = {r["table_name"]: r for r in refresh.refresh_status(spark, ws).collect()}
