@@ -54,7 +54,9 @@ def _top_hits(k: int):
         best = np.full((len(asked), 0), -np.inf)
         at = np.zeros((len(asked), 0), np.int64)
         for top in range(0, len(ids), SCORE_SLICE):
-            s = np.nan_to_num(asked @ _units(vectors["vector"].iloc[top:top + SCORE_SLICE]).T, nan=-np.inf)
+            # Unlike a matrix product, einsum rounds alike in blocks of any shape, so equal vectors tie.
+            s = np.einsum("id,jd->ij", asked, _units(vectors["vector"].iloc[top:top + SCORE_SLICE]))
+            s = np.nan_to_num(s, nan=-np.inf)
             place = np.broadcast_to(np.arange(top, top + s.shape[1]), s.shape)
             best, at = np.concatenate([best, s], axis=1), np.concatenate([at, place], axis=1)
             first = np.lexsort((ids[at], -best), axis=-1)[:, :k]
