@@ -54,7 +54,7 @@ def event_triggers(notices: DataFrame, gw_alerts: DataFrame) -> DataFrame:
 
 
 def followup_timeline(circulars: DataFrame, notices: DataFrame, gw_alerts: DataFrame) -> DataFrame:
-    """Per circular: delay since trigger, team, band, detection status, brightness.
+    """Per circular: delay since trigger, team, band, detection status, brightest magnitude.
 
     ``first_detection`` marks the earliest detection (by creation time and
     position) per event and band, found with a grouped ``min_by`` so a busy
@@ -69,7 +69,7 @@ def followup_timeline(circulars: DataFrame, notices: DataFrame, gw_alerts: DataF
         F.when(team != "", strip(team)).otherwise(submitter_group).alias("team"),
         _band(text).alias("band"),
         _status(text).alias("status"),
-        F.try_element_at(mags, F.lit(1)).cast("double").alias("magnitude"))
+        F.array_min(F.transform(mags, lambda m: m.cast("double"))).alias("magnitude"))
     triggers = event_triggers(notices, gw_alerts)
     timed = (rows.join(triggers, "event_id", "left")
              .withColumn("delay_seconds", seconds_between(F.col("created_on"), F.col("trigger_time"))))
