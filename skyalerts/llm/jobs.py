@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_dedup, packing, quality, simhash, token_counts, url_filter, vector_dedup
+from . import (byte_bpe, exact_dedup, importance_sampling, license_scan, packing, quality, simhash, token_counts,
+               url_filter, vector_dedup, whitening)
 
 #: Verdict, host and start of the path of the rules for web pages.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
@@ -71,3 +72,19 @@ def url_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The deciding rule and verdict of every page's address."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return url_filter.filter_urls(_table(spark, base_dir, "pages"), rules)
+
+
+def whitened_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four strongest whitened components of every vector."""
+    return whitening.whiten(_table(spark, base_dir, "embeddings"), components=4)
+
+
+def license_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.license_labels(_table(spark, base_dir, "documents"))
+
+
+def benchmark_like_sample_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weights of all documents, and a sample of 5% that resembles the benchmark texts."""
+    return importance_sampling.sample_like_target(_table(spark, base_dir, "documents"),
+                                                  _table(spark, base_dir, "benchmark"), percent=5)
