@@ -61,6 +61,12 @@ class TokenLengths(dict):
     def __missing__(self, word: str) -> int:
         return len(self._others[word]) // 4
 
+    def of_text(self, text: str | None) -> int:
+        """The token count of a whole text."""
+        found = words(text)
+        self._others.learn([w for w in found if w not in self])
+        return sum(map(self.__getitem__, found))
+
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
     """Size of every document: ``doc_id, n_bytes`` (UTF-8), ``n_tokens, over_limit``.
@@ -77,7 +83,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lengths = TokenLengths(shared.value, spec)
         for texts in batches:
-            yield pd.Series([sum(map(lengths.__getitem__, words(t))) for t in texts], dtype="int64")
+            yield pd.Series(list(map(lengths.of_text, texts)), dtype="int64")
 
     n_tokens = F.pandas_udf(count, "long")(F.col("text"))
     return (docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
