@@ -71,22 +71,25 @@ def words(text: str | None) -> list[str]:
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers, remembered for up to ``limit`` words.
 
-    At the limit all are forgotten; the frequent ones are soon known again.
+    The first words seen are the frequent ones; beyond the limit further words
+    are remembered for one text only.
     """
 
-    def __init__(self, spec: str, limit: int = 600_000):
+    def __init__(self, spec: str, limit: int = 800_000):
         super().__init__()
         tokenizer = _tokenizer(spec)
         self._encode = _encoder(tokenizer)
         self._ends = _word_ends(tokenizer, spec)
         self._limit = limit
+        self._passing: list[str] = []
 
     def learn(self, text_words: list[str]) -> None:
         """Encodes the new words among these that are letters only, apart from stops after them, in one call."""
         if self._ends is None:
             return
-        if len(self) > self._limit:
-            self.clear()
+        for word in self._passing:
+            self.pop(word, None)
+        self._passing = []
         new = {w.rstrip(STOPS) for w in text_words if w not in self}
         plain = [w for w in new if len(w) <= 64 and w not in self and _is_plain(w)]
         if not plain:
@@ -98,12 +101,15 @@ class WordIds(dict):
             for word, end in zip(plain, ends.tolist()):
                 self[word] = data[at:end]
                 at = end
+        if len(self) > self._limit:
+            self._passing = plain
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(STOPS)
         if len(stem) < len(word) and _is_plain(stem):
-            return self[stem] + self[word[len(stem):]]
-        ids = np.array(self._encode(word), dtype="<u4").tobytes()
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = np.array(self._encode(word), dtype="<u4").tobytes()
         if len(self) <= self._limit and len(word) <= 64:
             self[word] = ids
         return ids
