@@ -56,14 +56,13 @@ def ngram_hashes(text: bytes | None) -> Iterator[int]:
 
 def _buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in batches:
-        yield pd.Series([(np.fromiter(ngram_hashes(t), np.uint32) % BUCKETS).astype(np.int16) for t in texts],
+        yield pd.Series([(np.fromiter(ngram_hashes(t), np.uint32) % BUCKETS).astype("<u2").tobytes() for t in texts],
                         dtype="object")
 
 
 def with_buckets(texts: DataFrame) -> DataFrame:
-    """The columns of ``texts`` but its ``text``, and ``buckets``, one for each n-gram."""
-    buckets = F.pandas_udf(_buckets, "array<short>")(F.col("text").cast("binary"))
-    return texts.withColumn("buckets", buckets).drop("text")
+    """The columns of ``texts`` but its ``text``, and ``buckets``, two bytes for each n-gram."""
+    return texts.withColumn("buckets", F.pandas_udf(_buckets, "binary")(F.col("text").cast("binary"))).drop("text")
 
 
 def bucket_counts(hashed: DataFrame) -> list[int]:
@@ -73,7 +72,7 @@ def bucket_counts(hashed: DataFrame) -> list[int]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for buckets in batch["buckets"]:
-                total += np.bincount(buckets, minlength=BUCKETS)
+                total += np.bincount(np.frombuffer(buckets, "<u2"), minlength=BUCKETS)
         hit = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": hit, "uses": total[hit]})
 
@@ -129,12 +128,12 @@ def sample_like_target(docs: DataFrame, target: DataFrame, percent: int = SHARE_
 
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series([int(gains[buckets].sum()) for buckets in rows], dtype="int64")
+            yield pd.Series([int(gains[np.frombuffer(buckets, "<u2")].sum()) for buckets in rows], dtype="int64")
 
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     noise = F.floor(-float(LOG_UNITS) * F.log(-F.log(uniform)))
-    scored = (hashed.select("doc_id", F.size("buckets").cast("long").alias("n_features"),
+    scored = (hashed.select("doc_id", (F.octet_length("buckets") / 2).cast("long").alias("n_features"),
                             F.pandas_udf(weigh, "long")("buckets").alias("weight"))
               .withColumn("score", F.col("weight") + noise).checkpoint())
     # A text of w words has w + (w - 1) + (w - 2) n-grams.
