@@ -12,7 +12,7 @@ from .crossmatch import best_position, circle_pairs
 from .events import LATEST
 from .text_mining import redshift, t90
 
-BURST_NAME = r"^GRB \d{6}[A-Z]+$"
+BURST_NAME = r"^GRB \d{6}[A-Z]+\z"
 
 
 def burst_catalog(notices: DataFrame, packets: DataFrame, circulars: DataFrame, window_s: float = 60) -> DataFrame:
@@ -98,16 +98,13 @@ def multimessenger_events(gw_alerts: DataFrame, notices: DataFrame, seconds: flo
     checkpoint_root(gw_alerts.sparkSession)
     # Notices near a candidate in time: a small table, written once and read by both sides.
     matched = cand.join(near, "_b").filter(diff <= seconds).drop("_b").checkpoint()
-    max_gamma = (matched.filter(F.col("messenger") == "Gamma-ray")
-                 .agg(F.max("ra_dec_error")).first()[0])
     gamma = matched.filter(F.col("messenger") == "Gamma-ray").select(
         "superevent_id", F.col("notice_id").alias("gamma_id"), F.col("ra").alias("l_ra"),
         F.col("dec").alias("l_dec"), F.col("ra_dec_error").alias("l_radius"))
     nu = matched.filter(F.col("messenger") == "Neutrino").select(
         "superevent_id", F.col("notice_id").alias("neutrino_id"), F.col("ra").alias("r_ra"),
         F.col("dec").alias("r_dec"), F.col("ra_dec_error").alias("r_radius"))
-    pairs = circle_pairs(gamma, nu, cell_deg, keys=["superevent_id"],
-                         max_left_radius=max_gamma if max_gamma is not None else 0.0)
+    pairs = circle_pairs(gamma, nu, cell_deg, keys=["superevent_id"])
     sets = (pairs.groupBy("superevent_id")
             .agg(F.array_sort(F.collect_set("gamma_id")).alias("gamma_ids"),
                  F.array_sort(F.collect_set("neutrino_id")).alias("neutrino_ids")))

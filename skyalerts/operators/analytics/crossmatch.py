@@ -5,55 +5,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ...functions.sky import angular_separation, covering_cells, home_cell
+from ...functions.sky import angular_separation, circle_level, covering_cells, home_cell
+from ...session import checkpoint_root
 
 DEFAULT_CELL_DEG = 1.0
 
 
+def _levels(circles: DataFrame) -> list[int]:
+    """The grid levels that occur among the circles, a dozen at most."""
+    return sorted(r["level"] for r in circles.select("level").distinct().collect())
+
+
 def circle_pairs(left: DataFrame, right: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                 point_radius: float | None = None, keys: list[str] | None = None,
-                 max_left_radius: float | None = None) -> DataFrame:
+                 keys: list[str] | None = None) -> DataFrame:
     """Pairs of circles whose centres are at most ``l_radius + r_radius`` degrees apart.
 
     ``left`` has ``l_ra, l_dec, l_radius`` and ``right`` has ``r_ra, r_dec,
     r_radius`` (other columns pass through; ``keys`` are extra equi-join
-    columns present on both sides).  Right circles up to ``point_radius``
-    stay in their home cell and left circles are replicated over the cells
-    their circle grown by ``point_radius`` touches; wider right circles are
-    replicated themselves by their radius plus the largest left radius, with
-    left circles at home.  Each pair therefore meets in exactly one cell.
-    The output adds ``sep_deg``.  When ``max_left_radius`` is not given, the
-    left side is checkpointed and its largest radius read from the copy, so
-    its lineage is not computed twice.
+    columns present on both sides).  Circles without a position or radius pair
+    with none.
+
+    Every circle belongs to the grid level that fits it.  A pair meets at the
+    coarser level of the two: the wider circle is copied to the few cells there
+    that it touches when grown by half a cell, and the other waits in the cell
+    of its centre.  So each pair meets in exactly one cell, and a wide circle adds
+    a handful of rows.  The left side is written to the checkpoint folder, so
+    that it is not computed twice.  The output adds ``sep_deg``.
     """
-    keys = keys or []
-    pr = cell_deg / 2 if point_radius is None else point_radius
-    small = right.filter(F.col("r_radius") <= pr)
-    wide = right.filter(F.col("r_radius") > pr)
-    if max_left_radius is None:
-        from ...session import checkpoint_root
-        checkpoint_root(left.sparkSession)
-        left = left.checkpoint()
-        max_left = left.agg(F.max("l_radius")).first()[0]
-    else:
-        max_left = max_left_radius
-
-    l_cover = left.withColumn("_cell", F.explode(covering_cells(
-        F.col("l_ra"), F.col("l_dec"), F.col("l_radius") + pr, cell_deg)))
-    r_home = small.withColumn("_cell", home_cell(F.col("r_ra"), F.col("r_dec"), cell_deg))
-    near = l_cover.join(r_home, [*keys, "_cell"])
-
-    if max_left is None:
-        matched = near
-    else:
-        l_home = left.withColumn("_cell", home_cell(F.col("l_ra"), F.col("l_dec"), cell_deg))
-        r_cover = wide.withColumn("_cell", F.explode(covering_cells(
-            F.col("r_ra"), F.col("r_dec"), F.col("r_radius") + F.lit(float(max_left)), cell_deg)))
-        matched = near.unionByName(l_home.join(r_cover, [*keys, "_cell"]))
+    checkpoint_root(left.sparkSession)
+    sides = []
+    for side, name in ((left, "l"), (right, "r")):
+        ra, dec, radius = (F.col(f"{name}_{c}") for c in ("ra", "dec", "radius"))
+        known = side.filter(ra.isNotNull() & dec.isNotNull() & radius.isNotNull())
+        sides.append((known.withColumn("level", circle_level(radius, cell_deg)), ra, dec, radius))
+    sides[0] = (sides[0][0].checkpoint(), *sides[0][1:])
+    levels = [_levels(side[0]) for side in sides]
+
+    def at_home(side: int, coarser: bool) -> DataFrame:
+        circles, ra, dec, _ = sides[side]
+        others = F.array(*map(F.lit, levels[1 - side])).cast("array<int>")
+        above = F.filter(others, lambda x: x > F.col("level") if coarser else x >= F.col("level"))
+        return (circles.withColumn("level", F.explode(above))
+                .withColumn("cell", home_cell(ra, dec, F.col("level"), cell_deg)).drop("level"))
+
+    def spread(side: int) -> DataFrame:
+        circles, ra, dec, radius = sides[side]
+        grown = radius + F.pow(F.lit(2.0), F.col("level")) * (cell_deg / 2)
+        return circles.withColumn("cell", F.explode(covering_cells(ra, dec, grown, F.col("level"), cell_deg))).drop("level")
+
+    on = [*(keys or []), "cell"]
+    met = at_home(0, False).join(spread(1), on).unionByName(spread(0).join(at_home(1, True), on))
     sep = angular_separation(F.col("l_ra"), F.col("l_dec"), F.col("r_ra"), F.col("r_dec"))
-    return (matched.withColumn("sep_deg", sep)
-            .filter(F.col("sep_deg") <= F.col("l_radius") + F.col("r_radius"))
-            .drop("_cell"))
+    return (met.withColumn("sep_deg", sep)
+            .filter(F.col("sep_deg") <= F.col("l_radius") + F.col("r_radius")).drop("cell"))
 
 
 def catalog_sources(catalog: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def sky_crossmatch(notices: DataFrame, catalog: DataFrame, max_error_deg: float
     right = catalog_sources(catalog).select(
         "source_id", "source_type", F.col("ra").alias("r_ra"), F.col("dec").alias("r_dec"),
         F.coalesce(F.col("pos_error_deg"), F.lit(0.0)).alias("r_radius"))
-    return (circle_pairs(left, right, cell_deg, max_left_radius=max_error_deg)
+    return (circle_pairs(left, right, cell_deg)
             .select("topic", "partition", "offset", "notice_id", "source_id", "source_type", "sep_deg"))
 
 
@@ -99,20 +103,17 @@ def best_positions(notices: DataFrame) -> DataFrame:
 def catalog_enrichment(summary: DataFrame, notices: DataFrame, catalog: DataFrame,
                        cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Each summarised event with the nearest catalogue source inside its best error circle."""
-    from ...session import checkpoint_root
     checkpoint_root(summary.sparkSession)
     pos = best_positions(notices).withColumnRenamed("notice_id", "event_id")
     # One row per event: a small table, written once and read by both joins.
     events = summary.select("event_id").join(pos, "event_id", "left").checkpoint()
-    max_error = events.agg(F.max("best_error")).first()[0]
     left = events.filter(F.col("best_ra").isNotNull()).select(
         "event_id", F.col("best_ra").alias("l_ra"), F.col("best_dec").alias("l_dec"),
         F.col("best_error").alias("l_radius"))
     right = catalog_sources(catalog).select(
         "source_id", "source_type", "redshift", F.col("ra").alias("r_ra"), F.col("dec").alias("r_dec"),
         F.coalesce(F.col("pos_error_deg"), F.lit(0.0)).alias("r_radius"))
-    pairs = circle_pairs(left, right, cell_deg,
-                         max_left_radius=max_error if max_error is not None else 0.0)
+    pairs = circle_pairs(left, right, cell_deg)
     nearest = (pairs.groupBy("event_id")
                .agg(F.min_by(F.struct("source_id", "source_type", "redshift", "sep_deg"),
                              F.struct("sep_deg", "source_id")).alias("_m"))

@@ -15,7 +15,7 @@ CIRCULAR_SCHEMA = ("circularId STRING, eventId STRING, subject STRING, body STRI
 
 def event_class(event_id: Column) -> Column:
     """Event class from its name: ``GW`` for S or MS + six digits + letters, else the leading letters."""
-    gw = event_id.rlike(r"^M?S\d{6}[A-Za-z]+$")
+    gw = event_id.rlike(r"^M?S\d{6}[A-Za-z]+\z")
     lead = F.regexp_extract(event_id, r"^[A-Za-z]+", 0)
     return F.when(gw, F.lit("GW")).when(lead != "", lead)
 

@@ -29,8 +29,11 @@ def notice_columns(raw: DataFrame, layout: TopicLayout = DEFAULT_LAYOUT) -> Data
                                      F.from_json(F.col("notice_json"), NOTICE_SCHEMA))))
     p = F.col("_p")
     v = F.coalesce(p["id"], p["event_name"])
+    # A text that only looks like a list is one value; this second reading tells them apart.
+    listed = F.from_json(F.col("notice_json"), "id ARRAY<STRING>, event_name ARRAY<STRING>")
+    values = F.when(p["id"].isNotNull(), listed["id"]).otherwise(listed["event_name"])
     ids = (F.when(v.isNull(), F.lit(None).cast("array<string>"))
-           .when(F.json_array_length(v).isNotNull(), F.from_json(v, "array<string>"))
+           .when(F.json_array_length(v).isNotNull(), F.coalesce(values, F.array(v)))
            .otherwise(F.array(v)))
     mission_name = p["mission"]
     ra, dec = to_double(p["ra"]), to_double(p["dec"])

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from skyalerts.functions import sky
 from skyalerts.operators import quality
 from skyalerts.operators.analytics import crossmatch, events, vectors
 from skyalerts.operators.ordered import ordered_collect, ordered_join
@@ -22,21 +23,32 @@ def _sep(a, b):
 def test_circle_pairs_equal_brute_force(spark):
     rng = random.Random(3)
     left = [(i, rng.uniform(0, 360), rng.choice([rng.uniform(-90, 90), rng.uniform(85, 90), -89.9]),
-             rng.choice([0.0, 0.3, 1.0, 2.5])) for i in range(150)]
+             rng.choice([0.0, 0.3, 1.0, 2.5, 40.0])) for i in range(150)]
     right = [(j, rng.uniform(0, 360), rng.choice([rng.uniform(-90, 90), rng.uniform(86, 90)]),
-              rng.choice([0.0, 0.2, 0.4, 3.0, 12.0])) for j in range(300)]
+              rng.choice([0.0, 0.2, 0.4, 3.0, 12.0, 95.0, 180.0])) for j in range(300)]
     # Points near the RA wrap and at the poles.
     left += [(1000, 359.9, 10.0, 0.5), (1001, 0.0, 90.0, 1.0)]
     right += [(2000, 0.1, 10.1, 0.0), (2001, 180.0, 89.5, 0.0)]
     ldf = spark.createDataFrame(left, "lid int, l_ra double, l_dec double, l_radius double")
     rdf = spark.createDataFrame(right, "rid int, r_ra double, r_dec double, r_radius double")
-    got = {(r.lid, r.rid) for r in crossmatch.circle_pairs(ldf, rdf, cell_deg=1.0).collect()}
-    want = {(l[0], r[0]) for l in left for r in right
-            if _sep(l[1:3], r[1:3]) <= l[3] + r[3] + 1e-12}
-    assert got == want
+    want = sorted((l[0], r[0]) for l in left for r in right
+                  if _sep(l[1:3], r[1:3]) <= l[3] + r[3] + 1e-12)
+    for cell in (1.0, 0.7):
+        got = sorted((r.lid, r.rid) for r in crossmatch.circle_pairs(ldf, rdf, cell_deg=cell).collect())
+        assert got == want
     assert (1000, 2000) in got and (1001, 2001) in got
 
 
+def test_wide_circles_touch_few_cells(spark):
+    rng = random.Random(4)
+    circles = [(rng.uniform(0, 360), rng.choice([-90.0, -85.0, 0.0, 88.0, rng.uniform(-90, 90)]), 10 ** rng.uniform(-3, 2.2))
+               for _ in range(2000)]
+    df = spark.createDataFrame(circles, "ra double, dec double, r double").withColumn("level", sky.circle_level(F.col("r"), 1.0))
+    grown = F.col("r") + F.pow(F.lit(2.0), F.col("level")) / 2
+    cells = sky.covering_cells(F.col("ra"), F.col("dec"), grown, F.col("level"), 1.0)
+    assert df.select(F.max(F.size(cells)).alias("n")).first().n <= 40
+
+
 def test_connected_components_equal_union_find(spark):
     rng = random.Random(5)
     names = [f"EV{i:03d}" for i in range(60)]
