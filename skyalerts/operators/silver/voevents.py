@@ -26,22 +26,24 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 _ASIDE = r"(?:<\?.*?\?>\s*|<!--.*?-->\s*)*"
 _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>\s*)?"
 _ROOT = rf"(?s)^\s*{_ASIDE}{_DOCTYPE}{_ASIDE}<((?:[\w.\-]+:)?([\w.\-]+))"
-# The tag that closes the document, and a document that is one empty element.
-_END = rf"(?s)</([\w.\-:]+)\s*>\s*{_ASIDE}$"
-_EMPTY_ROOT = rf"{_ROOT}[^<]*/>\s*{_ASIDE}$"
+# What may stand before the root element; group 1 is the document type, whose entities the root may use.
+_PROLOG = rf"(?s)^\s*{_ASIDE}({_DOCTYPE})"
+# The document inside an element of our own, whose children are then its top-level elements.
+_OUTER = "whole-document"
+_TOP_LEVEL_SCHEMA = "xs_any ARRAY<STRING>, _VALUE STRING, _corrupt_record STRING"
 
 
-def ends_with_root(xml: Column) -> Column:
-    """True when nothing but comments follows the root element, and no second ``VOEvent``."""
-    name = F.regexp_extract(xml, _ROOT, 1)
-    closed = (name != "") & (F.regexp_extract(xml, _END, 1) == name)
-    second = F.regexp_count(xml, F.lit(r"<(?:[\w.\-]+:)?VOEvent[\s/>]")) > 1
-    return (closed | xml.rlike(_EMPTY_ROOT)) & ~second
+def has_one_root(xml: Column) -> Column:
+    """True when the text holds a single top-level element, whatever its name, and no text beside it."""
+    inside = F.concat(F.regexp_replace(xml, _PROLOG, f"$1<{_OUTER}>"), F.lit(f"</{_OUTER}>"))
+    top = F.from_xml(inside, _TOP_LEVEL_SCHEMA, XML_OPTIONS)
+    return (top["_corrupt_record"].isNull() & top["_VALUE"].isNull()
+            & (F.coalesce(F.size(top["xs_any"]), F.lit(0)) == 1) & ~F.contains(xml, F.lit(f"</{_OUTER}")))
 
 
 def well_formed(xml: Column, parsed: Column) -> Column:
     """True when the text is one XML document, given what ``from_xml`` made of it."""
-    return xml.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & ends_with_root(xml)
+    return xml.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull() & has_one_root(xml)
 
 
 def is_voevent_xml(xml: Column) -> Column:

@@ -11,6 +11,10 @@ Layout of a workspace folder::
     run_log/               events of every run
     status_report/         the report of the latest run (rows by layer, last-run rows)
     _checkpoints/...       stream progress
+
+The stored merges (``upsert_event_summary``, ``upsert_current_circulars``) read
+the family tables as streams, so a run looks only at rows that it has not merged
+yet to find the keys it must bring up to date.
 """
 
 from __future__ import annotations
@@ -18,15 +22,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gold, monitoring
+from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS, current_circulars
+from ..session import checkpoint_root
 from ..topics import DEFAULT_LAYOUT, SILVER_TABLES, TopicLayout
 from .bronze import read_raw, run_bronze_ingest
-from .silver import read_family, run_silver_refresh
-from .storage import path_exists, read_table
+from .common import run_available
+from .silver import family_schema, read_family, run_silver_refresh
+from .storage import delete_folder, path_exists, read_table, write_counted
 
 PIPELINE_ID = "skyalerts-refresh"
 GOLD_BUCKETS = 64
@@ -44,7 +53,6 @@ class Workspace:
         self.merged_gold = f"{self.root}/event_summary_merged"
         self.run_log = f"{self.root}/run_log"
         self.status = f"{self.root}/status_report"
-        self.merged_runs = f"{self.root}/merged_runs"
         self.current_circulars = f"{self.root}/current_circulars"
         self.checkpoints = f"{self.root}/_checkpoints"
 
@@ -76,6 +84,21 @@ class RunLogger:
             self.rows = []
 
 
+@contextmanager
+def logged_run(spark: SparkSession, ws: Workspace) -> Iterator[RunLogger]:
+    """A run whose events are written to the run log however it ends."""
+    log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
+    log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
+    try:
+        yield log
+        log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
+    except Exception as exc:
+        log.event("update_progress", details={"update_progress": {"state": "FAILED", "error": str(exc)}}, level="ERROR")
+        raise
+    finally:
+        log.flush()
+
+
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, monitoring.RUN_LOG_SCHEMA)
 
@@ -87,14 +110,18 @@ def summary_from_silver(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def refresh_raw_and_silver(spark: SparkSession, messages: DataFrame, ws: Workspace, log: RunLogger,
-                           include_heartbeat: bool = True,
-                           layout: TopicLayout = DEFAULT_LAYOUT) -> dict[str, int]:
+                           include_heartbeat: bool = True, layout: TopicLayout = DEFAULT_LAYOUT,
+                           tables: Collection[str] = SILVER_TABLES) -> dict[str, int]:
+    """Lands new records in the raw table and parses them into ``tables``; returns the rows written to each.
+
+    Families left out are caught up on by the next run that asks for them.
+    """
     n = run_bronze_ingest(spark, messages, ws.raw, f"{ws.checkpoints}/raw_messages",
                           include_heartbeat, layout)
     written = {"raw_messages": n}
     log.flow("raw_messages", written["raw_messages"])
     silver = run_silver_refresh(spark, ws.raw, ws.silver, f"{ws.checkpoints}/silver", log.update_id,
-                                layout)
+                                layout, tables)
     for t, n in silver.items():
         log.flow(t, n)
     written.update(silver)
@@ -112,22 +139,12 @@ def daily_refresh(spark: SparkSession, messages: DataFrame, workspace: str,
     DataFrame of broker records (file or Kafka source).
     """
     ws = Workspace(workspace)
-    log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
-    log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
-    try:
+    with logged_run(spark, ws) as log:
         refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
-        summary_from_silver(spark, ws).write.mode("overwrite").parquet(ws.gold)
-        log.flow("event_summary", spark.read.parquet(ws.gold).count())
+        log.flow("event_summary", write_counted(summary_from_silver(spark, ws),
+                                                lambda df: df.write.mode("overwrite").parquet(ws.gold)))
         gold.store_gold_refresh(read_family(spark, ws.silver, "circulars"),
                                 read_family(spark, ws.silver, "gw_alerts"), ws.gold_events)
-        log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
-    except Exception as exc:
-        log.event("update_progress", details={"update_progress": {"state": "FAILED",
-                                                                   "error": str(exc)}},
-                  level="ERROR")
-        raise
-    finally:
-        log.flush()
     refresh_status(spark, workspace).write.mode("overwrite").parquet(ws.status)
     return spark.read.parquet(ws.gold)
 
@@ -141,28 +158,44 @@ def refresh_status(spark: SparkSession, workspace: str, run_log: DataFrame | Non
 
 
 def merge_by_key(spark: SparkSession, table_path: str, fresh: DataFrame, touched: DataFrame,
-                 key: str, staging: str, buckets: int = GOLD_BUCKETS) -> int:
+                 key: str, buckets: int = GOLD_BUCKETS) -> int:
     """Replace the rows of ``touched`` keys in a bucketed table with ``fresh`` rows.
 
     The table is partitioned by a hash bucket of ``key``.  Only buckets holding
     a touched key are rewritten: their untouched rows and the fresh rows are
-    staged, then swapped in with dynamic partition overwrite.  Rerunning with
-    the same input gives the same table.  Returns the rows staged.
+    staged beside the table, then swapped in with dynamic partition overwrite, and
+    the staged copy goes.  Rerunning with the same input gives the same table.
+    Returns the rows written.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    fresh = fresh.withColumn("bucket", bucket)
-    if not path_exists(spark, table_path):
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    else:
+    rows = fresh = fresh.withColumn("bucket", bucket)
+    if path_exists(spark, table_path):
         stored = spark.read.schema(fresh.schema).parquet(table_path)
         hit = touched.select(bucket.alias("bucket")).distinct()
-        kept = (stored.join(hit, "bucket", "left_semi").join(touched, key, "left_anti")
-                .select(*fresh.columns))
-        kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(fresh.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-    return staged.count()
+        rows = (stored.join(hit, "bucket", "left_semi").join(touched, key, "left_anti")
+                .select(*fresh.columns).unionByName(fresh))
+    staging = f"{table_path}-staged-{uuid.uuid4().hex}"
+    n = write_counted(rows, lambda df: df.write.partitionBy("bucket").parquet(staging))
+    (spark.read.schema(fresh.schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+    delete_folder(spark, staging)
+    return n
+
+
+def _stream_family(spark: SparkSession, ws: Workspace, table: str) -> DataFrame:
+    """A stored family table as a stream of its rows."""
+    return spark.readStream.schema(family_schema(spark, table)).parquet(f"{ws.silver}/{table}")
+
+
+def _merge_touched(spark: SparkSession, keys: DataFrame, checkpoint: str, merge: Callable[[DataFrame], None]) -> None:
+    """Calls ``merge`` with the distinct keys of the rows not merged yet.
+
+    The stream's checkpoint moves on after the merge, so a run that stopped
+    before it leaves its keys to the next one.
+    """
+    checkpoint_root(spark)
+    run_available(keys.writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, _: merge(batch.distinct().checkpoint())))
 
 
 def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: str,
@@ -170,53 +203,39 @@ def upsert_event_summary(spark: SparkSession, messages: DataFrame, workspace: st
                          buckets: int = GOLD_BUCKETS) -> DataFrame:
     """One run that merges only the events touched by new records into the stored summary.
 
-    Touched events are the ids in family rows written by runs not merged yet
-    (this one, and any earlier run that stopped before its merge).  Their
-    summary rows are recomputed from the whole family tables and merged by
-    ``merge_by_key``; untouched events stay as they are and no event is
-    deleted.  The same run keeps the current-circulars table (one row per
-    circular id, its latest version) up to date the same way.
+    Touched events are the ids in family rows not merged yet.  Their summary
+    rows are recomputed from the family tables and merged by ``merge_by_key``;
+    untouched events stay as they are and no event is deleted.  The same run
+    keeps the current-circulars table (one row per circular id, its latest
+    version) up to date the same way.
     """
-    from ..operators.analytics.events import current_circulars
     ws = Workspace(workspace)
-    log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
-    log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
-    refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
-    circ = read_family(spark, ws.silver, "circulars")
-    gw = read_family(spark, ws.silver, "gw_alerts")
-    nt = read_family(spark, ws.silver, "notices")
-    merged = _merged_runs(spark, ws.merged_runs)
-
-    def pending(df):
-        return df.join(merged, "run_id", "left_anti")
-    touched = (pending(circ).select("event_id")
-               .unionByName(pending(gw).select("event_id"))
-               .unionByName(pending(nt).select(F.col("notice_id").alias("event_id")))
-               .filter(F.col("event_id").isNotNull()).distinct())
-    runs = (pending(circ).select("run_id").unionByName(pending(gw).select("run_id"))
-            .unionByName(pending(nt).select("run_id")).distinct()
-            .withColumn("merged_by", F.lit(log.update_id)))
-    fresh = gold.event_summary(circ.join(touched, "event_id", "left_semi"),
-                               gw.join(touched, "event_id", "left_semi"),
-                               nt.join(touched.withColumnRenamed("event_id", "notice_id"), "notice_id",
-                                       "left_semi"))
-    staging = f"{ws.root}/_staging/{log.update_id}"
-    n = merge_by_key(spark, ws.merged_gold, fresh, touched, "event_id", f"{staging}/summary", buckets)
-    touched_ids = (pending(circ).select("circular_id").filter(F.col("circular_id").isNotNull())
-                   .distinct())
-    current = current_circulars(circ.join(touched_ids, "circular_id", "left_semi"))
-    n_current = merge_by_key(spark, ws.current_circulars, current, touched_ids, "circular_id",
-                             f"{staging}/current", buckets)
-    runs.write.mode("append").parquet(ws.merged_runs)
-    log.flow("event_summary", n)
-    log.flow("current_circulars", n_current)
-    log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
-    log.flush()
-    return spark.read.schema(fresh.schema).parquet(ws.merged_gold).select(*gold.EVENT_SUMMARY_COLUMNS)
-
-
-def _merged_runs(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "run_id string")
+    ids = {"circulars": "event_id", "gw_alerts": "event_id", "notices": "notice_id"}
+    with logged_run(spark, ws) as log:
+        refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout, list(ids))
+        circ, gw, nt = (read_family(spark, ws.silver, t) for t in ids)
+
+        def merge(keys: DataFrame) -> None:
+            touched = keys.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
+            fresh = gold.event_summary(circ.join(touched, "event_id", "left_semi"), gw.join(touched, "event_id", "left_semi"),
+                                       nt.join(touched.withColumnRenamed("event_id", "notice_id"), "notice_id", "left_semi"))
+            log.flow("event_summary", merge_by_key(spark, ws.merged_gold, fresh, touched, "event_id", buckets))
+            _merge_circulars(spark, ws, log, circ, keys.select("circular_id"), buckets)
+
+        streams = [_stream_family(spark, ws, t).select(
+            F.col(c).alias("event_id"), (F.col("circular_id") if t == "circulars" else F.lit(None).cast("int")).alias("circular_id"))
+            for t, c in ids.items()]
+        _merge_touched(spark, streams[0].unionByName(streams[1]).unionByName(streams[2]), f"{ws.checkpoints}/event_summary", merge)
+    schema = gold.event_summary(circ, gw, nt).schema
+    return read_table(spark, ws.merged_gold, schema).select(*gold.EVENT_SUMMARY_COLUMNS)
+
+
+def _merge_circulars(spark: SparkSession, ws: Workspace, log: RunLogger, circulars: DataFrame, ids: DataFrame,
+                     buckets: int) -> None:
+    """Brings the given circular ids up to date in the current-circulars table."""
+    touched = ids.filter(F.col("circular_id").isNotNull()).distinct()
+    fresh = current_circulars(circulars.join(touched, "circular_id", "left_semi"))
+    log.flow("current_circulars", merge_by_key(spark, ws.current_circulars, fresh, touched, "circular_id", buckets))
 
 
 def upsert_current_circulars(spark: SparkSession, messages: DataFrame, workspace: str,
@@ -224,33 +243,24 @@ def upsert_current_circulars(spark: SparkSession, messages: DataFrame, workspace
                              buckets: int = GOLD_BUCKETS) -> DataFrame:
     """One run that merges the circular ids touched by new records into the current-circulars table.
 
-    Each touched id's current version (latest record) and version count are
-    recomputed from the whole circulars table and merged by ``merge_by_key``;
-    ids from runs that stopped before their merge are picked up too.
+    Only the circulars are parsed.  Each touched id's current version (latest
+    record) and version count are recomputed and merged by ``merge_by_key``; ids
+    from runs that stopped before their merge are picked up too.
     """
-    from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS, current_circulars
     ws = Workspace(workspace)
-    log = RunLogger(spark, ws.run_log, uuid.uuid4().hex)
-    log.event("create_update", details={"create_update": {"cause": "SCHEDULED"}})
-    refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout)
-    circ = read_family(spark, ws.silver, "circulars")
-    done = f"{ws.root}/merged_runs_current_circulars"
-    pending = circ.join(_merged_runs(spark, done), "run_id", "left_anti")
-    touched = pending.select("circular_id").filter(F.col("circular_id").isNotNull()).distinct()
-    fresh = current_circulars(circ.join(touched, "circular_id", "left_semi"))
-    n = merge_by_key(spark, ws.current_circulars, fresh, touched, "circular_id",
-                     f"{ws.root}/_staging/{log.update_id}/current", buckets)
-    pending.select("run_id").distinct().write.mode("append").parquet(done)
-    log.flow("current_circulars", n)
-    log.event("update_progress", details={"update_progress": {"state": "COMPLETED"}})
-    log.flush()
-    return spark.read.schema(fresh.schema).parquet(ws.current_circulars).select(*CURRENT_CIRCULAR_COLUMNS)
+    with logged_run(spark, ws) as log:
+        refresh_raw_and_silver(spark, messages, ws, log, include_heartbeat, layout, ["circulars"])
+        circ = read_family(spark, ws.silver, "circulars")
+        _merge_touched(spark, _stream_family(spark, ws, "circulars").select("circular_id"), f"{ws.checkpoints}/current_circulars",
+                       lambda ids: _merge_circulars(spark, ws, log, circ, ids, buckets))
+    return read_current_circulars(spark, workspace)
 
 
 def read_current_circulars(spark: SparkSession, workspace: str) -> DataFrame:
-    """The current-circulars table kept by ``upsert_event_summary``."""
-    from ..operators.analytics.events import CURRENT_CIRCULAR_COLUMNS
-    return spark.read.parquet(Workspace(workspace).current_circulars).select(*CURRENT_CIRCULAR_COLUMNS)
+    """The current-circulars table that the merging runs keep."""
+    ws = Workspace(workspace)
+    schema = current_circulars(read_family(spark, ws.silver, "circulars")).schema
+    return read_table(spark, ws.current_circulars, schema).select(*CURRENT_CIRCULAR_COLUMNS)
 
 
 def current_raw(spark: SparkSession, workspace: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +35,20 @@ def stored_rows(raw: DataFrame, table: str, run_id: str, layout: TopicLayout = D
         "run_id": F.lit(run_id)})
 
 
-def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, checkpoint_root: str,
-                       run_id: str, layout: TopicLayout = DEFAULT_LAYOUT) -> dict[str, int]:
-    """Parse the raw rows not yet seen into each family table; returns rows written per table.
+def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, checkpoint_root: str, run_id: str,
+                       layout: TopicLayout = DEFAULT_LAYOUT, tables: Collection[str] = FAMILY_PARSERS) -> dict[str, int]:
+    """Parse the raw rows not yet seen into each of ``tables``; returns rows written per table.
 
     Each family reads only its partition of the raw table.  Stored rows carry
     ``run_id`` so that later steps can tell which events a run touched, and the
     times at which the record was ingested and processed.  The
-    seven streams run side by side and each stops when its input is consumed.
+    streams run side by side and each stops when its input is consumed.  Rows are
+    counted while they are written.
     """
     queries = {}
-    for table in FAMILY_PARSERS:
+    for table in tables:
         out = stored_rows(read_raw_stream(spark, raw_path, TABLE_FAMILY[table]), table, run_id, layout)
+        out = out.observe("written", F.count(F.lit(1)).alias("rows"))
         queries[table] = (out.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", f"{checkpoint_root}/{table}")
                           .trigger(availableNow=True).start(f"{silver_root}/{table}"))
@@ -55,7 +58,8 @@ def run_silver_refresh(spark: SparkSession, raw_path: str, silver_root: str, che
     finally:
         for q in queries.values():
             q.stop()  # the others, when one has failed
-    return {t: read_family(spark, silver_root, t).filter(F.col("run_id") == run_id).count() for t in queries}
+    return {t: sum(p.observedMetrics["written"]["rows"] for p in q.recentProgress if "written" in p.observedMetrics)
+            for t, q in queries.items()}
 
 
 def family_schema(spark: SparkSession, table: str, layout: TopicLayout = DEFAULT_LAYOUT):
