@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ...session import checkpoint_root
+
 SQ_DEG_SPHERE = 129600 / math.pi
 
 
@@ -14,16 +16,22 @@ def skymap_credible_area(pixels: DataFrame, level: float = 0.9) -> DataFrame:
     """Per map: pixels of the credible region at ``level``, its area, peak pixel and total.
 
     Pixels are ranked by probability (ties: smaller pixel) and counted while
-    the running sum, the pixel included, stays below ``level``.  A map never
-    holds more than ``12 * nside^2`` pixels, which bounds the ordered window.
+    the running sum, the pixel included, stays below ``level``.  The ranking is
+    cut into ranges, each summed by a task of its own from the total of the ranges
+    before it, so one large map keeps many tasks busy.
     When a map's total stays below ``level`` every pixel of the sphere counts,
     absent ones included.
     """
-    px = pixels
-    w = (Window.partitionBy("skymap_id").orderBy(F.col("prob").desc(), F.col("ipix").asc())
+    checkpoint_root(pixels.sparkSession)
+    px = (pixels.repartitionByRange("skymap_id", F.desc("prob"), "ipix")
+          .withColumn("_range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("skymap_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (px.groupBy("skymap_id", "_range").agg(F.sum("prob").alias("_total"))
+              .select("skymap_id", "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_before")))
+    w = (Window.partitionBy("skymap_id", "_range").orderBy(F.col("prob").desc(), F.col("ipix").asc())
          .rowsBetween(Window.unboundedPreceding, 0))
-    below = (px.withColumn("_run", F.sum("prob").over(w))
-             .groupBy("skymap_id").agg(F.count_if(F.col("_run") < level).alias("_n")))
+    below = (px.withColumn("_run", F.sum("prob").over(w)).join(starts, ["skymap_id", "_range"])
+             .groupBy("skymap_id").agg(F.count_if(F.col("_before") + F.col("_run") < level).alias("_n")))
     stats = px.groupBy("skymap_id").agg(
         F.first("superevent_id").alias("superevent_id"),
         F.first("nside").alias("nside"),

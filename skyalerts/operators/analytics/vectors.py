@@ -118,8 +118,7 @@ def _band_keys(bits: int, bands: int):
             if planes is None or planes.shape[1] != m.shape[1]:
                 planes = np.random.default_rng(SEED).standard_normal((bands * bits, m.shape[1]))
             codes = ((m @ planes.T) >= 0).reshape(len(pdf), bands, bits) @ weights
-            yield pd.DataFrame({"vec_id": np.repeat(pdf["vec_id"].to_numpy(dtype=np.int64), bands),
-                                "band": np.tile(np.arange(bands), len(pdf)), "code": codes.reshape(-1)})
+            yield pd.DataFrame({"vec_id": pdf["vec_id"], "codes": list(codes)})
 
     return run
 
@@ -132,16 +131,18 @@ def _dot(a, b):
 def similar_events(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Pairs of vectors of different events with cosine similarity at least ``threshold``.
 
-    Candidates are pairs that share a hash band; each candidate gets the exact
-    cosine, so no reported pair is false.  ``hash_shape`` sets the recall.
+    Candidates are pairs that share a hash band, taken from the first band that
+    they share, so each comes up once.  Each gets the exact cosine, so no reported
+    pair is false.  ``hash_shape`` sets the recall.
     """
     v = vectors.select("vec_id", "event_id", "vector")
     shape = hash_shape(v.count(), threshold)
-    keys = v.select("vec_id", "vector").mapInPandas(_band_keys(*shape), "vec_id long, band int, code long")
+    hashed = v.select("vec_id", "vector").mapInPandas(_band_keys(*shape), "vec_id long, codes array<long>")
+    keys = hashed.select("vec_id", "codes", F.posexplode("codes").alias("band", "code"))
+    shared = F.zip_with("a.codes", "b.codes", lambda x, y: x == y)
     cand = (keys.alias("a").join(keys.alias("b"), ["band", "code"])
-            .filter(F.col("a.vec_id") < F.col("b.vec_id"))
-            .select(F.col("a.vec_id").alias("vec_id_a"), F.col("b.vec_id").alias("vec_id_b"))
-            .distinct())
+            .filter((F.col("a.vec_id") < F.col("b.vec_id")) & (F.array_position(shared, True) == F.col("band") + 1))
+            .select(F.col("a.vec_id").alias("vec_id_a"), F.col("b.vec_id").alias("vec_id_b")))
     a = v.select(F.col("vec_id").alias("vec_id_a"), F.col("event_id").alias("event_id_a"),
                  F.col("vector").alias("_va"))
     b = v.select(F.col("vec_id").alias("vec_id_b"), F.col("event_id").alias("event_id_b"),

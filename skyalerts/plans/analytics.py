@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from ..operators import gold
 from ..operators.analytics import (bursts, category_model, counterparts, crossmatch, events, followup, light_curves,
-                                   refinements, skymaps, text_mining, vectors)
+                                   refinements, skymaps, text_mining, transients, vectors)
+from ..session import new_workspace
 from . import inputs
 
 
@@ -144,6 +145,12 @@ def similar_events_job(spark, base_dir):
 
 
 def circular_category_model_job(spark, base_dir):
-    """Categories predicted by a classifier trained on hand labels."""
-    return category_model.circular_category_model(_fam(spark, base_dir, "circulars"),
-                                                  inputs.table(spark, base_dir, "circular_labels"))
+    """Categories predicted by a classifier trained on hand labels; its held-out accuracy is stored as well."""
+    return category_model.circular_category_model(
+        _fam(spark, base_dir, "circulars"), inputs.table(spark, base_dir, "circular_labels"),
+        report_path=f"{new_workspace(spark, 'category-model')}/held_out_accuracy")
+
+
+def unified_transients_job(spark, base_dir):
+    """One row per physical transient, uniting notices that missions issued under different names."""
+    return transients.unified_transients(_fam(spark, base_dir, "notices"), _fam(spark, base_dir, "circulars"))

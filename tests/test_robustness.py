@@ -7,22 +7,27 @@ import glob
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import messages, record
 from skyalerts.operators import gold
-from skyalerts.operators.analytics import followup, vectors
+from skyalerts.operators.analytics import bursts, followup, vectors
 from skyalerts.operators.monitoring import layer_row_counts
 from skyalerts.operators.reports import silver_row_counts
 from skyalerts.operators.routing import raw_messages
 from skyalerts.operators.silver import FAMILY_PARSERS
 from skyalerts.sources.kafka import kafka_options
-from skyalerts.streaming import bronze
+from skyalerts.streaming import bronze, refresh
 from skyalerts.streaming.silver import read_family
 
 
-def parsed(spark, table, topic, payloads):
+def inputs_of(spark, table, topic, payloads):
     rows = [record(topic, p, i) for i, p in enumerate(payloads)]
-    return FAMILY_PARSERS[table](raw_messages(messages(spark, rows))).orderBy("offset").collect()
+    return FAMILY_PARSERS[table](raw_messages(messages(spark, rows)))
+
+
+def parsed(spark, table, topic, payloads):
+    return inputs_of(spark, table, topic, payloads).orderBy("offset").collect()
 
 
 def test_creation_times_that_fit_no_timestamp(spark):
@@ -43,23 +48,57 @@ def test_xml_variants(spark):
     good = ['<?xml version="1.0"?>\n<!DOCTYPE VOEvent [<!ENTITY a "b">]>\n<VOEvent ivorn="i" role="test"/>',
             '<v:VOEvent xmlns:v="u" ivorn="i" role="test"></v:VOEvent><!-- end -->\n',
             '<VOEvent ivorn="i" role="test"><Why><Inference/><Inference><Concept>c</Concept></Inference></Why>'
-            '<How/><How><Description>d</Description></How><Who><Date>2024-06-15</Date></Who></VOEvent>']
-    bad = ['<VOEvent ivorn="i"/> tail', '<VOEvent ivorn="i"></VOEvent><VOEvent/>', '<VOEvent ivorn="i"></VOEvent><b></b>']
+            '<How/><How><Description>d</Description></How><Who><Date>2024-06-15</Date></Who></VOEvent>',
+            '<VOEvent ivorn="i" role="test"><!-- <VOEvent > --></VOEvent>',
+            '<VOEvent ivorn="i" role="test"><![CDATA[ <VOEvent ></b> ]]></VOEvent>',
+            '<!-- <b> --><VOEvent ivorn="i" role="test">&#65;</VOEvent>']
+    bad = ['<VOEvent ivorn="i"/> tail', '<VOEvent ivorn="i"></VOEvent><VOEvent/>', '<VOEvent ivorn="i"></VOEvent><b></b>',
+           '<a></a><a></a>', 'text <VOEvent ivorn="i"/>', '<VOEvent ivorn="i"/></whole-document><whole-document>']
     got = parsed(spark, "voevents", "relay.classic.voevent.X", good + bad)
-    assert [r.parse_error is None for r in got] == [True] * 3 + [False] * 3
-    assert [(r.ivorn, r.role) for r in got[:3]] == [("i", "test")] * 3
+    assert [r.parse_error is None for r in got] == [True] * len(good) + [False] * len(bad)
+    assert [(r.ivorn, r.role) for r in got[:len(good)]] == [("i", "test")] * len(good)
     assert (got[2].concept, got[2].description) == ("c", "d")
     assert got[2].voevent_date == dt.datetime(2024, 6, 15)
 
 
 def test_notice_values(spark):
     got = parsed(spark, "notices", "relay.notices.a.b",
-                 [{"id": "[GRB 1]", "n_events": 7.0, "trigger_time": "2024-06-15"}, {"id": ["a", "b"], "n_events": 7.5}])
+                 [{"id": "[GRB 1]", "n_events": 7.0, "trigger_time": "2024-06-15"}, {"id": ["a", "b"], "n_events": 7.5},
+                  {"id": '["a","b"]'}, {"event_name": ["c"]}, {"event_name": "[]"}])
+    assert [r.notice_ids for r in got[2:]] == [['["a","b"]'], ["c"], ["[]"]]
+    got = got[:2]
     assert got[0].notice_ids == ["[GRB 1]"] and got[1].notice_ids == ["a", "b"]
     assert [r.n_events for r in got] == [7, None]
     assert got[0].trigger_time == dt.datetime(2024, 6, 15)
 
 
+def test_names_that_end_in_a_line_feed_are_other_names(spark):
+    names = ["GRB 240101A", "GRB 240101A\n"]
+    notices = inputs_of(spark, "notices", "relay.notices.a.b", [{"id": n, "ra": 1.0, "dec": 1.0} for n in names])
+    circulars = inputs_of(spark, "circulars", "relay.circulars", [{"circularId": 1, "eventId": e} for e in ("S240101a", "S240101a\n")])
+    assert [r.event_type for r in circulars.orderBy("offset").collect()] == ["GW", "S"]
+    packets = inputs_of(spark, "packets", "relay.classic.binary.X", [])
+    assert [r.burst_id for r in bursts.burst_catalog(notices, packets, circulars).collect()] == names[:1]
+
+
+def test_a_failed_run_is_logged_and_rows_are_counted(spark):
+    root = tempfile.mkdtemp(prefix="skyalerts-test-")
+    ws = refresh.Workspace(root)
+    with pytest.raises(ZeroDivisionError):
+        with refresh.logged_run(spark, ws) as log:
+            log.flow("raw_messages", 1)
+            1 / 0
+    events = refresh.read_run_log(spark, ws.run_log).collect()
+    assert {(r.event_type, r.level) for r in events} == {
+        ("create_update", "INFO"), ("flow_progress", "INFO"), ("update_progress", "ERROR")}
+    keys = lambda n: spark.range(n).withColumn("v", F.lit(n))
+    for n, written in ((10, 10), (3, 10)):
+        assert refresh.merge_by_key(spark, f"{root}/t", keys(n), keys(n).select("id"), "id", buckets=1) == written
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/t").select("id", "v").collect())) == [
+        (i, 3 if i < 3 else 10) for i in range(10)]
+    assert not glob.glob(f"{root}/t-staged-*")
+
+
 def test_a_damaged_table_is_an_error_and_a_missing_one_is_empty(spark):
     root = tempfile.mkdtemp(prefix="skyalerts-test-")
     assert read_family(spark, root, "circulars").count() == 0
@@ -112,7 +151,6 @@ def test_zero_vectors_are_similar_to_nothing(spark):
     ("The optical afterglow is detected", "detected", "optical"),
     ("Gamma-ray emission, upper limit", "upper_limit", "gamma"), ("Hello", "unknown", None)])
 def test_followup_rules(spark, text, status, band):
-    from pyspark.sql import functions as F
     row = spark.range(1).select(followup._status(F.lit(text)), followup._band(F.lit(text))).first()
     assert tuple(row) == (status, band)
 
