@@ -108,6 +108,7 @@ class ByteBpe(dict):
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._bytes = {rank: token for token, rank in self.ranks.items()}
+        self.size = max(self._bytes, default=-1) + 1
         self._digits = {rank: str(rank) for rank in self._bytes}
         self._pieces = regex.compile(pattern).findall
 
@@ -129,7 +130,7 @@ class ByteBpe(dict):
 
 
 @lru_cache(maxsize=1)
-def _shared(rank_file: bytes, pattern: str) -> ByteBpe:
+def shared_codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """The codec of this worker process, kept between tasks."""
     return ByteBpe(rank_file, pattern)
 
@@ -144,7 +145,7 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
     """Token ids (array of int) of each text, without special tokens; empty for null and empty texts."""
 
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _shared(rank_file, pattern)
+        codec = shared_codec(rank_file, pattern)
         for texts in batches:
             yield pd.Series([np.array(codec.encode(t), np.int32) for t in texts], dtype="object")
 
@@ -155,7 +156,7 @@ def decode(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colum
     """The bytes that token ids stand for; empty for null and empty arrays."""
 
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _shared(rank_file, pattern)
+        codec = shared_codec(rank_file, pattern)
         for rows in batches:
             yield pd.Series([b"" if r is None else codec.decode(r.tolist()) for r in rows], dtype="object")
 
@@ -171,7 +172,7 @@ def round_trip_digests(text: Column, rank_file: bytes, pattern: str = SPLIT_PATT
     """
 
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _shared(rank_file, pattern)
+        codec = shared_codec(rank_file, pattern)
         for texts in batches:
             rows = []
             for t in texts:

@@ -16,19 +16,16 @@ strings that already look escaped get one more.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .byte_bpe import SPLIT_PATTERN, read_ranks
+from .byte_bpe import ByteBpe, read_ranks, shared_codec
 
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
 START, STOP, OPEN, CLOSE = range(4)
@@ -48,21 +45,24 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _role_line(role: str) -> str:
+    """A role on a line of its own; its line feeds and backslashes are escaped."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
 
 
-def turn_tokens(codec: tiktoken.Encoding, role: str, text: str, first: bool) -> tuple[np.ndarray, np.ndarray]:
+def _role(line: str) -> str:
+    """The role that ``_role_line`` was given."""
+    return re.sub(r"(?s)\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
+
+
+def turn_tokens(codec: ByteBpe, role: str, text: str, first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask of one turn; the first turn of a conversation brings the start token."""
-    control = codec.n_vocab
-    body = codec.encode_ordinary(escape(text))
+    control = codec.size
+    body = codec.encode(escape(text))
     if role == ASSISTANT:
         head, tail = [], [control + STOP]
     else:
-        head = [control + OPEN, *codec.encode_ordinary(escape(role.replace("\n", " ") + "\n"))]
+        head = [control + OPEN, *codec.encode(_role_line(role))]
         tail = [control + CLOSE]
     head = [control + START] * first + head
     ids = np.array(head + body + tail, np.int32)
@@ -84,8 +84,8 @@ def format_conversations(turns: DataFrame, rank_path: str) -> DataFrame:
 
     Turns go by ``turn``, equal ones by role and text; repeated rows are turns
     of their own.  Rows without a ``conv_id`` form one conversation.  Null roles
-    and texts count as empty.  A line feed in a role
-    becomes a space.
+    and texts count as empty, and an empty table gives an empty result.  Texts
+    may be of any length, also runs of blanks.
     """
     ranks = read_ranks(rank_path)
     known = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
@@ -94,7 +94,7 @@ def format_conversations(turns: DataFrame, rank_path: str) -> DataFrame:
     placed = known.withColumn("position", F.row_number().over(ordered) - 1)
 
     def assemble(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks)
+        codec = shared_codec(ranks)
         for roles, texts, positions in batches:
             rows = [turn_tokens(codec, r, t, p == 0) for r, t, p in zip(roles, texts, positions)]
             yield pd.DataFrame(rows, columns=["ids", "loss_mask"])
@@ -108,22 +108,22 @@ def format_conversations(turns: DataFrame, rank_path: str) -> DataFrame:
             .select("conv_id", "position", "start", "ids", "loss_mask"))
 
 
-def read_turn(codec: tiktoken.Encoding, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, str]:
+def read_turn(codec: ByteBpe, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str, str]:
     """Role, text, text under the loss mask and formatted text of a turn, from its tokens alone."""
-    control = codec.n_vocab
+    control = codec.size
     marks = np.flatnonzero(ids >= control)
     formatted, at = [], 0
     for k in [*marks.tolist(), len(ids)]:
-        formatted.append(codec.decode(ids[at:k].tolist()))
+        formatted.append(codec.decode(ids[at:k].tolist()).decode())
         formatted += [CONTROLS[ids[k] - control]] if k < len(ids) else []
         at = k + 1
-    content = codec.decode(ids[ids < control].tolist())
+    content = codec.decode(ids[ids < control].tolist()).decode()
     if control + OPEN in ids:
         role, _, text = content.partition("\n")
     else:
         role, text = ASSISTANT, content
-    learned = codec.decode(ids[mask.astype(bool) & (ids < control)].tolist())
-    return unescape(role), unescape(text), unescape(learned), "".join(formatted)
+    learned = codec.decode(ids[mask.astype(bool) & (ids < control)].tolist()).decode()
+    return _role(role), unescape(text), unescape(learned), "".join(formatted)
 
 
 def conversation_digests(formatted: DataFrame, rank_path: str) -> DataFrame:
@@ -137,7 +137,7 @@ def conversation_digests(formatted: DataFrame, rank_path: str) -> DataFrame:
     ranks = read_ranks(rank_path)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks)
+        codec = shared_codec(ranks)
         current, rows = None, []
 
         def close() -> None:

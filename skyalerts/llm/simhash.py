@@ -122,10 +122,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     ``component_id``, the smallest id reachable over links.  Null and empty
     texts have fingerprint zero and link like any other.  A null ``doc_id``
     never names a group; a group of null ids only has a null ``component_id``.
+    An empty table gives an empty result.
     """
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return _groups(docs, shingle_words, max_distance).select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``doc_id, text_md5, fingerprint, component_id`` of every document."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    rows = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    rows = docs.select("doc_id", _text_md5(F.col("text")).alias("text_md5"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     links = fingerprint_links(prints.select("fingerprint"), max_distance)
     linked = connected_components(spark, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -134,8 +141,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     named = (prints.join(linked, prints["fingerprint"] == linked["vertex"], "left")
              .join(groups, "component", "left")
              .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")).checkpoint())
-    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return rows.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "text_md5", "fingerprint", "component_id")
+
+
+def _text_md5(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -143,8 +153,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """The documents that stay, one of each near-duplicate group, with all their columns.
 
     The one with the smallest id stays.  Rows with a null id cannot be told
-    apart by id and stay.
+    apart by id and stay.  Different texts under one id are judged each on its own.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = (_groups(docs, shingle_words, max_distance).filter("doc_id != component_id")
+               .select(F.col("doc_id").alias("id"), "text_md5").distinct())
+    same = (docs["doc_id"] == dropped["id"]) & (_text_md5(docs["text"]) == dropped["text_md5"])
+    return docs.join(dropped, same, "left_anti")

@@ -2,8 +2,8 @@
 
 A rule names a host and the start of a path, such as ``example.net/en/``, and
 fits that host and its subdomains.  Each address is spelled out as the rules
-that could fit it: every suffix of its host with every start of its path that
-is as long as some rule's.  A blocked Bloom filter of the listed rules drops
+that could fit it: every suffix of its host with no more labels than the longest
+rule's, with every start of its path that is as long as some rule's.  A blocked Bloom filter of the listed rules drops
 nearly all of these candidates where they are made; an exact hash join with
 the list then removes the false positives.  An address that no rule fits is
 allowed, since it is not listed.
@@ -61,6 +61,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     each page row: ``page_id, host, path, rule`` (null if none fits) and
     ``verdict``.  Of several fitting rules the longest decides; a rule listed
     with both verdicts blocks.  Rules with a null host or path are left out.
+    Addresses may be of any length; an empty table gives an empty result.
     """
     checkpoint_root(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
@@ -68,14 +69,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                         F.monotonically_increasing_id().alias("row")).checkpoint()
     listed = (rules.filter("host is not null and path is not null")
               .select(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"),
-                      F.length("path").alias("path_chars"), "verdict")
-              .groupBy("rule").agg(F.max("verdict").alias("verdict"), F.first("path_chars").alias("path_chars"))
+                      F.length("path").alias("path_chars"), F.size(F.split("host", r"\.")).alias("labels"), "verdict")
+              .groupBy("rule").agg(F.max("verdict").alias("verdict"), F.first("path_chars").alias("path_chars"),
+                                   F.max("labels").alias("labels"))
               .checkpoint())
     lengths = sorted(r[0] for r in listed.select("path_chars").distinct().collect())  # few: paths are short
+    most_labels = listed.agg(F.max("labels")).first()[0] or 1
     blocks = min(MAX_BLOCKS, listed.count() // RULES_PER_BLOCK + 1)
 
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    suffixes = F.transform(F.sequence(F.greatest(F.size(labels) - most_labels + 1, F.lit(1)), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]),
                       lambda p: p.isNotNull()) if lengths else F.array().cast("array<string>")

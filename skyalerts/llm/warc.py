@@ -50,6 +50,22 @@ def _joined_chunks(body: bytes) -> bytes:
     return b"".join(out)
 
 
+def _decoded(body: bytes, encodings: str) -> bytes | None:
+    """The body without its content encodings; ``None`` if one of them is not known here."""
+    for name in reversed([e.strip().lower() for e in encodings.split(",")]):
+        if name in ("gzip", "x-gzip", "deflate"):
+            # With a zlib or gzip header, or raw; some servers name an encoding that they do not use.
+            for window in (47, -15):
+                try:
+                    body = zlib.decompressobj(window).decompress(body)
+                    break
+                except zlib.error:
+                    pass
+        elif name not in ("", "identity"):
+            return None
+    return body
+
+
 def read_response(content: bytes | None) -> tuple:
     """The facts of one HTTP response (see ``FACTS``); text is None unless its content is text."""
     head, _, body = (content or b"").partition(b"\r\n\r\n")
@@ -58,11 +74,9 @@ def read_response(content: bytes | None) -> tuple:
     status = re.match(r"HTTP/\S+ (\d{3})\b", status_line)
     if "chunked" in fields.get("transfer-encoding", "").lower():
         body = _joined_chunks(body)
-    if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            pass  # left as it is: some servers name an encoding that they do not use
+    body = _decoded(body, fields.get("content-encoding", ""))
+    readable = body is not None
+    body = body or b""
     content_type = fields.get("content-type", "")
     media_type = content_type.split(";")[0].strip().lower()
     named = _CHARSET.search(content_type.encode("latin-1")) or _CHARSET.search(body[:2048])
@@ -71,9 +85,9 @@ def read_response(content: bytes | None) -> tuple:
         page = body.decode(charset, "replace")
     except LookupError:
         charset, page = "utf-8", body.decode("utf-8", "replace")
-    is_html = media_type in ("text/html", "application/xhtml+xml")
+    is_html = readable and media_type in ("text/html", "application/xhtml+xml")
     title = _TITLE.search(page) if is_html else None
-    text = html_text(page) if is_html else page if media_type.startswith("text/") else None
+    text = html_text(page) if is_html else page if readable and media_type.startswith("text/") else None
     return (int(status[1]) if status else None, "\r\n".join(lines), media_type, charset,
             " ".join(unescape(title[1]).split()) if title else None,
             sum(1 for _ in _LINK.finditer(page)) if is_html else 0, text)
@@ -103,6 +117,7 @@ def _record(kind: str, media_type: str, content: Column) -> Column:
         "WARC-Refers-To": source["WARC-Record-ID"],
         "WARC-Target-URI": source["WARC-Target-URI"], "WARC-Date": source["WARC-Date"],
         "WARC-Refers-To-Target-URI": source["WARC-Target-URI"], "WARC-Refers-To-Date": source["WARC-Date"],
+        "WARC-Refers-To-Payload-Digest": source["WARC-Payload-Digest"],
         "Content-Type": F.lit(media_type), "WARC-Block-Digest": digest,
         "Content-Length": F.octet_length(content).cast("string"),
     }
@@ -128,8 +143,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
     Returns ``warc_type, record_id, refers_to, target_uri, source_digest,
     headers, content``: a metadata record for each response and a conversion
     record for each one whose content is text, empty text included.  A null or
-    malformed message has a metadata record only.  Repeated responses give
-    repeated records.
+    malformed message has a metadata record only, as has one in a content encoding
+    other than gzip and deflate.  Repeated responses give repeated records, and an
+    empty table gives none.
     """
     facts = F.pandas_udf(_read_responses, FACTS)(F.col("content"))
     read = (responses.filter(F.col("headers")["WARC-Type"] == "response")

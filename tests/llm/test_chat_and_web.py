@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 
@@ -27,9 +28,10 @@ def test_escape_round_trip():
 def test_conversations_read_back(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     rng = random.Random(1)
-    roles = ["user", "assistant", "system", None, "", "a</s>b"]
+    roles = ["user", "assistant", "system", None, "", "a</s>b", "two\nlines", "\\n"]
     rows = [(c, t, rng.choice(roles), rng.choice([None, "", CONTROL, "\nhi\n", "long " * 5000, "".join(rng.choices(PIECES, k=5))]))
             for c in [*range(40), None] for t in range(rng.randint(1, 6))]
+    rows += [(50, 0, "user", " " * 1_500_000), (50, 1, "assistant", " " * 1_500_000 + "x")]
     rows += [(3, 0, "assistant", "again"), (3, 0, "assistant", "again"), (3, None, "user", "first")]
     df = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn long, role string, text string, ids int")
     formatted = chat.format_conversations(df.repartition(3), ranks)
@@ -45,7 +47,7 @@ def test_conversations_read_back(spark):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
         written = "<s>" + "".join(chat.escape(t) + "</s>" if a == "assistant" else
-                                  f"[INST]{chat.escape(a)}\n{chat.escape(t)}[/INST]" for a, t in turns)
+                                  f"[INST]{chat._role_line(a)}{chat.escape(t)}[/INST]" for a, t in turns)
         assert r.formatted_chars == len(written)
     starts = {}
     for r in sorted(formatted.collect(), key=lambda r: r.position):
@@ -73,7 +75,8 @@ def test_url_rules_equal_brute_force(spark):
     hosts = ["example.net", "EXAMPLE.net", "www.example.com", "myexample.com", "net", "a.org", "b.a.org", "x.org", "", "É.net",
              "user:1@example.net:80", "..net"]
     urls = [f"{rng.choice(['http', 'HTTPS', ''])}://{rng.choice(hosts)}{rng.choice(['', '/', '/en/1', '/en', '/de/?a=/en/', '/fr/#x', '?/en/', '//en/'])}"
-            for _ in range(400)] + [None, "", "example.net/en/", "a://b://net/", "http://net/\nx", "http://" + "a." * 300 + "net/"]
+            for _ in range(400)] + [None, "", "example.net/en/", "a://b://net/", "http://net/\nx", "http://" + "a." * 300 + "net/",
+                                                      "http://" + "a." * 200_000 + "example.net/en/"]
     pages = spark.createDataFrame([(i, u, "h", 1) for i, u in enumerate(urls)] + [(None, "http://net/", "h", 1)],
                                   "page_id long, url string, host string, rule int")
     rules = spark.createDataFrame([*RULES, ("block", None, "/")], "verdict string, host string, path string")
@@ -96,6 +99,8 @@ PAGE = ('<!DOCTYPE html><title>A &amp; B</title><script>var t="</p>";</script><!
     (response(PAGE.encode(), "Content-Type: text/html; charset=utf-8"), "One two\n3 < 4\né link", "utf-8"),
     (response(PAGE.encode("latin-1"), "content-type: text/html; charset=ISO-8859-1"), "One two\n3 < 4\né link", "iso-8859-1"),
     (response(gzip.compress(b"<p>zip"), "Content-Type: text/html", "Content-Encoding: gzip"), "zip", "utf-8"),
+    (response(zlib.compress(b"<p>raw", wbits=-15), "Content-Type: text/html", "Content-Encoding: deflate"), "raw", "utf-8"),
+    (response(b"\x0b\x02\x80<p>\x03", "Content-Type: text/html", "Content-Encoding: br"), None, "utf-8"),
     (response(b"3\r\n<p>\r\n2;x=1\r\nab\r\n0\r\n\r\n", "Content-Type: text/html", "Transfer-Encoding: chunked"), "ab", "utf-8"),
     (response(b"plain < text", "Content-Type: text/plain; charset=nonsense"), "plain < text", "utf-8"),
     (response(b"", "Content-Type: text/html"), "", "utf-8"),
@@ -125,6 +130,7 @@ def test_derived_records_link_to_their_source(spark):
     assert bytes(text.content).decode() == "One two\n3 < 4\né link"
     assert text.headers["WARC-Refers-To"] == "<urn:uuid:1>" and text.source_digest == "sha1:ABC"
     assert text.headers["WARC-Block-Digest"] == "sha1:" + hashlib.sha1(bytes(text.content)).hexdigest()
+    assert text.headers["WARC-Refers-To-Payload-Digest"] == "sha1:ABC"
     assert int(text.headers["Content-Length"]) == len(text.content)
     assert len({r.record_id for r in by_kind.values()}) == 3
     for line in ("source-X-Own: kept", "source-WARC-Payload-Digest: sha1:ABC", "http-status: 200", "http-Server: s",

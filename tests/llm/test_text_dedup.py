@@ -138,3 +138,9 @@ def test_near_duplicate_groups_equal_brute_force(spark, docs):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in got} | {None}
+
+
+def test_texts_that_share_an_id_are_judged_each(spark):
+    one, other = "a text of some plain words about the sky", "quite another text that shares nothing with it"
+    docs = spark.createDataFrame([(1, one), (5, one), (5, other)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(1, one), (5, other)]
