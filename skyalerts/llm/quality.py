@@ -8,7 +8,8 @@ by Gumbel top-k: add Gumbel noise to each log weight and keep the k largest.
 
 ``k`` is the number of documents whose log weight clears a cut that best parts
 labelled good from labelled poor documents, so that the size of the sample
-follows the share of good text in the input.
+follows the share of good text in the input.  A text without any token has no
+weight at all and is never sampled while a cut exists.
 
 N-grams are single tokens and pairs of tokens.  A token that repeats the one
 before it, or the one before that, counts as a repetition mark instead of a
@@ -24,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, new_workspace
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Number of n-gram hash buckets, a power of two.
@@ -105,12 +106,13 @@ def fit_log_ratio(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
 
 def log_weight(text: Column, log_ratio: np.ndarray) -> Column:
-    """Log importance weight of each text; zero for null and empty texts."""
+    """Log importance weight of each text; minus infinity for texts without a token."""
 
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _TokenHashes()
         for texts in batches:
-            yield pd.Series([float(log_ratio[ngram_buckets(t, hashes)].sum()) for t in texts], dtype="float64")
+            buckets = (ngram_buckets(t, hashes) for t in texts)
+            yield pd.Series([float(log_ratio[b].sum()) if len(b) else -np.inf for b in buckets], dtype="float64")
 
     return F.pandas_udf(of_batches, "double")(text)
 
@@ -136,41 +138,54 @@ def _gumbel(*cols: Column) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def sample_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """The sampled documents: ``doc_id, log_weight, sample_key``.
+def _sampled(docs: DataFrame, labels: DataFrame, max_labels: int, columns: Column | str) -> DataFrame:
+    """The sampled rows with ``columns`` and ``doc_id, log_weight, sample_key``.
 
-    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, quality`` (1
-    good, 0 poor); other columns are ignored.  The sample holds the k largest
-    keys, k being met to within one row in a million.  Ties at the last key
-    all stay.  Null and empty texts weigh nothing either way (log weight zero).
+    Every row is written once with its key, so no text is scored a second time.
     """
     checkpoint_root(docs.sparkSession)
     known = bounded_labels(labels, max_labels).checkpoint()
     weight = log_weight(F.col("text"), fit_log_ratio(docs, known))
-    scored = (docs.select("doc_id", weight.alias("log_weight"))
-              .withColumn("sample_key", F.col("log_weight") + _gumbel(F.col("doc_id"))).checkpoint())
+    path = f"{new_workspace(docs.sparkSession, 'quality')}/scored"
+    (docs.select(columns, F.col("doc_id").alias("doc_id"), weight.alias("log_weight"))
+     .withColumn("sample_key", F.col("log_weight") + _gumbel(F.col("doc_id"))).write.parquet(path))
+    scored = docs.sparkSession.read.parquet(path)
     return scored.filter(F.col("sample_key") >= _smallest_key(scored, known))
 
 
+def sample_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The sampled documents: ``doc_id, log_weight, sample_key``.
+
+    ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, quality`` (1
+    good, 0 poor); other columns are ignored.  The sample holds the k largest
+    keys; ties at the last key all stay.  Without labels of both kinds there is
+    no cut, and every document stays.  An empty table gives an empty result.
+    """
+    return _sampled(docs, labels, max_labels, F.lit(0).alias("doc")).drop("doc")
+
+
 def _smallest_key(scored: DataFrame, known: DataFrame) -> float:
-    """The k-th largest sample key."""
-    seen = scored.join(F.broadcast(known), "doc_id").select("log_weight", "good").toPandas()
+    """The k-th largest sample key.
+
+    An approximate quantile on either side of it leaves a few rows in a million
+    between them, and those are counted out exactly.
+    """
+    # One weight for each labelled id, however often its row is repeated.
+    seen = (scored.join(F.broadcast(known), "doc_id").groupBy("doc_id", "good")
+            .agg(F.min("log_weight").alias("log_weight")).toPandas())
     cut = best_cut(*(seen.loc[seen["good"] == g, "log_weight"].to_numpy() for g in (1, 0)))
-    share = scored.agg(F.avg((F.col("log_weight") >= cut).cast("double"))).first()[0]
-    if share is None or share in (0, 1):
-        return -np.inf if share else np.inf
-    return scored.agg(F.percentile_approx("sample_key", 1 - share, SHARE_STEPS)).first()[0]
+    rows, k = scored.agg(F.count(F.lit(1)), F.count_if(F.col("log_weight") >= cut)).first()
+    if k in (0, rows):
+        return -np.inf if k else np.inf
+    key, share, margin = F.col("sample_key"), 1 - k / rows, 2 / SHARE_STEPS + 2 / rows
+    low, high = scored.agg(F.percentile_approx(key, [max(0.0, share - margin), min(1.0, share + margin)],
+                                               SHARE_STEPS)).first()[0]
+    above = scored.filter(key > high).count()
+    between = scored.filter((key >= low) & (key <= high)).groupBy("sample_key").agg(F.count(F.lit(1)).alias("rows"))
+    reached = F.sum("rows").over(Window.orderBy(key.desc())) + above
+    return between.withColumn("reached", reached).filter(F.col("reached") >= k).agg(F.max("sample_key")).first()[0]
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
-    """The documents of ``sample_quality`` with all their columns.
-
-    Rows are scored and filtered where they are read; no text is shuffled.
-    """
-    checkpoint_root(docs.sparkSession)
-    known = bounded_labels(labels, max_labels).checkpoint()
-    weight = log_weight(F.col("text"), fit_log_ratio(docs, known))
-    whole = docs.select(F.struct("*").alias("doc"), "doc_id", weight.alias("log_weight"))
-    keyed = whole.withColumn("sample_key", F.col("log_weight") + _gumbel(F.col("doc_id")))
-    scored = keyed.select("doc_id", "log_weight", "sample_key").checkpoint()
-    return keyed.filter(F.col("sample_key") >= _smallest_key(scored, known)).select("doc.*")
+    """The documents of ``sample_quality`` with all their columns; no text is shuffled."""
+    return _sampled(docs, labels, max_labels, F.struct("*").alias("doc")).select("doc.*")

@@ -44,6 +44,35 @@ def test_odd_rows_and_empty_tables(spark):
     assert quality.keep_quality(docs.limit(0), labels).count() == 0
 
 
+def test_sample_equals_brute_force(spark):
+    # Made-up texts of two overlapping vocabularies, so that weights spread around the cut.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 40, 12) + (12 if i % 2 else 0)) for i in range(400)]
+    texts[10] = texts[12] = ""
+    rows = [(i, t) for i, t in enumerate(texts)] + [(5, texts[5])] * 30
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    known = {i: i % 2 for i in range(200)}
+    labels = spark.createDataFrame(list(known.items()), "doc_id long, quality int")
+
+    raw, target = np.ones(quality.BUCKETS), np.ones(quality.BUCKETS)
+    buckets = [quality.ngram_buckets(t, quality._TokenHashes()) for _, t in rows]
+    for (i, _), found in zip(rows, buckets):
+        for b in found:
+            raw[b] += 1
+            target[b] += known.get(i) == 1
+    weights = [sum(np.log(target[b] / target.sum()) - np.log(raw[b] / raw.sum()) for b in found) if len(found) else -np.inf
+               for found in buckets]
+    by_id = {i: w for (i, _), w in zip(rows, weights)}
+    cut = quality.best_cut(*(np.array([by_id[i] for i in known if known[i] == g]) for g in (1, 0)))
+    k = sum(w >= cut for w in weights)
+    noise = {r.doc_id: r.noise for r in docs.select("doc_id", quality._gumbel(F.col("doc_id")).alias("noise")).collect()}
+    keys = [w + noise[i] for (i, _), w in zip(rows, weights)]
+    last = sorted(keys, reverse=True)[k - 1]
+    want = sorted(i for (i, _), key in zip(rows, keys) if key >= last - 1e-9)
+    got = sorted(r.doc_id for r in quality.sample_quality(docs, labels).collect())
+    assert 0 < k < len(rows) and got == want and not {10, 12} & set(got)
+
+
 def test_best_cut():
     assert quality.best_cut(np.array([1.0, 2.0]), np.array([-3.0, -1.0])) == 0
     assert quality.best_cut(np.array([1.0]), np.array([])) == -np.inf

@@ -59,8 +59,27 @@ def test_only_maybe_repeated_rows_are_shuffled(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), F.col("id") % 19_000).alias("text"))
     rows = docs.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest"))
     blocks = exact_dedup.filter_blocks(20_000)
-    tested = exact_dedup.with_maybe_repeated(rows, exact_dedup.repeat_filter(rows, blocks), blocks)
-    assert 2000 <= tested.filter("maybe_repeated").count() < 3500
+    tested = exact_dedup.with_maybe_repeated(rows, exact_dedup.bloom_filter(rows, blocks, 2), blocks)
+    assert 2000 <= tested.filter("maybe_repeated").count() < 3000
+
+
+def test_filters_of_digest_ranges_keep_single_texts_in_place(docs, spark):
+    # 4 KB hold 1,024 rows, so 20,000 rows need 20 filters.
+    ranges = exact_dedup.digest_ranges(20_000, 4096)
+    texts = spark.range(20_000).select("id", exact_dedup.text_digest((F.col("id") % 19_000).cast("string")).alias("digest"))
+    assert len(ranges) == 20
+    assert texts.filter(sum(r.cast("int") for r in ranges) == 1).count() == 20_000
+    blocks = exact_dedup.filter_blocks(1000, 4096)
+    part = texts.filter(ranges[7])
+    tested = exact_dedup.with_maybe_repeated(part, exact_dedup.bloom_filter(part, blocks, 2), blocks)
+    assert tested.filter("maybe_repeated").count() < 0.2 * part.count()
+
+    rows = lambda df: sorted(map(str, df.collect()))
+    groups = lambda size: exact_dedup.exact_duplicates(docs, size).drop("kept")
+    assert len(exact_dedup.digest_ranges(docs.count(), 256)) > 3
+    assert rows(groups(256)) == rows(groups(1 << 20))
+    kept = [normal(r.text) for r in exact_dedup.drop_exact_duplicates(docs, 256).collect()]
+    assert sorted(kept) == sorted({normal(r.text) for r in docs.collect()})
 
 
 def test_drop_exact_duplicates_keeps_one_whole_row_of_each_text(docs):
