@@ -8,6 +8,8 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
 
@@ -140,3 +142,54 @@ def test_derived_records_link_to_their_source(spark):
     head, _, rest = bytes(whole).partition(b"\r\n\r\n")
     assert head.startswith(b"WARC/1.1\r\n") and rest.endswith(b"\r\n\r\n")
     assert warc.derive_records(df.limit(0)).count() == 0
+
+
+class VisibleText(HTMLParser):
+    """Blocks of visible text, read by the standard parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.hidden = [""], 0
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in ("script", "style")
+        if tag in ("p", "div", "li", "br"):
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in ("script", "style")
+        if tag in ("p", "div", "li"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.blocks[-1] += data
+
+
+def test_derived_texts_equal_a_plain_parser(spark):
+    # Made-up pages, sent plain, compressed or in chunks, some of them twice.
+    rng = random.Random(4)
+    parts = ["<p>one  two</p>", "<div>caf\u00e9 &amp; tea</div>", "<b>bold</b> ", "x &lt; y ", "<script>var a = '<p>';</script>",
+             "<style>p {}</style>", "<li>item\n here</li>", "<br>", "<a href='/z'>link</a> ", "tail "]
+    rows, want = [], Counter()
+    for i in range(150):
+        page = "<html><body>" + "".join(rng.choices(parts, k=rng.randint(0, 9))) + "</body></html>"
+        parser = VisibleText()
+        parser.feed(page)
+        parser.close()
+        lines = (" ".join(block.split()) for block in parser.blocks)
+        body, fields = page.encode(), ["Content-Type: text/html; charset=utf-8"]
+        if rng.random() < 0.4:
+            body, fields = gzip.compress(body), [*fields, "Content-Encoding: gzip"]
+        if rng.random() < 0.4:
+            cut = rng.randint(1, len(body) - 1)
+            body = b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in (body[:cut], body[cut:])) + b"0\r\n\r\n"
+            fields.append("Transfer-Encoding: chunked")
+        message = "\r\n".join(["HTTP/1.1 200 OK", *fields, "", ""]).encode() + body
+        times = rng.choice([1, 1, 2])
+        rows += [({"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{i}>"}, message)] * times
+        want[f"<urn:uuid:{i}>", "\n".join(line for line in lines if line)] += times
+    df = spark.createDataFrame(rows, "headers map<string,string>, content binary").repartition(4)
+    records = warc.derive_records(df).collect()
+    assert Counter((r.refers_to, bytes(r.content).decode()) for r in records if r.warc_type == "conversion") == want
+    assert Counter(r.refers_to for r in records if r.warc_type == "metadata") == Counter(h["WARC-Record-ID"] for h, _ in rows)
