@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from builders import messages, packet, record
 from skyalerts.operators.routing import raw_messages
-from skyalerts.operators.silver import parse_packets_compact, parse_packets_full
+from skyalerts.operators.silver import packets, parse_packets_compact, parse_packets_full
 
 TOPIC = "relay.classic.binary.SWIFT_BAT_GRB_ALERT"
 
@@ -106,3 +106,13 @@ def test_random_packets_match_struct_decode(spark, slot_lists):
         assert r["burst_ts"] == expect_ts
         if expect_ts is not None:
             assert r["burst_datetime"] == expect_ts.isoformat()
+
+
+def test_type_catalog_adds_family_and_status(spark):
+    types = [(1,), (31,), (61,), (110,), (173,), (21,), (9999,), (-1,), (None,)]
+    got = packets.packet_type_catalog(spark.createDataFrame(types, "pkt_type int"))
+    assert {r.pkt_type: (r.mission_family, r.type_status) for r in got.collect()} == {
+        1: ("SYSTEM", "retired"), 31: ("IPN", "active"), 61: ("SWIFT", "active"), 110: ("FERMI_GBM", "active"),
+        173: ("AMON_ICECUBE", "active"),
+        # A type without an entry of its own, unknown types and none at all.
+        21: (None, None), 9999: (None, None), -1: (None, None), None: (None, None)}
