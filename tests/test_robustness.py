@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
+import random
 import tempfile
 
 import pytest
@@ -189,6 +191,21 @@ def test_gold_refresh_replaces_the_stored_table(spark):
         assert sorted((r.event_id, r.circular_count, r.alert_type) for r in stored) == want
 
 
+def test_stored_event_table_keeps_a_long_narrative_once(spark, monkeypatch):
+    monkeypatch.setattr(gold, "ALERT_SHARE", 40)
+    path = tempfile.mkdtemp(prefix="skyalerts-test-") + "/gold"
+    body = random.Random(5).randbytes(700_000).hex()  # made up, and hard to compress
+    rows = [record("relay.circulars", {"circularId": i, "eventId": e, "body": b}, i) for i, (e, b) in enumerate([("A", body), ("B", "b")])]
+    alerts = [record("igwn.gwalert", {"superevent_id": "A", "alert_type": t}, i) for i, t in enumerate(["INITIAL", "UPDATE", None] * 50)]
+    raw = raw_messages(messages(spark, rows + alerts))
+    stored = gold.store_gold_refresh(FAMILY_PARSERS["circulars"](raw), FAMILY_PARSERS["gw_alerts"](raw), path)
+    whole = F.col("scientific_narrative").contains(body)
+    got = {(r.event_id, r.alert_type, r.whole): r["count"]
+           for r in stored.groupBy("event_id", "alert_type", whole.alias("whole")).count().collect()}
+    assert got == {("A", "INITIAL", True): 50, ("A", "UPDATE", True): 50, ("A", None, True): 50, ("B", None, False): 1}
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet")) < 10 * len(body)
+
+
 def test_row_counts_scan_once_and_read_no_payload(spark):
     raw = raw_messages(messages(spark, [record("relay.circulars", "x", i) for i in (1, 1, 2)] + [record("relay.heartbeat", "{}", 1)]))
     got = [(r.table_name, r.records) for r in silver_row_counts(raw).collect()]
