@@ -133,14 +133,16 @@ def similar_events(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     Candidates are pairs that share a hash band, taken from the first band that
     they share, so each comes up once.  Each gets the exact cosine, so no reported
-    pair is false.  ``hash_shape`` sets the recall.
+    pair is false.  ``hash_shape`` sets the recall.  The hash codes are many times
+    larger than the vectors' files that Spark judges them by, so their join asks
+    for a shuffle on both sides.
     """
     v = vectors.select("vec_id", "event_id", "vector")
     shape = hash_shape(v.count(), threshold)
     hashed = v.select("vec_id", "vector").mapInPandas(_band_keys(*shape), "vec_id long, codes array<long>")
     keys = hashed.select("vec_id", "codes", F.posexplode("codes").alias("band", "code"))
     shared = F.zip_with("a.codes", "b.codes", lambda x, y: x == y)
-    cand = (keys.alias("a").join(keys.alias("b"), ["band", "code"])
+    cand = (keys.alias("a").hint("merge").join(keys.alias("b").hint("merge"), ["band", "code"])
             .filter((F.col("a.vec_id") < F.col("b.vec_id")) & (F.array_position(shared, True) == F.col("band") + 1))
             .select(F.col("a.vec_id").alias("vec_id_a"), F.col("b.vec_id").alias("vec_id_b")))
     a = v.select(F.col("vec_id").alias("vec_id_a"), F.col("event_id").alias("event_id_a"),

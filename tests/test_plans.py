@@ -35,3 +35,8 @@ def test_spatial_and_time_joins_are_equi_joins(spark):
                 analytics.burst_gw_coincidences_job, analytics.catalog_enrichment_job):
         p = plan(job(spark, data_dir("sf0.001")))
         assert "NestedLoopJoin" not in p and "CartesianProduct" not in p, job.__name__
+
+
+def test_hash_codes_of_vectors_are_not_broadcast(spark):
+    p = plan(analytics.similar_events_job(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin [band" in p and "BroadcastHashJoin [band" not in p
